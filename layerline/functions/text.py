@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Leading or trailing white space of any kind (spaces, tabs, line breaks,
 # Unicode spaces).
@@ -27,12 +28,12 @@ def code_points(c: str | Column) -> Column:
     return F.char_length(_col(c))
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(T.BooleanType())
 def _is_nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: None if v is None else unicodedata.is_normalized("NFC", v)).astype("boolean")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _to_nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v))
 

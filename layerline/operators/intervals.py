@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_DAY = F.expr("INTERVAL 1 DAY")
+
 
 
 def overlapping_pairs(df: DataFrame, group: str, id_col: str, start: str, end: str) -> DataFrame:
@@ -29,7 +29,7 @@ def overlapping_pairs(df: DataFrame, group: str, id_col: str, start: str, end: s
     last_day = F.to_date(F.col(end) - F.expr("INTERVAL 1 MICROSECOND"))
     covers = rows.select(
         F.col(group).alias("_g"), F.col(id_col).alias("_a_id"), F.col(start).alias("_a_s"), F.col(end).alias("_a_e"),
-        F.explode(F.sequence(F.to_date(F.col(start)), last_day, _DAY)).alias("_day"))
+        F.explode(F.sequence(F.to_date(F.col(start)), last_day, F.expr("INTERVAL 1 DAY"))).alias("_day"))
     probes = rows.select(
         F.col(group).alias("_g"), F.col(id_col).alias("_b_id"), F.col(start).alias("_b_s"), F.col(end).alias("_b_e"),
         F.to_date(F.col(start)).alias("_day"))
