@@ -344,3 +344,73 @@ CHECK_EXPORT_SHAPE_SQL = """
 SELECT * FROM (VALUES ('duration_seconds', 'type_mismatch', 'int', 'bigint'),
                       ('ces_score', 'unexpected', NULL, 'int')) t(column_name, issue, expected_type, actual_type)
 """
+
+
+def record_check_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the standard raw-export checks as job chk_1 and append results and samples."""
+    from layerline.context import RunContext
+    from layerline.plans.results import Check
+    from layerline.plans.results import record_check_results as record
+    from layerline.session import run_folder
+
+    responses = _raw(spark, data_dir, "survey_responses")
+    contacts = specs.read_raw(spark, data_dir, "contacts")
+    answers = specs.read_raw(spark, data_dir, "response_answers")
+    questions = specs.read_raw(spark, data_dir, "survey_questions")
+    nps = F.col("nps_score")
+    checks = [
+        Check("survey_responses", "unique_response_id", check_unique(responses, ["response_id"])),
+        Check("survey_responses", "not_null_created_ts",
+              responses.where(F.col("created_ts").isNull()).select("response_id", "file_name")),
+        Check("survey_responses", "nps_score_range",
+              responses.where(nps.isNotNull() & ((nps < 0) | (nps > 10))).select("response_id", "file_name", "nps_score")),
+        Check("survey_responses", "contact_exists",
+              check_relationships(responses, contacts, ["contact_id"]).select("response_id", "file_name", "contact_id")),
+        Check("contacts", "unique_contact_id", check_unique(contacts, ["contact_id"])),
+        Check("response_answers", "question_exists",
+              check_relationships(answers, questions, ["survey_id", "question_id"]).select(
+                  "response_id", "survey_id", "question_id", "file_name")),
+    ]
+    ctx = RunContext(specs.utc(2024, 7, 1, 6), None, None, "chk_1", "checks")
+    root = run_folder(spark, "record_check_results")
+    for name in ("checks_survey.check_results", "checks_survey.check_samples"):
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    return record(spark, checks, ctx, "checks_survey.check_results", "checks_survey.check_samples", root)
+
+
+def quarantine_invalid_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split staged responses into fit rows (loaded) and a quarantine with the rules each breaks."""
+    from layerline.feedback.loads import PSA_COLUMN_DOCS, PSA_DESCRIPTION
+    from layerline.operators.checks import failed_rules
+    from layerline.plans.incremental import load_table
+    from layerline.session import run_folder
+    from layerline.sources.tables import VersionedTable, append_to_table
+
+    from pyspark.sql import Observation
+
+    responses = _raw(spark, data_dir, "survey_responses")
+    root = run_folder(spark, "quarantine_invalid_responses")
+    flagged_path = f"{root}/flagged"
+    seen = Observation("quarantine_counts")
+    rules = F.array_sort(failed_rules(response_value_rules()))
+    responses.withColumn("_rules", rules).observe(
+        seen,
+        F.count(F.when(F.size("_rules") == 0, 1)).alias("fit_rows"),
+        F.count(F.when(F.size("_rules") > 0, 1)).alias("unfit_rows"),
+    ).write.parquet(flagged_path)
+    flagged = spark.read.parquet(flagged_path)
+    quarantine = flagged.where(F.size("_rules") > 0).select("response_id", "file_name", F.col("_rules").alias("rules"))
+    fit = flagged.where(F.size("_rules") == 0).drop("_rules")
+    for name in ("quarantine_survey.responses", "quarantine_survey.load_counts"):
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    append_to_table(quarantine, "quarantine_survey.responses", f"{root}/quarantine/responses")
+    table = VersionedTable("psa_quarantine.responses", f"{root}/psa_quarantine/responses")
+    table.drop_definition(spark)
+    load_table(spark, fit, table, specs.RESPONSES, specs.FULL_REFRESH, full_refresh=True,
+               description=PSA_DESCRIPTION, column_docs=PSA_COLUMN_DOCS)
+    counts = seen.get
+    append_to_table(
+        spark.sql(f"SELECT 'survey_responses' AS table_name, CAST({counts['fit_rows']} AS BIGINT) AS fit_rows, "
+                  f"CAST({counts['unfit_rows']} AS BIGINT) AS unfit_rows"),
+        "quarantine_survey.load_counts", f"{root}/quarantine/load_counts")
+    return spark.table("quarantine_survey.responses")

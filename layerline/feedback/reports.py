@@ -353,3 +353,26 @@ SELECT file_name, declared_rows, landed_rows,
        CASE WHEN unlisted THEN 'not_in_manifest' ELSE 'count_mismatch' END AS issue
 FROM j WHERE unlisted OR declared_rows <> landed_rows
 """
+
+
+def near_duplicate_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of current responses whose comments are near copies of each other.
+
+    Comments are compared after lower-casing and collapsing white space, on
+    character 5-gram sets; a group joins comments with Jaccard similarity of
+    at least 0.8 to a linked member.  Comments under 20 characters are not
+    judged.  Output: one row per response in a group of two or more responses.
+    """
+    from layerline.operators.similarity import near_duplicate_groups
+    from layerline.session import run_folder
+
+    current = current_responses(spark, data_dir)
+    folder = run_folder(spark, "near_duplicate_comments")
+    members = near_duplicate_groups(current, "response_id", "comment", folder)
+    sizes = members.groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("group_size"), F.count_distinct("text_id").alias("distinct_texts"))
+    out = members.join(sizes.where(F.col("group_size") >= 2), "group_id").join(
+        current.select("response_id", "survey_id", F.char_length("comment").alias("comment_length")), "response_id")
+    return out.select(F.format_string("%016x", F.col("group_id")).alias("group_id"), "response_id", "survey_id",
+                      F.col("comment_length").cast("int").alias("comment_length"), "group_size", "distinct_texts",
+                      F.round("similarity", 4).alias("similarity"))

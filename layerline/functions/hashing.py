@@ -25,22 +25,37 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _hash_input_sql(cols: list[str]) -> str:
+    parts = ", ".join(f"coalesce(cast(`{c}` as string), '{NULL_SENTINEL}')" for c in cols)
+    return f"concat_ws('{SEPARATOR}', {parts})"
+
+
 def hash_input(cols: Iterable[str | Column]) -> Column:
     """The string that is hashed: casts, sentinel for NULL, joined by ``-``."""
-    parts = [F.coalesce(_col(c).cast("string"), F.lit(NULL_SENTINEL)) for c in cols]
-    if not parts:
+    cols = list(cols)
+    if not cols:
         raise ValueError("a hash needs at least one column")
+    if all(isinstance(c, str) for c in cols):
+        # One expression string instead of one call per column when building the plan.
+        return F.expr(_hash_input_sql(cols))
+    parts = [F.coalesce(_col(c).cast("string"), F.lit(NULL_SENTINEL)) for c in cols]
     return F.concat_ws(SEPARATOR, *parts)
 
 
+def _md5(cols: list) -> Column:
+    if cols and all(isinstance(c, str) for c in cols):
+        return F.expr(f"md5({_hash_input_sql(cols)})")
+    return F.md5(hash_input(cols))
+
+
 def surrogate_key(cols: Iterable[str | Column]) -> Column:
     """MD5 hex of the business key; the merge matches on this value."""
-    return F.md5(hash_input(list(cols)))
+    return _md5(list(cols))
 
 
 def data_hash(cols: Iterable[str | Column]) -> Column:
     """MD5 hex of the tracked payload; a difference means the row changed."""
-    return F.md5(hash_input(list(cols)))
+    return _md5(list(cols))
 
 
 def prefixed_hash(cols: Iterable[str | Column]) -> Column:

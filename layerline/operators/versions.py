@@ -27,29 +27,29 @@ def _orderable(dtype: T.DataType) -> bool:
     return True
 
 
-def _pick(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], fn) -> DataFrame:
+def _pick(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], fn: str) -> DataFrame:
     keys = list(keys)
     others = [c for c in df.columns if c not in keys]
     if not others:
         return df.select(*keys).distinct()
-    order = F.struct(*[F.col(c) for c in order_by])
-    payload = F.struct(*[F.col(c) for c in others])
+    order = "struct(" + ", ".join(f"`{c}`" for c in order_by) + ")"
+    payload = "struct(" + ", ".join(f"`{c}`" for c in others) + ")"
     # Ties in the order are broken by the whole row, so the pick is deterministic
     # (maps have no ordering; with a map column ties keep an arbitrary row).
     if all(_orderable(df.schema[c].dataType) for c in others):
-        order = F.struct(order, payload)
-    picked = df.groupBy(*keys).agg(fn(payload, order).alias("_row"))
-    return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in others]).select(*df.columns)
+        order = f"struct({order}, {payload})"
+    picked = df.groupBy(*keys).agg(F.expr(f"{fn}({payload}, {order})").alias("_row"))
+    return picked.selectExpr(*[f"`{k}`" for k in keys], "_row.*").select(*df.columns)
 
 
 def deduplicate(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """One row per key: the greatest in ``order_by`` (compared left to right, NULL lowest)."""
-    return _pick(df, keys, order_by, F.max_by)
+    return _pick(df, keys, order_by, "max_by")
 
 
 def earliest(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """One row per key: the least in ``order_by`` (NULL lowest, so NULL wins)."""
-    return _pick(df, keys, order_by, F.min_by)
+    return _pick(df, keys, order_by, "min_by")
 
 
 def latest_version(df: DataFrame, key: str | Sequence[str]) -> DataFrame:

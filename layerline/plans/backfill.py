@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from layerline.context import LoadSpec, RunContext
-from layerline.plans.incremental import LoadResult, load_table
+from layerline.operators.versions import deduplicate
+from layerline.plans.incremental import LoadResult, load_table, select_batch
 from layerline.sources.tables import VersionedTable
 
 PROGRESS_SCHEMA = (
@@ -62,14 +63,66 @@ def completed_intervals(spark: SparkSession, progress_path: str) -> set[str]:
     return {r["job_id"] for r in rows}
 
 
+def _lit(v) -> str:
+    if v is None:
+        return "NULL"
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, int):
+        return str(v)
+    return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def record_interval(spark: SparkSession, progress_path: str, ctx: RunContext, result: LoadResult) -> None:
-    row = [(ctx.job_id, ctx.interval_start, ctx.interval_end, result.inserted, result.updated,
-            result.written, result.version_path)]
-    df = spark.createDataFrame(
-        row, "job_id string, interval_start string, interval_end string, inserted bigint, "
-             "updated bigint, written boolean, version_path string",
-    ).withColumn("recorded_at", F.current_timestamp())
-    df.coalesce(1).write.mode("append").parquet(progress_path)
+    """Append one row for a completed interval to the progress log."""
+    values = ", ".join(_lit(v) for v in (ctx.job_id, ctx.interval_start, ctx.interval_end, result.inserted,
+                                         result.updated, result.written, result.version_path))
+    row = spark.sql(
+        f"SELECT col1 AS job_id, col2 AS interval_start, col3 AS interval_end, CAST(col4 AS BIGINT) AS inserted, "
+        f"CAST(col5 AS BIGINT) AS updated, col6 AS written, CAST(col7 AS STRING) AS version_path, "
+        f"current_timestamp() AS recorded_at FROM VALUES ({values})")
+    row.write.mode("append").parquet(progress_path)
+
+
+def _contiguous(contexts: list[RunContext]) -> bool:
+    bounds = [c.bounds() for c in contexts]
+    return all(a[1] <= b[0] for a, b in zip(bounds, bounds[1:])) and all(s < e for s, e in bounds)
+
+
+def stage_batches(source: DataFrame, spec: LoadSpec, contexts: list[RunContext], path: str) -> DataFrame:
+    """Every run's batch, selected and hashed in one pass over the source.
+
+    A row belongs to the run whose interval holds the date of one of its
+    stamps (at most one run per stamp, since intervals do not overlap).  The
+    day -> run table has one row per day of the backfill span and is broadcast;
+    versions are then deduplicated per (run, key) in a single aggregation and
+    the batches are written partitioned by run, so each run reads only its own.
+    """
+    spark = source.sparkSession
+    days = []
+    for i, ctx in enumerate(contexts):
+        start, end = ctx.bounds()
+        d = start
+        while d < end:
+            days.append((d, i))
+            d += _dt.timedelta(days=1)
+    day_run = spark.createDataFrame(days, "day date, run int")
+    first, last = contexts[0].bounds()[0], contexts[-1].bounds()[1]
+    from layerline.operators.projection import interval_filter
+
+    rows = interval_filter(source, first, last, spec.ts_cols)
+    stamp_days = F.array_distinct(F.filter(
+        F.array(*[F.to_date(F.col(c)) for c in spec.ts_cols]), lambda x: x.isNotNull()))
+    needed = list(dict.fromkeys([*spec.business_cols, *spec.order_by]))
+    exploded = rows.select(*needed, F.explode(stamp_days).alias("day"))
+    tagged = exploded.join(F.broadcast(day_run), "day", "inner").drop("day")
+    runs_spec = spec.with_columns(key_cols=("run", *spec.key_cols))
+    deduped = deduplicate(tagged, runs_spec.key_cols, spec.order_by) if spec.order_by else tagged
+    no_filter = spec.with_columns(ts_cols=(), order_by=())
+    hashed = select_batch(deduped.select("run", *needed), no_filter.with_columns(
+        extra_cols=(*spec.extra_cols, "run")), None, filtered=False)
+    hashed.write.partitionBy("run").mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def backfill(
@@ -80,11 +133,15 @@ def backfill(
     contexts: Iterable[RunContext],
     progress_path: str,
     stop_after: int | None = None,
+    stage: bool = True,
 ) -> list[LoadResult]:
     """Load ``contexts`` in order into ``table``, skipping intervals already recorded.
 
     The table must exist (create it empty first) so that every run filters.
-    ``stop_after`` ends the call after that many runs, as a stop would.
+    With ``stage`` (and non-overlapping intervals in order), all batches are
+    selected in one pass over the source first; otherwise each run filters
+    the source itself.  ``stop_after`` ends the call after that many runs, as
+    a stop would.
     """
     contexts = list(contexts)
     for ctx in contexts:
@@ -92,13 +149,19 @@ def backfill(
     if not table.exists(spark):
         raise ValueError(f"{table.name} does not exist; a backfill starts from an existing table")
     done = completed_intervals(spark, progress_path)
+    todo = [(i, c) for i, c in enumerate(contexts) if c.job_id not in done]
+    staged = None
+    if stage and todo and spec.ts_cols and _contiguous(contexts):
+        staged = stage_batches(source, spec, contexts, f"{progress_path}_batches")
     results = []
-    for ctx in contexts:
-        if ctx.job_id in done:
-            continue
+    for i, ctx in todo:
         if stop_after is not None and len(results) >= stop_after:
             break
-        result = load_table(spark, source, table, spec, ctx)
+        ctx.validate(filtered=bool(spec.ts_cols))
+        selected = None
+        if staged is not None:
+            selected = staged.where(F.col("run") == i).drop("run")
+        result = load_table(spark, source, table, spec, ctx, selected=selected)
         record_interval(spark, progress_path, ctx, result)
         results.append(result)
     return results

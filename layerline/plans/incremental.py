@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from layerline.context import LoadSpec, RunContext
@@ -38,24 +38,33 @@ class DuplicateKeyError(ValueError):
     """A batch holds two rows for one key and no version order was given."""
 
 
-def prepare_batch(source: DataFrame, spec: LoadSpec, ctx: RunContext, filtered: bool) -> DataFrame:
-    """Select, deduplicate, project, cast, hash and stamp the rows of one run.
+def select_batch(source: DataFrame, spec: LoadSpec, ctx: RunContext | None, filtered: bool) -> DataFrame:
+    """Select, deduplicate, project, cast and hash the rows of one run (no stamps yet).
 
-    The result has the business columns, ``tech_key_hash``, the internal
-    ``data_hash`` and this run's stamps (modification stamps equal creation
-    stamps until change detection resolves them).
+    The result has the business columns, ``tech_key_hash`` and the internal
+    ``data_hash``.
     """
     df = source
     if filtered and spec.ts_cols:
         start, end = ctx.bounds()
         df = interval_filter(df, start, end, spec.ts_cols)
     if spec.order_by:
-        df = deduplicate(df, spec.key_cols, spec.order_by)
+        # Only the columns the load needs travel through the shuffle.
+        needed = list(spec.business_cols) + [c for c in spec.order_by if c not in spec.business_cols]
+        df = deduplicate(df.select(*needed), spec.key_cols, spec.order_by)
     df = project_business_columns(df, spec.business_cols)
     df = apply_casts(df, spec.casts)
-    df = df.withColumns({KEY: surrogate_key(spec.key_cols), "data_hash": data_hash(spec.data_cols)})
-    df = stamp_audit_columns(stamp_run_metadata(df, ctx), ctx)
-    return df
+    return df.withColumns({KEY: surrogate_key(spec.key_cols), "data_hash": data_hash(spec.data_cols)})
+
+
+def stamp_batch(batch: DataFrame, ctx: RunContext) -> DataFrame:
+    """Add this run's stamps (modification stamps equal creation stamps until resolved)."""
+    return stamp_audit_columns(stamp_run_metadata(batch, ctx), ctx)
+
+
+def prepare_batch(source: DataFrame, spec: LoadSpec, ctx: RunContext, filtered: bool) -> DataFrame:
+    """Select, deduplicate, project, cast, hash and stamp the rows of one run."""
+    return stamp_batch(select_batch(source, spec, ctx, filtered), ctx)
 
 
 def assert_unique_keys(batch: DataFrame) -> None:
@@ -141,26 +150,42 @@ def load_table(
     full_refresh: bool = False,
     description: str | None = None,
     column_docs: dict[str, str] | None = None,
+    selected: DataFrame | None = None,
 ) -> LoadResult:
-    """Run one load into ``table``: initial when it does not exist or on full refresh."""
+    """Run one load into ``table``: initial when it does not exist or on full refresh.
+
+    ``selected`` is this run's batch already selected and hashed (see
+    :func:`select_batch`), for callers that stage many runs' batches at once.
+    """
     incremental = table.exists(spark) and not full_refresh
     ctx.validate(filtered=incremental and bool(spec.ts_cols))
     if not incremental:
-        state = initial_load(source, spec, ctx).checkpoint(eager=True)
+        state = initial_load(source, spec, ctx)
         if not spec.order_by:
             assert_unique_keys(state)
-        n = state.count()
         path = table.publish(state, ctx.job_id, description, column_docs)
+        n = spark.read.parquet(path).count()
         return LoadResult(ctx.job_id, n, 0, (), True, path)
 
     target = table.read(spark)
-    batch = prepare_batch(source, spec, ctx, filtered=True)
+    if selected is not None:
+        batch = stamp_batch(selected, ctx)
+    else:
+        batch = prepare_batch(source, spec, ctx, filtered=True)
     if not spec.order_by:
         assert_unique_keys(batch)
     batch, target, added = align_to_target(batch, target, spec)
-    changes = change_set(batch, target, spec).checkpoint(eager=True)
-    counts = {r["change_type"]: r["count"] for r in changes.groupBy("change_type").count().collect()}
-    inserted, updated = counts.get("insert", 0), counts.get("update", 0)
+    # The change set is read twice (anti join and union): write it once next to
+    # the table's versions, which also cuts its lineage.
+    changes_path = table.new_version_path(f"changes-{ctx.job_id}")
+    seen = Observation(f"changes_{ctx.job_id}")
+    change_set(batch, target, spec).observe(
+        seen,
+        F.count(F.when(F.col("change_type") == "insert", 1)).alias("inserted"),
+        F.count(F.when(F.col("change_type") == "update", 1)).alias("updated"),
+    ).write.parquet(changes_path)
+    inserted, updated = seen.get["inserted"], seen.get["updated"]
+    changes = spark.read.parquet(changes_path)
     if inserted + updated == 0 and not added:
         return LoadResult(ctx.job_id, 0, 0, (), False, None)
     nxt = merge_upsert(target, changes, output_columns(spec, target), preserve=spec.preserve)

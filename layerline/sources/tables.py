@@ -101,10 +101,6 @@ class VersionedTable:
         ensure_namespace(spark, self.namespace, f"{self.root.rsplit('/', 1)[0]}/{self.namespace}.db")
         path = self.new_version_path(tag)
         df.write.mode("errorifexists").parquet(path)
-        old_comment, old_docs = self.comments(spark)
-        table_comment = description if description is not None else old_comment
-        docs = dict(old_docs)
-        docs.update(column_docs or {})
         same_schema = False
         if self.exists(spark):
             current = [(f.name.lower(), f.dataType.simpleString()) for f in self.read(spark).schema]
@@ -117,6 +113,10 @@ class VersionedTable:
             for col, text in (column_docs or {}).items():
                 self._set_column_comment(spark, col, text)
         else:
+            old_comment, old_docs = self.comments(spark)
+            table_comment = description if description is not None else old_comment
+            docs = dict(old_docs)
+            docs.update(column_docs or {})
             self.drop_definition(spark)
             cols = ", ".join(
                 f"`{f.name}` {f.dataType.simpleString()}"
@@ -162,3 +162,17 @@ def describe_columns(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame(
         rows, "column_name string, data_type string, comment string, table_comment string"
     )
+
+
+def append_to_table(df: DataFrame, name: str, path: str) -> None:
+    """Append rows to an append-only external table, creating it on first use.
+
+    Appending only adds files, so readers never see a partial rewrite.
+    """
+    spark = df.sparkSession
+    namespace = name.split(".")[0]
+    ensure_namespace(spark, namespace, f"{path.rsplit('/', 1)[0]}/{namespace}.db")
+    if not spark.catalog.tableExists(name):
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+        spark.sql(f"CREATE TABLE {_quote(name)} ({cols}) USING parquet LOCATION {_sql_string(path)}")
+    df.write.insertInto(name)
