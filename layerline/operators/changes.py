@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerline.context import LoadSpec
@@ -42,19 +42,23 @@ def stored_rows(target: DataFrame, batch: DataFrame, spec: LoadSpec, carry: Sequ
     return reduced.select(*cols)
 
 
-def detect_changes(batch: DataFrame, target: DataFrame, spec: LoadSpec, carry: Sequence[str] = ()) -> DataFrame:
+def detect_changes(batch: DataFrame, target: DataFrame, spec: LoadSpec, carry: Sequence[str] = (),
+                   newer: Column | None = None) -> DataFrame:
     """New or changed batch rows, with resolved modification stamps.
 
     ``batch`` carries ``tech_key_hash`` and ``data_hash`` plus this run's
     stamps.  The result has the batch columns without ``data_hash``, a
     ``change_type`` of ``insert`` or ``update``, and ``_stored_*`` columns for
-    the merge.  Unchanged keys are absent.
+    the merge.  Unchanged keys are absent.  ``newer``, when given, is a
+    predicate over batch and ``_stored_*`` columns that a stored key's batch
+    row must also pass to replace it (a recency test).
     """
     stored = stored_rows(target, batch, spec, carry)
     joined = batch.join(stored, KEY, "left")
     is_new = F.col(STORED_PREFIX + "key").isNull()
     changed = F.col(STORED_PREFIX + "hash") != F.col("data_hash")
-    picked = joined.where(is_new | changed)
+    replace = changed if newer is None else (changed & newer)
+    picked = joined.where(is_new | replace)
     picked = resolve_modified_stamps(
         picked,
         matched=STORED_PREFIX + "key",

@@ -113,11 +113,11 @@ def align_to_target(batch: DataFrame, target: DataFrame, spec: LoadSpec) -> tupl
     return batch, target, [name for name, _ in added]
 
 
-def change_set(batch: DataFrame, target: DataFrame, spec: LoadSpec) -> DataFrame:
+def change_set(batch: DataFrame, target: DataFrame, spec: LoadSpec, newer=None, carry_extra=()) -> DataFrame:
     """The rows one incremental run writes, with ``change_type`` and stored values for the merge."""
     business = set(spec.business_cols) | set(AUDIT_COLUMNS)
-    carry = list(spec.preserve) + [c for c in target.columns if c not in business]
-    return detect_changes(batch, target, spec, carry=carry)
+    carry = list(spec.preserve) + [c for c in target.columns if c not in business] + list(carry_extra)
+    return detect_changes(batch, target, spec, carry=carry, newer=newer)
 
 
 def incremental_load(source: DataFrame, target: DataFrame, spec: LoadSpec, ctx: RunContext) -> DataFrame:
@@ -151,11 +151,15 @@ def load_table(
     description: str | None = None,
     column_docs: dict[str, str] | None = None,
     selected: DataFrame | None = None,
+    newer=None,
+    newer_cols: tuple[str, ...] = (),
 ) -> LoadResult:
     """Run one load into ``table``: initial when it does not exist or on full refresh.
 
     ``selected`` is this run's batch already selected and hashed (see
     :func:`select_batch`), for callers that stage many runs' batches at once.
+    ``newer`` is an optional recency predicate (over batch columns and the
+    stored ``newer_cols`` as ``_stored_<col>``) a changed row must pass.
     """
     incremental = table.exists(spark) and not full_refresh
     ctx.validate(filtered=incremental and bool(spec.ts_cols))
@@ -179,7 +183,7 @@ def load_table(
     # the table's versions, which also cuts its lineage.
     changes_path = table.new_version_path(f"changes-{ctx.job_id}")
     seen = Observation(f"changes_{ctx.job_id}")
-    change_set(batch, target, spec).observe(
+    change_set(batch, target, spec, newer, newer_cols).observe(
         seen,
         F.count(F.when(F.col("change_type") == "insert", 1)).alias("inserted"),
         F.count(F.when(F.col("change_type") == "update", 1)).alias("updated"),

@@ -58,6 +58,9 @@ class VersionedTable:
         return spark.catalog.tableExists(self.name)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        # Another session (a streaming query's clone) may have repointed the
+        # table; drop this session's cached relation before reading.
+        spark.catalog.refreshTable(self.name)
         return spark.table(self.name)
 
     def location(self, spark: SparkSession) -> str | None:
