@@ -25,18 +25,32 @@ def normalise_text(c: str) -> F.Column:
     return F.trim(F.regexp_replace(F.lower(F.col(c)), r"(?U)\s+", " "))
 
 
-def shingles(text: F.Column, k: int) -> F.Column:
-    """Distinct character ``k``-grams of a text (the whole text when shorter)."""
-    n = F.char_length(text)
+def shingles(chars: F.Column, k: int) -> F.Column:
+    """Distinct character ``k``-grams from a column holding the text's characters as an array.
+
+    Pass a column reference (``F.split(text, "")`` materialised first): each
+    gram is then an O(k) slice.  Taking substrings by position would rescan
+    the UTF-8 bytes from the start for every gram, quadratic in the length,
+    and an expression inside the lambda would be re-evaluated per gram.
+    """
+    n = F.size(chars)
     grams = F.transform(F.sequence(F.lit(1), F.greatest(n - k + 1, F.lit(1))),
-                        lambda i: F.substring(text, i, k))
+                        lambda i: F.array_join(F.slice(chars, i, k), ""))
     return F.array_distinct(grams)
 
 
-def minhash(sh: F.Column, num_hashes: int) -> F.Column:
-    """MinHash signature: for each seed, the least 64-bit hash over the shingles."""
-    return F.transform(F.sequence(F.lit(0), F.lit(num_hashes - 1)),
-                       lambda i: F.array_min(F.transform(sh, lambda s: F.xxhash64(i, s))))
+def minhash_signatures(texts: DataFrame, id_col: str, shingle_col: str, num_hashes: int) -> DataFrame:
+    """MinHash signature per text: for each seed, the least 64-bit hash over its shingles.
+
+    Shingles are exploded to rows and hashed once; the ``num_hashes`` seeded
+    hashes of that value are reduced with ``min`` aggregates, which run in
+    generated code with map-side partial aggregation (a long text's shingles
+    are spread over tasks, not looped over in one interpreted lambda).
+    """
+    base = texts.select(id_col, F.explode(shingle_col).alias("_s")).select(id_col, F.xxhash64("_s").alias("_h"))
+    mins = [F.min(F.xxhash64(F.col("_h"), F.lit(i))).alias(f"_m{i}") for i in range(num_hashes)]
+    sig = base.groupBy(id_col).agg(*mins)
+    return sig.select(id_col, F.array(*[F.col(f"_m{i}") for i in range(num_hashes)]).alias("_sig"))
 
 
 def jaccard(a: F.Column, b: F.Column) -> F.Column:
@@ -94,10 +108,13 @@ def near_duplicate_groups(
     rows = df.where(F.col(text_col).isNotNull()).select(id_col, normalise_text(text_col).alias("_t"))
     rows = rows.where(F.char_length("_t") >= min_chars).withColumn("text_id", F.xxhash64("_t"))
     texts = rows.groupBy("text_id").agg(F.min("_t").alias("_t"))
-    texts = texts.withColumn("_sh", shingles(F.col("_t"), k)).withColumn("_sig", minhash(F.col("_sh"), num_hashes))
+    sh_path = f"{folder}/shingles"
+    chars = texts.select("text_id", F.split("_t", "").alias("_c"))
+    chars.select("text_id", shingles(F.col("_c"), k).alias("_sh")).write.parquet(sh_path)
+    texts = df.sparkSession.read.parquet(sh_path)
     sig_path = f"{folder}/signatures"
-    texts.select("text_id", "_sh", "_sig").write.parquet(sig_path)
-    texts = df.sparkSession.read.parquet(sig_path)
+    minhash_signatures(texts, "text_id", "_sh", num_hashes).write.parquet(sig_path)
+    texts = texts.join(df.sparkSession.read.parquet(sig_path), "text_id")
     r = num_hashes // bands
     banded = texts.select("text_id", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(b, F.slice("_sig", b * r + 1, r)))).alias(
