@@ -30,7 +30,7 @@ from layerline.plans.incremental import (
 )
 from layerline.plans.layered import layered_load
 from layerline.session import prepare, run_folder
-from layerline.sources.tables import VersionedTable, describe_columns, staging_view
+from layerline.sources.tables import PartitionedTable, VersionedTable, describe_columns, staging_view
 
 PSA_DESCRIPTION = "Persistent staging of survey responses"
 PSA_COLUMN_DOCS = {
@@ -41,10 +41,16 @@ PSA_COLUMN_DOCS = {
 }
 
 
-def _table(spark: SparkSession, job: str, namespace: str, name: str, root: str | None = None) -> VersionedTable:
-    """A fresh table for one job run (an earlier definition of the name is dropped)."""
+def _table(spark: SparkSession, job: str, namespace: str, name: str, root: str | None = None,
+           partitioned: bool = True) -> VersionedTable:
+    """A fresh table for one job run (an earlier definition of the name is dropped).
+
+    Persistent tables are partitioned by load date, so an incremental run
+    rewrites only the partitions it touches.
+    """
     root = root or run_folder(spark, job)
-    table = VersionedTable(f"{namespace}.{name}", f"{root}/{namespace}/{name}")
+    kind = PartitionedTable if partitioned else VersionedTable
+    table = kind(f"{namespace}.{name}", f"{root}/{namespace}/{name}")
     table.drop_definition(spark)
     return table
 
@@ -96,7 +102,7 @@ def incremental_load_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
 def initial_load_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full refresh of the persistent response table from every source row."""
     prepare(spark)
-    table = _table(spark, "initial_load_responses", "psa_survey", "responses_full")
+    table = _table(spark, "initial_load_responses", "psa_survey", "responses_full", partitioned=False)
     load_table(spark, specs.read_raw(spark, data_dir, "survey_responses"), table, specs.RESPONSES,
                specs.FULL_REFRESH, full_refresh=True, description=PSA_DESCRIPTION, column_docs=PSA_COLUMN_DOCS)
     return table.read(spark)
@@ -105,7 +111,7 @@ def initial_load_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_offline_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """First load of kiosk and paper responses, one row per response."""
     prepare(spark)
-    table = _table(spark, "load_offline_responses", "psa_survey", "offline_responses")
+    table = _table(spark, "load_offline_responses", "psa_survey", "offline_responses", partitioned=False)
     ctx = specs.RunContext(specs.utc(2024, 7, 1, 6), "2024-01-01", "2024-07-01", "offline_1", "loader_k")
     load_table(spark, specs.read_raw(spark, data_dir, "offline_responses"), table, specs.OFFLINE, ctx,
                full_refresh=True)
@@ -137,7 +143,7 @@ def full_refresh_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_evolution_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load 1 adds ces_score to the tracked columns; the table gains it as a column."""
     prepare(spark)
-    table = _table(spark, "schema_evolution_responses", "psa_survey", "responses_evolving")
+    table = _table(spark, "schema_evolution_responses", "psa_survey", "responses_evolving", partitioned=False)
     two_loads(spark, specs.read_raw(spark, data_dir, "survey_responses"), table,
               specs.RESPONSES, specs.RESPONSES_WITH_CES)
     return table.read(spark)
@@ -158,7 +164,7 @@ def replay_stale_contact_export(spark: SparkSession, data_dir: str) -> DataFrame
 def _batch_and_target(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
     """Load 1's prepared batch and the stored state after load 0."""
     prepare(spark)
-    table = _table(spark, job, "psa_survey", "responses_load0")
+    table = _table(spark, job, "psa_survey", "responses_load0", partitioned=False)
     source = specs.read_raw(spark, data_dir, "survey_responses")
     load_table(spark, specs.stamped_before(source, specs.SNAPSHOT_CUTOFF), table, specs.RESPONSES, specs.LOAD_0)
     target = table.read(spark)

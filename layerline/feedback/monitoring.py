@@ -168,3 +168,24 @@ SELECT * FROM (VALUES ('ces_score', 'added', NULL, 'int'), ('tags', 'added', NUL
                       ('duration_seconds', 'type_changed', 'int', 'bigint'),
                       ('survey_version', 'removed', 'string', NULL)) t(column_name, change, old_type, new_type)
 """
+
+MONITOR_RESPONSE_COLUMNS_SQL = """
+WITH d AS (SELECT CAST(created_ts AS DATE) AS day,
+                  avg(CASE WHEN nps_score IS NULL THEN 1.0 ELSE 0.0 END) AS nps_null,
+                  avg(nps_score) AS nps_mean,
+                  avg(CASE WHEN comment IS NULL THEN 1.0 ELSE 0.0 END) AS comment_null,
+                  max(length(comment)) AS comment_len
+           FROM survey_responses WHERE created_ts IS NOT NULL GROUP BY 1),
+s AS (SELECT day, 'nps_score' AS dimension, 'null_rate' AS metric, nps_null AS value FROM d
+      UNION ALL SELECT day, 'nps_score', 'mean', nps_mean FROM d
+      UNION ALL SELECT day, 'comment', 'null_rate', comment_null FROM d
+      UNION ALL SELECT day, 'comment', 'max_length', CAST(comment_len AS DOUBLE) FROM d),
+w AS (SELECT *, count(value) OVER p AS k, avg(value) OVER p AS m, stddev_samp(value) OVER p AS sd
+      FROM s WINDOW p AS (PARTITION BY dimension, metric ORDER BY day ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING))
+SELECT CAST(day AS TIMESTAMP) AS bucket_start, dimension, metric, CAST(value AS DOUBLE) AS value,
+       CASE WHEN k >= 2 THEN m END AS baseline_mean, CASE WHEN k >= 2 THEN sd END AS baseline_stddev,
+       CASE WHEN k >= 2 AND sd <> 0 THEN (value - m) / sd END AS z_score,
+       CASE WHEN k < 2 THEN false WHEN sd = 0 THEN coalesce(value <> m, false)
+            ELSE coalesce(abs((value - m) / sd) > 3, false) END AS is_anomaly
+FROM w
+"""

@@ -414,3 +414,38 @@ def quarantine_invalid_responses(spark: SparkSession, data_dir: str) -> DataFram
                   f"CAST({counts['unfit_rows']} AS BIGINT) AS unfit_rows"),
         "quarantine_survey.load_counts", f"{root}/quarantine/load_counts")
     return spark.table("quarantine_survey.responses")
+
+RECORD_CHECK_RESULTS_SQL = """
+WITH c AS (
+  SELECT 1 AS o, 'survey_responses' AS table_name, 'unique_response_id' AS check_name,
+         (SELECT count(*) FROM (SELECT response_id FROM survey_responses GROUP BY 1 HAVING count(*) > 1)) AS failures
+  UNION ALL SELECT 2, 'survey_responses', 'not_null_created_ts',
+         (SELECT count(*) FROM survey_responses WHERE created_ts IS NULL)
+  UNION ALL SELECT 3, 'survey_responses', 'nps_score_range',
+         (SELECT count(*) FROM survey_responses WHERE nps_score < 0 OR nps_score > 10)
+  UNION ALL SELECT 4, 'survey_responses', 'contact_exists',
+         (SELECT count(*) FROM survey_responses r WHERE contact_id IS NOT NULL
+            AND NOT EXISTS (SELECT 1 FROM contacts c WHERE c.contact_id = r.contact_id))
+  UNION ALL SELECT 5, 'contacts', 'unique_contact_id',
+         (SELECT count(*) FROM (SELECT contact_id FROM contacts GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 6, 'response_answers', 'question_exists',
+         (SELECT count(*) FROM response_answers a WHERE NOT EXISTS (SELECT 1 FROM survey_questions q
+            WHERE q.survey_id = a.survey_id AND q.question_id = a.question_id)))
+SELECT 'chk_1' AS job_id, TIMESTAMP '2024-07-01 06:00:00' AS run_ts, table_name, check_name,
+       CASE WHEN failures > 0 THEN 'fail' ELSE 'pass' END AS status, CAST(failures AS BIGINT) AS failures
+FROM c
+"""
+
+QUARANTINE_INVALID_RESPONSES_SQL = """
+WITH r AS (SELECT response_id, file_name, list_sort(list_filter([
+    CASE WHEN nps_score < 0 OR nps_score > 10 THEN 'nps_range' END,
+    CASE WHEN csat_score < 1 OR csat_score > 5 THEN 'csat_range' END,
+    CASE WHEN ces_score < 1 OR ces_score > 7 THEN 'ces_range' END,
+    CASE WHEN progress < 0 OR progress > 100 THEN 'progress_range' END,
+    CASE WHEN status NOT IN ('Complete', 'Partial', 'Screened Out') THEN 'status_set' END,
+    CASE WHEN created_ts IS NULL THEN 'created_not_null' END,
+    CASE WHEN end_ts < start_ts THEN 'end_after_start' END,
+    CASE WHEN (finished AND status <> 'Complete') OR (NOT finished AND status = 'Complete') THEN 'finished_status' END
+  ], lambda x: x IS NOT NULL)) AS rules FROM survey_responses)
+SELECT * FROM r WHERE len(rules) > 0
+"""

@@ -376,3 +376,10 @@ def near_duplicate_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(F.format_string("%016x", F.col("group_id")).alias("group_id"), "response_id", "survey_id",
                       F.col("comment_length").cast("int").alias("comment_length"), "group_size", "distinct_texts",
                       F.round("similarity", 4).alias("similarity"))
+
+DUPLICATE_EXPORT_ROWS_REPORT_SQL = """
+SELECT response_id, count(*) AS n_rows, count(DISTINCT file_name) AS n_files,
+       count(DISTINCT survey_responses) AS n_distinct_rows,
+       count(DISTINCT (survey_id, contact_id, channel, status, progress, nps_score, csat_score, comment)) AS n_payloads
+FROM survey_responses GROUP BY response_id HAVING count(*) > 1
+"""

@@ -31,7 +31,7 @@ from layerline.operators.projection import (
     stamp_run_metadata,
 )
 from layerline.operators.versions import deduplicate
-from layerline.sources.tables import VersionedTable
+from layerline.sources.tables import PartitionedTable, VersionedTable
 
 
 class DuplicateKeyError(ValueError):
@@ -192,6 +192,15 @@ def load_table(
     changes = spark.read.parquet(changes_path)
     if inserted + updated == 0 and not added:
         return LoadResult(ctx.job_id, 0, 0, (), False, None)
+    if isinstance(table, PartitionedTable) and not added:
+        # Only the partitions of updated keys and of this run's inserts are rewritten.
+        final_created = F.when(F.col("change_type") == "update", F.col(STORED_PREFIX + "created_ts")).otherwise(
+            F.col("created_ts"))
+        dates = [r["d"] for r in changes.select(F.to_date(final_created).alias("d")).distinct().collect()]
+        touched = table.read_partitions(spark, dates)
+        nxt = merge_upsert(touched, changes, output_columns(spec, target), preserve=spec.preserve)
+        table.overwrite_partitions(nxt)
+        return LoadResult(ctx.job_id, inserted, updated, (), True, None)
     nxt = merge_upsert(target, changes, output_columns(spec, target), preserve=spec.preserve)
     path = table.publish(nxt, ctx.job_id, description, column_docs)
     return LoadResult(ctx.job_id, inserted, updated, tuple(added), True, path)

@@ -179,3 +179,66 @@ def append_to_table(df: DataFrame, name: str, path: str) -> None:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
         spark.sql(f"CREATE TABLE {_quote(name)} ({cols}) USING parquet LOCATION {_sql_string(path)}")
     df.write.insertInto(name)
+
+
+LOAD_DATE = "load_date"
+
+
+@dataclass(frozen=True)
+class PartitionedTable(VersionedTable):
+    """An external Parquet table partitioned by ``load_date``, the date of ``created_ts``.
+
+    A key's ``created_ts`` is set when it is first inserted and never moves, so
+    its partition never changes.  An incremental run therefore rewrites only
+    the partitions holding keys it updates, plus the partition of its own
+    run date for inserts; every other partition is left as written.  Each
+    rewrite is a dynamic partition overwrite, which replaces exactly the
+    partitions present in the output.  ``read`` hides the partition column.
+    """
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        spark.catalog.refreshTable(self.name)
+        return spark.table(self.name).drop(LOAD_DATE)
+
+    def read_partitions(self, spark: SparkSession, dates) -> DataFrame:
+        """Rows of the listed load dates only (partition pruning)."""
+        from pyspark.sql import functions as F
+
+        spark.catalog.refreshTable(self.name)
+        return spark.table(self.name).where(F.col(LOAD_DATE).isin(list(dates))).drop(LOAD_DATE)
+
+    def publish(self, df: DataFrame, tag: str, description: str | None = None,
+                column_docs: dict[str, str] | None = None) -> str:
+        """Replace the whole table with ``df`` under a new folder (a first load or full refresh)."""
+        from pyspark.sql import functions as F
+
+        spark = df.sparkSession
+        ensure_namespace(spark, self.namespace, f"{self.root.rsplit('/', 1)[0]}/{self.namespace}.db")
+        path = self.new_version_path(tag)
+        old_comment, old_docs = self.comments(spark)
+        table_comment = description if description is not None else old_comment
+        docs = {**old_docs, **(column_docs or {})}
+        data = df.withColumn(LOAD_DATE, F.to_date("created_ts"))
+        data.write.partitionBy(LOAD_DATE).mode("errorifexists").parquet(path)
+        self.drop_definition(spark)
+        cols = ", ".join(
+            f"`{f.name}` {f.dataType.simpleString()}"
+            + (f" COMMENT {_sql_string(docs[f.name])}" if f.name in docs else "")
+            for f in data.schema
+        )
+        comment = f" COMMENT {_sql_string(table_comment)}" if table_comment else ""
+        spark.sql(f"CREATE TABLE {_quote(self.name)} ({cols}) USING parquet PARTITIONED BY (`{LOAD_DATE}`) "
+                  f"LOCATION {_sql_string(path)}{comment}")
+        spark.sql(f"ALTER TABLE {_quote(self.name)} RECOVER PARTITIONS")
+        return path
+
+    def overwrite_partitions(self, df: DataFrame) -> None:
+        """Replace the partitions present in ``df`` (rows carry their final ``created_ts``)."""
+        from pyspark.sql import functions as F
+
+        spark = df.sparkSession
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        table_cols = [c for c in spark.table(self.name).columns]
+        data = df.withColumn(LOAD_DATE, F.to_date("created_ts"))
+        data.select(*table_cols).write.insertInto(self.name, overwrite=True)
+        spark.catalog.refreshTable(self.name)

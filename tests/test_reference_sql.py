@@ -16,6 +16,18 @@ CASES = [
     ("loads", "rerun_responses_no_change", "reference_sql", "RESPONSES_AFTER_TWO_LOADS_SQL"),
     ("loads", "initial_load_responses", "reference_sql", "RESPONSES_FULL_REFRESH_SQL"),
     ("loads", "compute_row_hashes", "reference_sql", "RESPONSE_ROW_HASHES_SQL"),
+    ("loads", "response_change_set", "reference_sql", "RESPONSE_CHANGE_SET_SQL"),
+    ("loads", "new_response_records", "reference_sql", "NEW_RESPONSE_RECORDS_SQL"),
+    ("loads", "changed_response_records", "reference_sql", "CHANGED_RESPONSE_RECORDS_SQL"),
+    ("loads", "schema_evolution_responses", "reference_sql", "SCHEMA_EVOLUTION_RESPONSES_SQL"),
+    ("loads", "load_offline_responses", "reference_sql", "LOAD_OFFLINE_RESPONSES_SQL"),
+    ("loads", "full_refresh_contacts", "reference_sql", "FULL_REFRESH_CONTACTS_SQL"),
+    ("loads", "replay_stale_contact_export", "reference_sql", "REPLAY_STALE_CONTACT_EXPORT_SQL"),
+    ("quality", "check_psa_equals_source", "reference_sql", "CHECK_PSA_EQUALS_SOURCE_SQL"),
+    ("quality", "record_check_results", "quality", "RECORD_CHECK_RESULTS_SQL"),
+    ("quality", "quarantine_invalid_responses", "quality", "QUARANTINE_INVALID_RESPONSES_SQL"),
+    ("reports", "duplicate_export_rows_report", "reports", "DUPLICATE_EXPORT_ROWS_REPORT_SQL"),
+    ("monitoring", "monitor_response_columns", "monitoring", "MONITOR_RESPONSE_COLUMNS_SQL"),
 ] + [
     ("quality", name, "quality", name.upper() + "_SQL") for name in [
         "check_unique_response_ids", "check_unique_answer_keys", "check_response_contacts",
