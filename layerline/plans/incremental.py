@@ -48,13 +48,15 @@ def select_batch(source: DataFrame, spec: LoadSpec, ctx: RunContext | None, filt
     if filtered and spec.ts_cols:
         start, end = ctx.bounds()
         df = interval_filter(df, start, end, spec.ts_cols)
+    # Only the columns the load needs travel through the shuffle.
+    needed = list(spec.business_cols) + [c for c in spec.order_by if c not in spec.business_cols]
+    df = apply_casts(df.select(*needed), spec.casts).withColumn(KEY, surrogate_key(spec.key_cols))
     if spec.order_by:
-        # Only the columns the load needs travel through the shuffle.
-        needed = list(spec.business_cols) + [c for c in spec.order_by if c not in spec.business_cols]
-        df = deduplicate(df.select(*needed), spec.key_cols, spec.order_by)
-    df = project_business_columns(df, spec.business_cols)
-    df = apply_casts(df, spec.casts)
-    return df.withColumns({KEY: surrogate_key(spec.key_cols), "data_hash": data_hash(spec.data_cols)})
+        # Versions are grouped by the key hash, the merge key itself: the batch is
+        # then already partitioned for the join with the stored rows.
+        df = deduplicate(df, [KEY], spec.order_by)
+    df = project_business_columns(df, [*spec.business_cols, KEY])
+    return df.withColumn("data_hash", data_hash(spec.data_cols))
 
 
 def stamp_batch(batch: DataFrame, ctx: RunContext) -> DataFrame:
