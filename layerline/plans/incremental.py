@@ -185,10 +185,15 @@ def load_table(
     # the table's versions, which also cuts its lineage.
     changes_path = table.new_version_path(f"changes-{ctx.job_id}")
     seen = Observation(f"changes_{ctx.job_id}")
+    # Creation date each written row ends with: the stored one for updates.
+    final_created = F.when(F.col("change_type") == "update", F.col(STORED_PREFIX + "created_ts")).otherwise(
+        F.col("created_ts"))
     change_set(batch, target, spec, newer, newer_cols).observe(
         seen,
         F.count(F.when(F.col("change_type") == "insert", 1)).alias("inserted"),
         F.count(F.when(F.col("change_type") == "update", 1)).alias("updated"),
+        # One entry per load date touched: bounded by the days loads ran on, not by rows.
+        F.collect_set(F.to_date(final_created)).alias("load_dates"),
     ).write.parquet(changes_path)
     inserted, updated = seen.get["inserted"], seen.get["updated"]
     changes = spark.read.parquet(changes_path)
@@ -196,10 +201,7 @@ def load_table(
         return LoadResult(ctx.job_id, 0, 0, (), False, None)
     if isinstance(table, PartitionedTable) and not added:
         # Only the partitions of updated keys and of this run's inserts are rewritten.
-        final_created = F.when(F.col("change_type") == "update", F.col(STORED_PREFIX + "created_ts")).otherwise(
-            F.col("created_ts"))
-        dates = [r["d"] for r in changes.select(F.to_date(final_created).alias("d")).distinct().collect()]
-        touched = table.read_partitions(spark, dates)
+        touched = table.read_partitions(spark, seen.get["load_dates"])
         nxt = merge_upsert(touched, changes, output_columns(spec, target), preserve=spec.preserve)
         table.overwrite_partitions(nxt)
         return LoadResult(ctx.job_id, inserted, updated, (), True, None)

@@ -155,3 +155,31 @@ def test_lazy_incremental_load_matches_table_runner(spark):
     assert rows(table.read(spark), "k1", "v", "job_id", "created_by", "modified_by") == expected
     assert expected == [("1", "z", "run_1", "loader_a", "loader_b"), ("2", "y", "run_0", "loader_a", "loader_a"),
                         ("3", "w", "run_1", "loader_b", "loader_b")]
+
+
+def test_partitioned_table_rewrites_only_touched_partitions(spark):
+    import os
+
+    from layerline.session import run_folder
+    from layerline.sources.tables import PartitionedTable
+
+    root = run_folder(spark, "test-partitioned")
+    table = PartitionedTable("test_ns.partitioned", f"{root}/t")
+    table.drop_definition(spark)
+    day = lambda d: RunContext(ts(2024, 1, d, 6), f"2024-01-0{d - 1}", f"2024-01-0{d}", f"run_{d}", f"loader_{d}")
+    load_table(spark, _base(spark), table, SPEC, day(2))
+    load_table(spark, _src(spark, [("3", "C", "w", "n", "f1", ts(2024, 1, 2, 5), None)]), table, SPEC, day(3))
+    location = table.location(spark).removeprefix("file:")
+
+    def files(part):
+        folder = os.path.join(location, f"load_date={part}")
+        return sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
+
+    before = files("2024-01-03")
+    res = load_table(spark, _src(spark, [("1", "A", "new", "n", "f2", ts(2024, 1, 3, 5), ts(2024, 1, 3, 5))]),
+                     table, SPEC, day(4))
+    assert (res.inserted, res.updated) == (0, 1)
+    assert files("2024-01-03") == before
+    state = {r["k1"]: (r["v"], r["job_id"], r["created_by"], r["modified_by"]) for r in table.read(spark).collect()}
+    assert state == {"1": ("new", "run_4", "loader_2", "loader_4"), "2": ("y", "run_2", "loader_2", "loader_2"),
+                     "3": ("w", "run_3", "loader_3", "loader_3")}
