@@ -218,7 +218,7 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
                                           for i, n in enumerate(["p50", "p90", "p99"])])
 
 
-def reconcile_export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+def manifest_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed response files against the manifest: missing entries and count mismatches."""
     landed = _raw(spark, data_dir, "survey_responses").groupBy("file_name").agg(
         F.count(F.lit(1)).alias("landed_rows"))
@@ -232,6 +232,25 @@ def reconcile_export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("issue").isNotNull())
 
 
+def loadable_rows(rows: DataFrame, issues: DataFrame) -> DataFrame:
+    """Rows whose file has no manifest issue: what the next load may read."""
+    return rows.join(issues.select("file_name"), "file_name", "left_anti")
+
+
+def reconcile_export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile landed files with the manifest; issues are written to an audit table.
+
+    Files listed there are held back from the next load (see :func:`loadable_rows`).
+    """
+    from layerline.session import run_folder
+    from layerline.sources.tables import append_to_table
+
+    folder = run_folder(spark, "reconcile_export_manifest")
+    spark.sql("DROP TABLE IF EXISTS audit_survey.manifest_issues")
+    append_to_table(manifest_issues(spark, data_dir), "audit_survey.manifest_issues", f"{folder}/manifest_issues")
+    spark.catalog.refreshTable("audit_survey.manifest_issues")
+    return spark.table("audit_survey.manifest_issues")
+
 # Reference SQL (DuckDB) for the reports above, over the raw tables as views.
 _LATEST = ("(SELECT * FROM {t} QUALIFY row_number() OVER (PARTITION BY {k} ORDER BY modified_ts DESC NULLS LAST, "
            "created_ts DESC NULLS LAST, file_name DESC NULLS LAST) = 1)")

@@ -139,3 +139,22 @@ def test_deduplicate_picks_greatest_with_nulls_lowest(spark):
     df = spark.createDataFrame([(1, None, "a"), (1, 2, "b"), (1, 2, "c"), (2, None, "d")], "k int, o int, p string")
     assert sorted(tuple(r) for r in deduplicate(df, ["k"], ["o"]).collect()) == [(1, 2, "c"), (2, None, "d")]
     assert sorted(tuple(r) for r in earliest(df, ["k"], ["o"]).collect()) == [(1, None, "a"), (2, None, "d")]
+
+
+def test_check_results_can_be_returned_without_writing(spark):
+    from layerline.context import RunContext
+    from layerline.plans.results import Check, record_check_results
+    from layerline.session import run_folder
+
+    df = spark.createDataFrame([(1,), (1,), (2,)], "k int")
+    checks = [Check("t", "unique_k", check_unique(df, ["k"])), Check("t", "never", df.where("k > 5"))]
+    ctx = RunContext(dt.datetime(2024, 7, 1, 6, tzinfo=dt.timezone.utc), job_id="chk")
+    spark.sql("DROP TABLE IF EXISTS checks_test.results")
+    out = record_check_results(spark, checks, ctx, "checks_test.results", "checks_test.samples",
+                               run_folder(spark, "test-checks"), enabled=False)
+    assert [(r["check_name"], r["status"], r["failures"]) for r in out.collect()] == [
+        ("unique_k", "fail", 1), ("never", "pass", 0)]
+    assert not spark.catalog.tableExists("checks_test.results")
+    written = record_check_results(spark, checks, ctx, "checks_test.results", "checks_test.samples",
+                                   run_folder(spark, "test-checks"))
+    assert written.count() == 2 and spark.table("checks_test.samples").count() == 1
