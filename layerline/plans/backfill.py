@@ -54,13 +54,30 @@ def monthly_contexts(start: _dt.date, end: _dt.date, job_prefix: str, actor: str
     return out
 
 
-def completed_intervals(spark: SparkSession, progress_path: str) -> set[str]:
+def progress_table(spark: SparkSession, progress_path: str, name: str) -> str:
+    """The progress log as an external table over ``progress_path`` (created if missing).
+
+    Creating it over an existing folder picks up the intervals recorded by an
+    earlier session, so a restart in a new session resumes correctly.
+    """
+    from layerline.sources.tables import ensure_namespace
+
+    namespace = name.split(".")[0]
+    ensure_namespace(spark, namespace, f"{progress_path.rsplit('/', 1)[0]}/{namespace}.db")
+    plain = name.replace("`", "")
+    if spark.catalog.tableExists(plain):
+        location = VersionedTable(plain, progress_path).location(spark) or ""
+        if location.removeprefix("file:").rstrip("/") != progress_path.removeprefix("file:").rstrip("/"):
+            # A log of the same name kept for another folder: forget the definition only.
+            spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({PROGRESS_SCHEMA}) USING parquet LOCATION '{progress_path}'")
+    spark.catalog.refreshTable(name)
+    return name
+
+
+def completed_intervals(spark: SparkSession, progress_name: str) -> set[str]:
     """Job ids of intervals recorded as done (one small row per interval)."""
-    try:
-        rows = spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path).select("job_id").collect()
-    except AnalysisException:
-        return set()
-    return {r["job_id"] for r in rows}
+    return {r["job_id"] for r in spark.table(progress_name).select("job_id").collect()}
 
 
 def _lit(v) -> str:
@@ -73,7 +90,7 @@ def _lit(v) -> str:
     return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def record_interval(spark: SparkSession, progress_path: str, ctx: RunContext, result: LoadResult) -> None:
+def record_interval(spark: SparkSession, progress_name: str, ctx: RunContext, result: LoadResult) -> None:
     """Append one row for a completed interval to the progress log."""
     values = ", ".join(_lit(v) for v in (ctx.job_id, ctx.interval_start, ctx.interval_end, result.inserted,
                                          result.updated, result.written, result.version_path))
@@ -81,7 +98,7 @@ def record_interval(spark: SparkSession, progress_path: str, ctx: RunContext, re
         f"SELECT col1 AS job_id, col2 AS interval_start, col3 AS interval_end, CAST(col4 AS BIGINT) AS inserted, "
         f"CAST(col5 AS BIGINT) AS updated, col6 AS written, CAST(col7 AS STRING) AS version_path, "
         f"current_timestamp() AS recorded_at FROM VALUES ({values})")
-    row.write.mode("append").parquet(progress_path)
+    row.write.insertInto(progress_name)
 
 
 def _contiguous(contexts: list[RunContext]) -> bool:
@@ -148,7 +165,8 @@ def backfill(
         ctx.validate(filtered=bool(spec.ts_cols))
     if not table.exists(spark):
         raise ValueError(f"{table.name} does not exist; a backfill starts from an existing table")
-    done = completed_intervals(spark, progress_path)
+    progress = progress_table(spark, progress_path, f"{table.namespace}.`{table.name.split('.')[1]}_progress`")
+    done = completed_intervals(spark, progress)
     todo = [(i, c) for i, c in enumerate(contexts) if c.job_id not in done]
     staged = None
     if stage and todo and spec.ts_cols and _contiguous(contexts):
@@ -162,6 +180,6 @@ def backfill(
         if staged is not None:
             selected = staged.where(F.col("run") == i).drop("run")
         result = load_table(spark, source, table, spec, ctx, selected=selected)
-        record_interval(spark, progress_path, ctx, result)
+        record_interval(spark, progress, ctx, result)
         results.append(result)
     return results

@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("surveys", "survey_questions", "contacts", "distributions", "survey_responses",
-          "response_answers", "offline_responses", "response_files")
+          "response_answers", "offline_responses", "response_files", "customer", "orders", "lineitem", "events")
 
 
 def data_root() -> str:
@@ -67,3 +67,10 @@ def assert_same(df, con, sql: str, digits: int = 6) -> None:
         f"spark-only {sum(only_a.values())}: {list(only_a)[:3]}\n"
         f"duckdb-only {sum(only_b.values())}: {list(only_b)[:3]}"
     )
+
+
+def duck_with(data_dir: str, tables) -> duckdb.DuckDBPyConnection:
+    con = duck(data_dir)
+    for t in tables:
+        con.execute(f"CREATE OR REPLACE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    return con
