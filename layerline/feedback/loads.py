@@ -260,15 +260,20 @@ def layered_response_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documented_psa_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Persistent response tables written with descriptions; the catalog read back."""
+    """Persistent response tables written with descriptions; the catalog read back.
+
+    The full refresh is written as ``psa_responses.responses``; the two
+    standard loads go to a second table written the same way, whose
+    descriptions must survive the upsert.  Returns that table's columns.
+    """
     prepare(spark)
     root = run_folder(spark, "documented_psa_tables")
     source = specs.read_raw(spark, data_dir, "survey_responses")
-    full = VersionedTable("psa_responses.responses_full", f"{root}/psa_responses/responses_full")
+    full = VersionedTable("psa_responses.responses", f"{root}/psa_responses/responses")
     full.drop_definition(spark)
     load_table(spark, source, full, specs.RESPONSES, specs.FULL_REFRESH, full_refresh=True,
                description=PSA_DESCRIPTION, column_docs=PSA_COLUMN_DOCS)
-    table = VersionedTable("psa_responses.responses", f"{root}/psa_responses/responses")
+    table = VersionedTable("psa_responses.responses_upserted", f"{root}/psa_responses/responses_upserted")
     table.drop_definition(spark)
     load_table(spark, specs.stamped_before(source, specs.SNAPSHOT_CUTOFF), table, specs.RESPONSES,
                specs.LOAD_0, description=PSA_DESCRIPTION, column_docs=PSA_COLUMN_DOCS)

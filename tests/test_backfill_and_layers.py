@@ -72,3 +72,13 @@ def test_layers_filter_on_the_stamps_of_the_layer_before(spark):
     business = lambda t: rows(t.read(spark), "k", "v", "file_name")
     assert business(dwh) == business(psa)
     assert {r["job_id"] for r in dwh.read(spark).collect()} <= {"d0", "d1"}
+
+
+def test_documented_table_keeps_descriptions_across_loads(spark, sf001):
+    from layerline.feedback.loads import PSA_COLUMN_DOCS, PSA_DESCRIPTION, documented_psa_tables
+
+    out = {r["column_name"]: r for r in documented_psa_tables(spark, sf001).collect()}
+    assert list(out)[:2] == ["response_id", "survey_id"] and len(out) == 19
+    assert {r["table_comment"] for r in out.values()} == {PSA_DESCRIPTION}
+    assert {c: r["comment"] for c, r in out.items() if r["comment"]} == PSA_COLUMN_DOCS
+    assert out["created_ts"]["data_type"] == "timestamp" and out["contact_id"]["data_type"] == "bigint"
