@@ -8,15 +8,12 @@ the shared checkpoint folder.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerline.context import LoadSpec, RunContext
 from layerline.feedback import specs
 from layerline.operators.changes import KEY, changed_records, new_records
-from layerline.operators.projection import AUDIT_COLUMNS
 from layerline.operators.versions import earliest
 from layerline.plans.backfill import backfill, daily_contexts, monthly_contexts
 from layerline.plans.incremental import (
