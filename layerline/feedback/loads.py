@@ -63,7 +63,7 @@ def _two_load_job(spark: SparkSession, data_dir: str, raw: str, spec: LoadSpec,
     prepare(spark)
     table = _table(spark, job, "psa_survey", raw)
     two_loads(spark, specs.read_raw(spark, data_dir, raw), table, spec)
-    return table.read(spark)
+    return table.snapshot(spark)
 
 
 def incremental_load_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def initial_load_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _table(spark, "initial_load_responses", "psa_survey", "responses_full", partitioned=False)
     load_table(spark, specs.read_raw(spark, data_dir, "survey_responses"), table, specs.RESPONSES,
                specs.FULL_REFRESH, full_refresh=True, description=PSA_DESCRIPTION, column_docs=PSA_COLUMN_DOCS)
-    return table.read(spark)
+    return table.snapshot(spark)
 
 
 def load_offline_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def load_offline_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = specs.RunContext(specs.utc(2024, 7, 1, 6), "2024-01-01", "2024-07-01", "offline_1", "loader_k")
     load_table(spark, specs.read_raw(spark, data_dir, "offline_responses"), table, specs.OFFLINE, ctx,
                full_refresh=True)
-    return table.read(spark)
+    return table.snapshot(spark)
 
 
 def rerun_responses_no_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def rerun_responses_no_change(spark: SparkSession, data_dir: str) -> DataFrame:
     two_loads(spark, source, table, specs.RESPONSES)
     rerun = specs.LOAD_1.with_run(run_ts=specs.utc(2024, 4, 8, 7), job_id="run_1b", actor="loader_c")
     load_table(spark, source, table, specs.RESPONSES, rerun)
-    return table.read(spark)
+    return table.snapshot(spark)
 
 
 def full_refresh_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +134,7 @@ def full_refresh_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     two_loads(spark, source, table, specs.CONTACTS)
     ctx = specs.FULL_REFRESH.with_run(actor="loader_c")
     load_table(spark, source, table, specs.CONTACTS, ctx, full_refresh=True)
-    return table.read(spark)
+    return table.snapshot(spark)
 
 
 def schema_evolution_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +143,7 @@ def schema_evolution_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _table(spark, "schema_evolution_responses", "psa_survey", "responses_evolving", partitioned=False)
     two_loads(spark, specs.read_raw(spark, data_dir, "survey_responses"), table,
               specs.RESPONSES, specs.RESPONSES_WITH_CES)
-    return table.read(spark)
+    return table.snapshot(spark)
 
 
 def replay_stale_contact_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +155,7 @@ def replay_stale_contact_export(spark: SparkSession, data_dir: str) -> DataFrame
     oldest = earliest(source, ["contact_id"], specs.VERSION_ORDER)
     ctx = RunContext(specs.utc(2024, 7, 2, 6), "2024-01-01", "2024-07-01", "replay_1", "loader_r")
     load_table(spark, oldest, table, specs.CONTACTS, ctx)
-    return table.read(spark)
+    return table.snapshot(spark)
 
 
 def _batch_and_target(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
@@ -220,7 +220,7 @@ def backfill_response_days(spark: SparkSession, data_dir: str) -> DataFrame:
     contexts = daily_contexts(specs.SPAN_START, specs.SPAN_END, "bf_", "backfill")
     table.create_empty(spark, initial_load(source.limit(0), specs.RESPONSES, contexts[0]).schema)
     backfill(spark, source, table, specs.RESPONSES, contexts, f"{root}/_progress")
-    return table.read(spark)
+    return table.snapshot(spark)
 
 
 def backfill_contact_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,7 +232,7 @@ def backfill_contact_months(spark: SparkSession, data_dir: str) -> DataFrame:
     contexts = monthly_contexts(specs.SPAN_START, specs.SPAN_END, "bm_", "backfill")
     table.create_empty(spark, initial_load(source.limit(0), specs.CONTACTS, contexts[0]).schema)
     backfill(spark, source, table, specs.CONTACTS, contexts, f"{root}/_progress")
-    return table.read(spark)
+    return table.snapshot(spark)
 
 
 def layered_response_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,7 +253,7 @@ def layered_response_load(spark: SparkSession, data_dir: str) -> DataFrame:
         ],
         [(psa, specs.RESPONSES), (dwh, specs.RESPONSES)],
     )
-    return dwh.read(spark)
+    return dwh.snapshot(spark)
 
 
 def documented_psa_tables(spark: SparkSession, data_dir: str) -> DataFrame:

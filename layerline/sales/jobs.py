@@ -63,14 +63,14 @@ def _lineitem_loads(spark: SparkSession, data_dir: str, job: str) -> tuple[Parti
 def lineitem_two_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated line items: a first load before 1996, then 1996 as an incremental interval."""
     table, _ = _lineitem_loads(spark, data_dir, "lineitem_two_loads")
-    return table.read(spark)
+    return table.snapshot(spark)
 
 
 def lineitem_rerun_no_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1996 interval loaded again under another job: nothing is written."""
     table, items = _lineitem_loads(spark, data_dir, "lineitem_rerun_no_change")
     load_table(spark, items, table, LINEITEM, LINEITEM_LOAD_1.with_run(job_id="li_1b", actor="loader_c"))
-    return table.read(spark)
+    return table.snapshot(spark)
 
 
 # Events keyed on (user, event type); the latest event of a key is its current version.
@@ -93,7 +93,7 @@ def events_backfill_days(spark: SparkSession, data_dir: str) -> DataFrame:
     contexts = daily_contexts(_dt.date(2024, 1, 1), _dt.date(2024, 1, 31), "ev_", "backfill")
     table.create_empty(spark, initial_load(events.limit(0), EVENTS, contexts[0]).schema)
     backfill(spark, events, table, EVENTS, contexts, f"{root}/_progress")
-    return table.read(spark)
+    return table.snapshot(spark)
 
 
 ORDER_STATUSES = ("O", "F", "P")

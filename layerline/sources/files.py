@@ -146,5 +146,5 @@ def land_files(
              .option("checkpointLocation", tables.checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    spark.sql(f"REFRESH TABLE {tables.staging}")
-    return spark.table(tables.staging).select(*[f.name for f in schema])
+    # Read by path, so a later run re-creating the table name cannot change this result.
+    return spark.read.parquet(f"{tables.root}/staging").select(*[f.name for f in schema])

@@ -63,6 +63,11 @@ class VersionedTable:
         spark.catalog.refreshTable(self.name)
         return spark.table(self.name)
 
+    def snapshot(self, spark: SparkSession) -> DataFrame:
+        """The table's current data read by path: later changes to the catalog
+        entry (another run recreating the same name) do not affect it."""
+        return spark.read.parquet(self.location(spark))
+
     def location(self, spark: SparkSession) -> str | None:
         if not self.exists(spark):
             return None
@@ -200,6 +205,11 @@ class PartitionedTable(VersionedTable):
         spark.catalog.refreshTable(self.name)
         return spark.table(self.name).drop(LOAD_DATE)
 
+    def snapshot(self, spark: SparkSession) -> DataFrame:
+        """Current partitions read by path (partition column dropped)."""
+        cols = self.read(spark).columns
+        return spark.read.parquet(self.location(spark)).select(*cols)
+
     def read_partitions(self, spark: SparkSession, dates) -> DataFrame:
         """Rows of the listed load dates only (partition pruning)."""
         from pyspark.sql import functions as F
