@@ -114,8 +114,15 @@ def test_value_stored_in_another_type_is_not_a_change(spark):
     assert (res.inserted, res.updated) == (0, 0)
 
 
-def test_new_tracked_column_added_before_hashing(spark):
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_new_tracked_column_added_before_hashing(spark, partitioned):
+    from layerline.session import run_folder
+    from layerline.sources.tables import PartitionedTable
+
     table = fresh_table(spark)
+    if partitioned:
+        table = PartitionedTable("test_ns.evolving", f"{run_folder(spark, 'test-evolve')}/t")
+        table.drop_definition(spark)
     load_table(spark, _base(spark), table, SPEC, RUN0)
     src = spark.createDataFrame(
         [("1", "A", "x", "n", "f0", 7, ts(2024, 1, 2), ts(2024, 1, 2)),
