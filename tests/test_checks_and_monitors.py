@@ -158,3 +158,12 @@ def test_check_results_can_be_returned_without_writing(spark):
     written = record_check_results(spark, checks, ctx, "checks_test.results", "checks_test.samples",
                                    run_folder(spark, "test-checks"))
     assert written.count() == 2 and spark.table("checks_test.samples").count() == 1
+
+
+def test_freshness_counts_a_row_stamped_exactly_at_midnight(spark):
+    from layerline.operators.monitors import monitor_freshness
+
+    df = spark.createDataFrame([(dt.datetime(2023, 12, 31, 12),), (dt.datetime(2024, 1, 1, 10),),
+                                (dt.datetime(2024, 1, 3, 0),), (None,)], "t timestamp")
+    out = {r["bucket_start"].day: r["value"] for r in monitor_freshness(df, "t", "2024-01-01", "2024-01-04").collect()}
+    assert out == {1: 14.0, 2: 0.0, 3: 24.0, 4: 48.0}
