@@ -204,6 +204,7 @@ def load_table(
         touched = table.read_partitions(spark, seen.get["load_dates"])
         nxt = merge_upsert(touched, changes, output_columns(spec, target), preserve=spec.preserve)
         table.overwrite_partitions(nxt)
+        table.describe(spark, description, column_docs)
         return LoadResult(ctx.job_id, inserted, updated, (), True, None)
     nxt = merge_upsert(target, changes, output_columns(spec, target), preserve=spec.preserve)
     path = table.publish(nxt, ctx.job_id, description, column_docs)

@@ -116,10 +116,7 @@ class VersionedTable:
         if same_schema:
             spark.sql(f"ALTER TABLE {_quote(self.name)} SET LOCATION {_sql_string(path)}")
             spark.sql(f"REFRESH TABLE {_quote(self.name)}")
-            if description is not None:
-                self._set_table_comment(spark, description)
-            for col, text in (column_docs or {}).items():
-                self._set_column_comment(spark, col, text)
+            self.describe(spark, description, column_docs)
         else:
             old_comment, old_docs = self.comments(spark)
             table_comment = description if description is not None else old_comment
@@ -142,6 +139,14 @@ class VersionedTable:
         """An existing, empty table with the given schema."""
         return self.publish(spark.createDataFrame([], schema), tag)
 
+    def describe(self, spark: SparkSession, description: str | None = None,
+                 column_docs: dict[str, str] | None = None) -> None:
+        """Set the table description and column descriptions given (others are kept)."""
+        if description is not None:
+            self._set_table_comment(spark, description)
+        for col, text in (column_docs or {}).items():
+            self._set_column_comment(spark, col, text)
+
     def _set_table_comment(self, spark: SparkSession, text: str) -> None:
         spark.sql(f"COMMENT ON TABLE {_quote(self.name)} IS {_sql_string(text)}")
 

@@ -190,3 +190,16 @@ def test_partitioned_table_rewrites_only_touched_partitions(spark):
     state = {r["k1"]: (r["v"], r["job_id"], r["created_by"], r["modified_by"]) for r in table.read(spark).collect()}
     assert state == {"1": ("new", "run_4", "loader_2", "loader_4"), "2": ("y", "run_2", "loader_2", "loader_2"),
                      "3": ("w", "run_3", "loader_3", "loader_3")}
+
+
+def test_partitioned_table_keeps_and_updates_descriptions(spark):
+    from layerline.session import run_folder
+    from layerline.sources.tables import PartitionedTable
+
+    table = PartitionedTable("test_ns.described", f"{run_folder(spark, 'test-described')}/t")
+    table.drop_definition(spark)
+    load_table(spark, _base(spark), table, SPEC, RUN0, description="first", column_docs={"v": "value"})
+    src = _src(spark, [("1", "A", "z", "n", "f1", ts(2024, 1, 2), ts(2024, 1, 2))])
+    load_table(spark, src, table, SPEC, RUN1, column_docs={"k1": "key part"})
+    comment, docs = table.comments(spark)
+    assert comment == "first" and docs == {"v": "value", "k1": "key part"}
