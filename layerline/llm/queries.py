@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerline.llm import contamination, mixing, pii, quality, simhash
+from layerline.llm import contamination, language, licenses, mixing, pii, quality, scoring, simhash, toxicity
 
 #: The tree that budgets run down: kind of document by length, language, source.
 LEVELS = {
@@ -67,3 +67,38 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     words = word_count()
     return mixing.plan(table(spark, data_dir, "documents"), "doc_id",
                        {name: of(words) for name, of in LEVELS.items()}, words, WEIGHTS)
+
+
+def fold(count: int) -> Column:
+    """The part from 0 to ``count`` - 1 that a document's id puts it in, to hold some out of learning."""
+    return F.crc32(F.col("doc_id").cast("string")) % count
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; a third of them is held out of training."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    predicted = language.predictor(docs, language.train(docs, fold(3) != 1))
+    return docs.select("doc_id", (fold(3) == 1).alias("held_out"), predicted("text").alias("p")).select(
+        "doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence text or statement in the documents, with its place and how it differs from the standard wording."""
+    found = licenses.find_licenses(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("row.doc_id", "found.*")
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under both language models; a seventh of them is held out of training."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = scoring.score_texts(docs, fold(7) != 2)
+    return scored.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of them is held out of training."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    score = toxicity.scorer(docs, toxicity.train(docs, table(spark, data_dir, "labels"), fold(5) != 0))
+    return docs.select("doc_id", (fold(5) == 0).alias("held_out"), score("text").alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
