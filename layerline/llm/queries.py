@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerline.llm import contamination, language, licenses, mixing, pii, quality, scoring, simhash, toxicity
+from layerline.llm import contamination, language, licenses, mixing, pii, quality, repeats, scoring, simhash, toxicity
 
 #: The tree that budgets run down: kind of document by length, language, source.
 LEVELS = {
@@ -36,6 +36,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
                          "base_failed", "kept", "broken_rules")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats 50 bytes or more of earlier documents, and a hash of what stays."""
+    left = repeats.remove_repeats(table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the group of near duplicates it belongs to."""
     found = simhash.near_duplicates(table(spark, data_dir, "documents"))
