@@ -109,7 +109,8 @@ def train(docs: DataFrame, labels: DataFrame, learn: Column, key: str = "doc_id"
     total = docs.where(learn).count()
     toxic_keys = marks.where("toxic = 1").where(chosen(max_toxic / toxic_count)).select("key")
     collect = lambda df: [np.array(r[0], dtype=np.int64) for r in df.select(numbers_of("text")).toLocalIterator()]
-    toxic = collect(rows.join(toxic_keys, "key", "left_semi"))
+    # About max_toxic keys, so they go to the texts and not the texts to them.
+    toxic = collect(rows.join(F.broadcast(toxic_keys), "key", "left_semi"))
     return fit(toxic, collect(rows.where(chosen(max_unlabelled / total))), prior) if toxic else (
         np.zeros(1 << BITS, dtype=np.float32), -5.0)
 
