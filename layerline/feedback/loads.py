@@ -27,7 +27,7 @@ from layerline.plans.incremental import (
 )
 from layerline.plans.layered import layered_load
 from layerline.session import prepare, run_folder
-from layerline.sources.tables import PartitionedTable, VersionedTable, describe_columns, staging_view
+from layerline.sources.tables import ChangeTable, PartitionedTable, VersionedTable, describe_columns, staging_view
 
 PSA_DESCRIPTION = "Persistent staging of survey responses"
 PSA_COLUMN_DOCS = {
@@ -39,14 +39,12 @@ PSA_COLUMN_DOCS = {
 
 
 def _table(spark: SparkSession, job: str, namespace: str, name: str, root: str | None = None,
-           partitioned: bool = True) -> VersionedTable:
+           kind: type[VersionedTable] = ChangeTable) -> VersionedTable:
     """A fresh table for one job run (an earlier definition of the name is dropped).
 
-    Persistent tables are partitioned by load date, so an incremental run
-    rewrites only the partitions it touches.
+    Persistent tables only gain the rows a run inserts or updates.
     """
     root = root or run_folder(spark, job)
-    kind = PartitionedTable if partitioned else VersionedTable
     table = kind(f"{namespace}.{name}", f"{root}/{namespace}/{name}")
     table.drop_definition(spark)
     return table
@@ -99,7 +97,7 @@ def incremental_load_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
 def initial_load_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full refresh of the persistent response table from every source row."""
     prepare(spark)
-    table = _table(spark, "initial_load_responses", "psa_survey", "responses_full", partitioned=False)
+    table = _table(spark, "initial_load_responses", "psa_survey", "responses_full", kind=VersionedTable)
     load_table(spark, specs.read_raw(spark, data_dir, "survey_responses"), table, specs.RESPONSES,
                specs.FULL_REFRESH, full_refresh=True, description=PSA_DESCRIPTION, column_docs=PSA_COLUMN_DOCS)
     return table.snapshot(spark)
@@ -108,7 +106,7 @@ def initial_load_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_offline_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """First load of kiosk and paper responses, one row per response."""
     prepare(spark)
-    table = _table(spark, "load_offline_responses", "psa_survey", "offline_responses", partitioned=False)
+    table = _table(spark, "load_offline_responses", "psa_survey", "offline_responses", kind=VersionedTable)
     ctx = specs.RunContext(specs.utc(2024, 7, 1, 6), "2024-01-01", "2024-07-01", "offline_1", "loader_k")
     load_table(spark, specs.read_raw(spark, data_dir, "offline_responses"), table, specs.OFFLINE, ctx,
                full_refresh=True)
@@ -140,7 +138,7 @@ def full_refresh_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_evolution_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load 1 adds ces_score to the tracked columns; the table gains it as a column."""
     prepare(spark)
-    table = _table(spark, "schema_evolution_responses", "psa_survey", "responses_evolving", partitioned=False)
+    table = _table(spark, "schema_evolution_responses", "psa_survey", "responses_evolving", kind=VersionedTable)
     two_loads(spark, specs.read_raw(spark, data_dir, "survey_responses"), table,
               specs.RESPONSES, specs.RESPONSES_WITH_CES)
     return table.snapshot(spark)
@@ -161,7 +159,7 @@ def replay_stale_contact_export(spark: SparkSession, data_dir: str) -> DataFrame
 def _batch_and_target(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
     """Load 1's prepared batch and the stored state after load 0."""
     prepare(spark)
-    table = _table(spark, job, "psa_survey", "responses_load0", partitioned=False)
+    table = _table(spark, job, "psa_survey", "responses_load0", kind=VersionedTable)
     source = specs.read_raw(spark, data_dir, "survey_responses")
     load_table(spark, specs.stamped_before(source, specs.SNAPSHOT_CUTOFF), table, specs.RESPONSES, specs.LOAD_0)
     target = table.read(spark)
@@ -211,26 +209,39 @@ def compute_row_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def backfill_response_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily intervals over the whole span, in order, resumable from a progress log."""
+def _backfill_table(spark: SparkSession, namespace: str, name: str, root: str, empty: DataFrame) -> VersionedTable:
+    """The table of a backfill under ``root``: as an earlier call left it, or new and empty."""
+    table = PartitionedTable(f"{namespace}.{name}", f"{root}/{namespace}/{name}")
+    if not (table.location(spark) or "").removeprefix("file:").startswith(table.root.removeprefix("file://")):
+        table.drop_definition(spark)
+        table.create_empty(spark, empty.schema)
+    return table
+
+
+def backfill_response_days(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Daily intervals over the whole span, in order.
+
+    A call with the ``folder`` of one that was stopped goes on at the first
+    interval not completed.
+    """
     prepare(spark)
-    root = run_folder(spark, "backfill_response_days")
-    table = _table(spark, "backfill_response_days", "psa_backfill", "responses_daily", root)
+    root = folder or run_folder(spark, "backfill_response_days")
     source = specs.read_raw(spark, data_dir, "survey_responses")
     contexts = daily_contexts(specs.SPAN_START, specs.SPAN_END, "bf_", "backfill")
-    table.create_empty(spark, initial_load(source.limit(0), specs.RESPONSES, contexts[0]).schema)
+    table = _backfill_table(spark, "psa_backfill", "responses_daily", root,
+                            initial_load(source.limit(0), specs.RESPONSES, contexts[0]))
     backfill(spark, source, table, specs.RESPONSES, contexts, f"{root}/_progress")
     return table.snapshot(spark)
 
 
-def backfill_contact_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly intervals January to June, each applied to the previous month's state."""
+def backfill_contact_months(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Monthly intervals January to June, each applied to the previous month's state; ``folder`` as for days."""
     prepare(spark)
-    root = run_folder(spark, "backfill_contact_months")
-    table = _table(spark, "backfill_contact_months", "psa_backfill", "contacts_monthly", root)
+    root = folder or run_folder(spark, "backfill_contact_months")
     source = specs.read_raw(spark, data_dir, "contacts")
     contexts = monthly_contexts(specs.SPAN_START, specs.SPAN_END, "bm_", "backfill")
-    table.create_empty(spark, initial_load(source.limit(0), specs.CONTACTS, contexts[0]).schema)
+    table = _backfill_table(spark, "psa_backfill", "contacts_monthly", root,
+                            initial_load(source.limit(0), specs.CONTACTS, contexts[0]))
     backfill(spark, source, table, specs.CONTACTS, contexts, f"{root}/_progress")
     return table.snapshot(spark)
 

@@ -379,8 +379,7 @@ def near_duplicate_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Comments are compared after lower-casing and collapsing white space, on
     character 5-gram sets; a group joins comments with Jaccard similarity of
-    at least 0.8 to a linked member.  Comments under 20 characters are not
-    judged.  Output: one row per response in a group of two or more responses.
+    at least 0.8 to a linked member.  Comments of every length are judged.  Output: one row per response in a group of two or more responses.
     """
     from layerline.operators.similarity import near_duplicate_groups
     from layerline.session import run_folder

@@ -83,14 +83,6 @@ def check_strings(df: DataFrame, rules: Mapping[str, Column], keep: Sequence[str
     return check_values(df, rules, keep, rule_col)
 
 
-def not_fully_matching(c: str | Column, pattern: str) -> Column:
-    """True when the value does not match ``pattern`` as a whole (case-sensitive)."""
-    col = F.col(c) if isinstance(c, str) else c
-    anchored = pattern if pattern.startswith("^") else "^" + pattern
-    anchored = anchored if anchored.endswith("$") else anchored + "$"
-    return ~col.rlike(anchored)
-
-
 def schema_issues(actual: T.StructType, expected: T.StructType) -> list[tuple]:
     """(column, issue, expected_type, actual_type) for a schema against the expected one.
 
@@ -205,7 +197,8 @@ def check_sequence_gaps(df: DataFrame, keys: Sequence[str], seq: str,
     """
     from pyspark.sql import Window
 
-    present = df.where(F.col(seq).isNotNull()).select(*keys, F.col(seq).cast("int").alias("_v")).distinct()
+    present = df.where(F.col(seq).isNotNull()).select(*keys, F.col(seq).cast("int").alias("_v")).where(
+        F.col("_v") >= start).distinct()
     w = Window.partitionBy(*keys).orderBy("_v")
     prev = F.lag("_v").over(w)
     gaps = present.select(*keys, "_v", F.coalesce(prev, F.lit(start - 1)).alias("_prev"))

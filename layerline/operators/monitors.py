@@ -40,7 +40,15 @@ def with_baseline(series: DataFrame, n: int = 14, z_threshold: float = 3.0) -> D
         F.count(v).over(w).alias("_n"),
         F.avg(v).over(w).alias("_mean"),
         F.stddev_samp(v).over(w).alias("_sd"),
+        F.min(v.cast("double")).over(w).alias("_least"),
+        F.max(v.cast("double")).over(w).alias("_most"),
     )
+    # The mean of equal values can miss them in the last digit, so a constant
+    # window is described by the value itself.
+    constant = F.col("_least") == F.col("_most")
+    staged = staged.withColumns({
+        "_mean": F.when(constant, F.col("_least")).otherwise(F.col("_mean")),
+        "_sd": F.when(constant & (F.col("_n") >= 2), F.lit(0.0)).otherwise(F.col("_sd"))})
     has = F.col("_n") >= 2
     mean = F.when(has, F.col("_mean"))
     sd = F.when(has, F.col("_sd"))

@@ -6,8 +6,11 @@
 2. Each distinct text gets a MinHash signature over its character shingles,
    computed with built-in higher-order functions (no Python).
 3. Signatures are cut into bands; texts sharing a band hash are candidates.
-   Every member of a band bucket is linked to the bucket's smallest id (a
-   star, linear in the bucket size), never to every other member.
+   Every member of a band bucket is compared with the bucket's first member and
+   with the next ``NEIGHBOURS`` ones, in the order of another band, so texts
+   that are alike in more than one band stand together.  A bucket of up to
+   ``NEIGHBOURS`` + 1 texts is thus compared in full, and the links grow with
+   the bucket's size, not with its square.
 4. Each candidate link is verified with the exact Jaccard similarity of the
    two shingle sets.
 5. Verified links are merged into groups by iterative min-label propagation,
@@ -16,9 +19,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+NEIGHBOURS = 32
+
 
 def normalise_text(c: str) -> F.Column:
     """Lower case, white space runs collapsed to one space, ends trimmed."""
@@ -59,7 +66,7 @@ def jaccard(a: F.Column, b: F.Column) -> F.Column:
     return F.when(union > 0, inter / union)
 
 
-def connected_groups(edges: DataFrame, nodes: DataFrame, folder: str, max_rounds: int = 50) -> DataFrame:
+def connected_groups(edges: DataFrame, nodes: DataFrame, folder: str) -> DataFrame:
     """Group label (least node id reachable) for every node, by min-label propagation.
 
     ``edges`` has columns ``src``, ``dst``; ``nodes`` has ``id``.  Each round
@@ -71,7 +78,7 @@ def connected_groups(edges: DataFrame, nodes: DataFrame, folder: str, max_rounds
     path = f"{folder}/labels_0"
     nodes.select("id", F.col("id").alias("label")).write.parquet(path)
     labels = spark.read.parquet(path)
-    for r in range(1, max_rounds + 1):
+    for r in count(1):
         offers = both.join(labels.withColumnRenamed("id", "src"), "src").select(
             F.col("dst").alias("id"), F.col("label").alias("offer"))
         merged = labels.join(offers.groupBy("id").agg(F.min("offer").alias("offer")), "id", "left").select(
@@ -95,18 +102,18 @@ def near_duplicate_groups(
     num_hashes: int = 64,
     bands: int = 16,
     threshold: float = 0.8,
-    min_chars: int = 20,
 ) -> DataFrame:
     """Rows whose texts are near copies (Jaccard of ``k``-shingles >= ``threshold``).
 
     Returns ``id_col``, ``group_id`` (the least text hash of the group),
     ``text_id`` and ``similarity`` (to the group's representative text).
-    Texts shorter than ``min_chars`` after normalisation are not judged.
+    Texts of every length are judged, but for those without any character
+    after normalisation.
     """
     if num_hashes % bands:
         raise ValueError("num_hashes must be a multiple of bands")
     rows = df.where(F.col(text_col).isNotNull()).select(id_col, normalise_text(text_col).alias("_t"))
-    rows = rows.where(F.char_length("_t") >= min_chars).withColumn("text_id", F.xxhash64("_t"))
+    rows = rows.where(F.char_length("_t") > 0).withColumn("text_id", F.xxhash64("_t"))
     texts = rows.groupBy("text_id").agg(F.min("_t").alias("_t"))
     sh_path = f"{folder}/shingles"
     chars = texts.select("text_id", F.split("_t", "").alias("_c"))
@@ -117,11 +124,15 @@ def near_duplicate_groups(
     texts = texts.join(df.sparkSession.read.parquet(sig_path), "text_id")
     r = num_hashes // bands
     banded = texts.select("text_id", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(b, F.slice("_sig", b * r + 1, r)))).alias(
-        "band", "bucket"))
-    reps = banded.groupBy("band", "bucket").agg(F.min("text_id").alias("rep"), F.count(F.lit(1)).alias("n"))
-    links = banded.join(reps.where(F.col("n") > 1), ["band", "bucket"]).where(F.col("text_id") != F.col("rep")).select(
-        F.col("rep").alias("src"), F.col("text_id").alias("dst")).distinct()
+        F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.struct(
+            F.xxhash64(b, F.slice("_sig", b * r + 1, r)).alias("bucket"),
+            F.xxhash64(F.slice("_sig", (b + 1) % bands * r + 1, r)).alias("order")))).alias("band", "at"))
+    bucket = Window.partitionBy("band", "at.bucket").orderBy("at.order", "text_id")
+    near = F.collect_list("text_id").over(bucket.rowsBetween(1, NEIGHBOURS))
+    first = F.first("text_id").over(bucket.rowsBetween(Window.unboundedPreceding, 0))
+    placed = banded.select("text_id", near.alias("near"), first.alias("first"))
+    links = placed.select("text_id", F.explode(F.array_union("near", F.array("first"))).alias("other")).where(
+        "text_id <> other").select(F.least("text_id", "other").alias("src"), F.greatest("text_id", "other").alias("dst")).distinct()
     sh = texts.select("text_id", "_sh")
     verified = links.join(sh.withColumnRenamed("text_id", "src").withColumnRenamed("_sh", "_a"), "src").join(
         sh.withColumnRenamed("text_id", "dst").withColumnRenamed("_sh", "_b"), "dst").where(

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from layerline.context import LoadSpec, RunContext
 from layerline.functions.hashing import data_hash, surrogate_key
 from layerline.operators.changes import KEY, STORED_PREFIX, detect_changes
-from layerline.operators.merge import append_new_columns, merge_upsert
+from layerline.operators.merge import append_new_columns, merge_preserve_columns, merge_upsert
 from layerline.operators.projection import (
     AUDIT_COLUMNS,
     apply_casts,
@@ -31,7 +31,7 @@ from layerline.operators.projection import (
     stamp_run_metadata,
 )
 from layerline.operators.versions import deduplicate
-from layerline.sources.tables import PartitionedTable, VersionedTable
+from layerline.sources.tables import ChangeTable, PartitionedTable, VersionedTable
 
 
 class DuplicateKeyError(ValueError):
@@ -87,6 +87,12 @@ def output_columns(spec: LoadSpec, target: DataFrame | None = None) -> list[str]
     return cols + list(AUDIT_COLUMNS)
 
 
+def kept_columns(spec: LoadSpec, target: DataFrame) -> list[str]:
+    """Columns that keep their stored value on update: those of the spec, and those the source no longer has."""
+    known = {c.lower() for c in (*spec.business_cols, *AUDIT_COLUMNS)}
+    return [*spec.preserve, *(c for c in target.columns if c.lower() not in known and c not in spec.preserve)]
+
+
 def initial_load(source: DataFrame, spec: LoadSpec, ctx: RunContext) -> DataFrame:
     """First run or full refresh: every source row, hashed and stamped."""
     batch = prepare_batch(source, spec, ctx, filtered=False)
@@ -128,7 +134,7 @@ def incremental_load(source: DataFrame, target: DataFrame, spec: LoadSpec, ctx:
     batch = prepare_batch(source, spec, ctx, filtered=True)
     batch, target, _ = align_to_target(batch, target, spec)
     changes = change_set(batch, target, spec)
-    return merge_upsert(target, changes, output_columns(spec, target), preserve=spec.preserve)
+    return merge_upsert(target, changes, output_columns(spec, target), preserve=kept_columns(spec, target))
 
 
 @dataclass(frozen=True)
@@ -199,14 +205,20 @@ def load_table(
     changes = spark.read.parquet(changes_path)
     if inserted + updated == 0 and not added:
         return LoadResult(ctx.job_id, 0, 0, (), False, None)
+    kept = kept_columns(spec, target)
+    if isinstance(table, ChangeTable):
+        rows = merge_preserve_columns(changes, kept).select(*output_columns(spec, target))
+        path = table.add_rows(rows)
+        table.describe(spark, description, column_docs)
+        return LoadResult(ctx.job_id, inserted, updated, tuple(added), True, path)
     if isinstance(table, PartitionedTable) and not added:
         # Only the partitions of updated keys and of this run's inserts are rewritten.
         touched = table.read_partitions(spark, seen.get["load_dates"])
-        nxt = merge_upsert(touched, changes, output_columns(spec, target), preserve=spec.preserve)
+        nxt = merge_upsert(touched, changes, output_columns(spec, target), preserve=kept)
         table.overwrite_partitions(nxt)
         table.describe(spark, description, column_docs)
         return LoadResult(ctx.job_id, inserted, updated, (), True, None)
-    nxt = merge_upsert(target, changes, output_columns(spec, target), preserve=spec.preserve)
+    nxt = merge_upsert(target, changes, output_columns(spec, target), preserve=kept)
     path = table.publish(nxt, ctx.job_id, description, column_docs)
     return LoadResult(ctx.job_id, inserted, updated, tuple(added), True, path)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from layerline.context import RunContext
 from layerline.functions.dates import timestamp_literal
-from layerline.sources.tables import append_to_table
+from layerline.sources.tables import replace_in_table
 
 RESULT_COLUMNS = ("job_id", "run_ts", "table_name", "check_name", "status", "failures")
 
@@ -76,14 +76,14 @@ def record_check_results(
     sample_size: int = 10,
     enabled: bool = True,
 ) -> DataFrame:
-    """Run the checks, append results and failing-row samples, and return the results.
+    """Run the checks, store results and failing-row samples, and return the results.
 
-    ``root`` is the folder under which the two append-only tables keep their files.
+    Both tables keep the rows of every job; those of a job that is run again
+    are replaced.  ``root`` is the folder under which they keep their files.
     """
     results = run_checks(spark, checks, ctx)
     if not enabled:
         return results
-    append_to_table(results, results_table, f"{root}/{results_table.replace('.', '/')}")
-    append_to_table(failure_samples(checks, ctx, sample_size), samples_table,
-                    f"{root}/{samples_table.replace('.', '/')}")
-    return spark.table(results_table).where(F.col("job_id") == ctx.job_id)
+    for rows, table in ((results, results_table), (failure_samples(checks, ctx, sample_size), samples_table)):
+        replace_in_table(rows, table, f"{root}/{table.replace('.', '/')}", "job_id", ctx.job_id)
+    return spark.table(results_table).where(F.col("job_id") == ctx.job_id).select(*results.columns)

@@ -46,10 +46,10 @@ def _strip_scheme(path: str) -> str:
 def relative_file(root: str) -> Column:
     """The source file of each row, relative to the landing root."""
     base = _strip_scheme(root).rstrip("/") + "/"
-    path = F.col("_metadata.file_path")
+    # The metadata column holds a URL: names come percent-encoded, but a plus sign is itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     pos = F.instr(path, base)
-    return F.when(pos > 0, F.expr(f"substring(_metadata.file_path, instr(_metadata.file_path, "
-                                  f"'{base}') + {len(base)})")).otherwise(path)
+    return F.when(pos > 0, F.substring(path, pos + len(base), F.length(path))).otherwise(path)
 
 
 def reader_options(fmt: str) -> dict[str, str]:

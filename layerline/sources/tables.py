@@ -191,6 +191,22 @@ def append_to_table(df: DataFrame, name: str, path: str) -> None:
     df.write.insertInto(name)
 
 
+def replace_in_table(df: DataFrame, name: str, path: str, by: str, value: str) -> None:
+    """Write the rows of one ``by`` value to an external table in place of that value's earlier rows."""
+    spark = df.sparkSession
+    namespace = name.split(".")[0]
+    ensure_namespace(spark, namespace, f"{path.rsplit('/', 1)[0]}/{namespace}.db")
+    if not spark.catalog.tableExists(name):
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+        spark.sql(f"CREATE TABLE {_quote(name)} ({cols}) USING parquet PARTITIONED BY (`{by}`) LOCATION {_sql_string(path)}")
+    folder = f"{path}/{uuid.uuid4().hex[:12]}"
+    df.drop(by).write.parquet(folder)
+    part = f"PARTITION (`{by}`={_sql_string(value)})"
+    spark.sql(f"ALTER TABLE {_quote(name)} ADD IF NOT EXISTS {part} LOCATION {_sql_string(folder)}")
+    spark.sql(f"ALTER TABLE {_quote(name)} {part} SET LOCATION {_sql_string(folder)}")
+    spark.catalog.refreshTable(name)
+
+
 LOAD_DATE = "load_date"
 
 
@@ -257,3 +273,113 @@ class PartitionedTable(VersionedTable):
         data = df.withColumn(LOAD_DATE, F.to_date("created_ts"))
         data.select(*table_cols).write.insertInto(self.name, overwrite=True)
         spark.catalog.refreshTable(self.name)
+
+
+RUN = "run"
+
+
+@dataclass(frozen=True)
+class ChangeTable(VersionedTable):
+    """An external Parquet table to which every run only adds the rows it inserts or updates.
+
+    Run 0 holds the first load, and each later run a partition of its own, so
+    no stored file is rewritten.  A run becomes visible when its partition is
+    registered, after its files are complete.  ``read`` returns the row of the
+    latest run for each key: only the keys of later runs are gathered, and
+    the first load is passed by them.  The view ``<name>_current`` gives SQL
+    readers the same rows.  ``compact`` merges all runs into run 0.
+    """
+
+    key: str = "tech_key_hash"
+
+    def runs(self, spark: SparkSession) -> list[int]:
+        return sorted(int(r[0].split("=")[1]) for r in spark.sql(f"SHOW PARTITIONS {_quote(self.name)}").collect())
+
+    def _latest(self, stored: DataFrame, runs: list[int]) -> DataFrame:
+        from pyspark.sql import functions as F
+
+        if len(runs) < 2:
+            return stored.drop(RUN)
+        last = stored.where(F.col(RUN) > runs[0]).groupBy(self.key).agg(F.max(RUN).alias("_last"))
+        return stored.join(last, self.key, "left").where(
+            F.col(RUN) == F.coalesce("_last", F.lit(runs[0]))).select(*[c for c in stored.columns if c != RUN])
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        spark.catalog.refreshTable(self.name)
+        return self._latest(spark.table(self.name), self.runs(spark))
+
+    def snapshot(self, spark: SparkSession) -> DataFrame:
+        """The rows as of now, read by path: runs added later do not affect it."""
+        from pyspark.sql import functions as F
+
+        parts = None
+        for run in self.runs(spark):
+            part = spark.read.schema(self._row_schema(spark)).parquet(self._run_path(spark, run)).withColumn(RUN, F.lit(run))
+            parts = part if parts is None else parts.unionByName(part)
+        return self._latest(parts, self.runs(spark))
+
+    def _row_schema(self, spark: SparkSession):
+        from pyspark.sql import types as T
+
+        return T.StructType([f for f in spark.table(self.name).schema if f.name != RUN])
+
+    def _run_path(self, spark: SparkSession, run: int) -> str:
+        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(self.name)} PARTITION ({RUN}={run})").collect()
+        return [r["data_type"] for r in rows if r["col_name"] == "Location"][0]
+
+    def _refresh(self, spark: SparkSession) -> None:
+        columns = ", ".join(f"t.`{f.name}`" for f in self._row_schema(spark))
+        spark.catalog.refreshTable(self.name)
+        spark.sql(f"""CREATE OR REPLACE VIEW {_quote(self.name + "_current")} AS
+            SELECT {columns} FROM {_quote(self.name)} t LEFT JOIN (
+              SELECT `{self.key}`, max({RUN}) AS last FROM {_quote(self.name)} WHERE {RUN} > 0 GROUP BY `{self.key}`) l
+            ON t.`{self.key}` = l.`{self.key}` WHERE t.{RUN} = coalesce(l.last, 0)""")
+
+    def publish(self, df: DataFrame, tag: str, description: str | None = None,
+                column_docs: dict[str, str] | None = None) -> str:
+        """Replace the whole table with ``df`` as run 0 of a new folder."""
+        spark = df.sparkSession
+        ensure_namespace(spark, self.namespace, f"{self.root.rsplit('/', 1)[0]}/{self.namespace}.db")
+        path = self.new_version_path(tag)
+        df.write.mode("errorifexists").parquet(f"{path}/{RUN}=0")
+        old_comment, old_docs = self.comments(spark)
+        docs = {**old_docs, **(column_docs or {})}
+        comment = description if description is not None else old_comment
+        self.drop_definition(spark)
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" + (
+            f" COMMENT {_sql_string(docs[f.name])}" if f.name in docs else "") for f in df.schema)
+        spark.sql(f"CREATE TABLE {_quote(self.name)} ({cols}, {RUN} int) USING parquet PARTITIONED BY ({RUN}) "
+                  f"LOCATION {_sql_string(path)}" + (f" COMMENT {_sql_string(comment)}" if comment else ""))
+        spark.sql(f"ALTER TABLE {_quote(self.name)} ADD PARTITION ({RUN}=0) LOCATION {_sql_string(f'{path}/{RUN}=0')}")
+        self._refresh(spark)
+        return f"{path}/{RUN}=0"
+
+    def add_rows(self, rows: DataFrame) -> str:
+        """Add a run's inserted and updated rows; columns the table lacks are added to it."""
+        spark = rows.sparkSession
+        run = max(self.runs(spark)) + 1
+        path = f"{self.new_version_path(f'run-{run}')}/{RUN}={run}"
+        rows.write.mode("errorifexists").parquet(path)
+        present = {c.lower() for c in spark.table(self.name).columns}
+        new = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name.lower() not in present]
+        if new:
+            spark.sql(f"ALTER TABLE {_quote(self.name)} ADD COLUMNS ({', '.join(new)})")
+        spark.sql(f"ALTER TABLE {_quote(self.name)} ADD PARTITION ({RUN}={run}) LOCATION {_sql_string(path)}")
+        self._refresh(spark)
+        return path
+
+    def compact(self, spark: SparkSession) -> str:
+        """Merge all runs into run 0.
+
+        Readers see the same rows throughout: run 0 is repointed first, and
+        the later runs, now part of it, are unregistered after that.  Files
+        of earlier runs stay where they are, for the storage's own retention.
+        """
+        later = self.runs(spark)[1:]
+        path = f"{self.new_version_path('compacted')}/{RUN}=0"
+        self.snapshot(spark).write.mode("errorifexists").parquet(path)
+        spark.sql(f"ALTER TABLE {_quote(self.name)} PARTITION ({RUN}=0) SET LOCATION {_sql_string(path)}")
+        for run in later:
+            spark.sql(f"ALTER TABLE {_quote(self.name)} DROP PARTITION ({RUN}={run})")
+        self._refresh(spark)
+        return path
