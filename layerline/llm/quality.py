@@ -94,7 +94,7 @@ def measure(docs: DataFrame, text: str = "text", carry: list[str] | None = None)
 def log_factorial(n: Column) -> Column:
     """Natural logarithm of ``n!`` by Stirling's series, exact to about ten digits."""
     z = n + F.lit(9.0)
-    series = (z - 0.5) * F.log(z) - z + 0.5 * math.log(2 * math.pi) + 1 / (12 * z) - 1 / (360 * z**3)
+    series = (z - 0.5) * F.log(z) - z + 0.5 * math.log(2 * math.pi) + 1 / (12 * z) - 1 / (360 * z**3) + 1 / (1260 * z**5)
     return series - sum(F.log(n + F.lit(float(i))) for i in range(1, 9))
 
 
