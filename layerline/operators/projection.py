@@ -131,7 +131,7 @@ def exclude_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def apply_casts(df: DataFrame, casts: Sequence[tuple[str, str]]) -> DataFrame:
-    """Cast columns to their stored types ; a value that does not fit fails the load."""
+    """Cast columns to their stored types; a value that does not fit fails the load."""
     if not casts:
         return df
     return df.withColumns({c: F.col(c).cast(t) for c, t in casts if c in df.columns})
