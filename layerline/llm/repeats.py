@@ -31,6 +31,7 @@ LENGTH = 50
 ANCHOR = 20
 NO_KEY = 2**63 - 1
 FRAGMENTS_PER_TASK = 50_000
+STRETCH = 16_384  # bytes hashed at a time, so that the sums stay in the processor's cache
 
 _MIX = np.random.default_rng(1).integers(1, 2**63, 256, dtype=np.uint64)
 _FACTOR = 0x9E3779B97F4A7C15
@@ -38,6 +39,10 @@ _FACTOR = 0x9E3779B97F4A7C15
 
 def anchors(texts: bytes) -> np.ndarray:
     """For every string of ``LENGTH`` bytes, the least hash of its pieces of ``ANCHOR`` bytes."""
+    return np.concatenate([_anchors(texts[a:a + STRETCH + LENGTH - 1]) for a in range(0, len(texts) - LENGTH + 1, STRETCH)])
+
+
+def _anchors(texts: bytes) -> np.ndarray:
     sums, width = {1: _MIX[np.frombuffer(texts, dtype=np.uint8)]}, 1
     while 2 * width <= ANCHOR:
         h = sums[width]
@@ -78,42 +83,60 @@ def fragments(offsets: np.ndarray, texts: bytes) -> tuple[np.ndarray, np.ndarray
     return least[start].view(np.int64), start, count, doc
 
 
-def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
+def packed(text: np.ndarray, depth: int) -> np.ndarray:
+    """Seven values of nine bits from each place on in one number; 0 stands for places after the end."""
+    padded = np.concatenate([text + 1, np.zeros(depth + 14, text.dtype)]).astype(np.uint64)
+    keys = padded[:-6].copy()
+    for k in range(1, 7):
+        keys <<= np.uint64(9)
+        keys |= padded[k:len(keys) + k]
+    return keys
+
+
+def suffix_array(text: np.ndarray, depth: int, wanted: np.ndarray | None = None) -> np.ndarray:
     """Suffixes of ``text`` (small numbers) in order of their first ``depth`` values, by two-stage sorting.
 
     Suffixes smaller than their successor are sorted directly.  Every other
     one follows from its successor: going through the buckets of first values
     in order, the suffix that begins one place before takes the next free
     place of its own bucket.
+
+    With ``wanted``, only the suffixes that it marks are ordered, and the few
+    after them that their order follows from.
     """
     n = len(text)
     if not n:
         return np.zeros(0, np.int64)
     # A suffix is smaller than its successor if the next different value is larger; the last suffix is the larger one.
     change = np.flatnonzero(text[1:] != text[:-1])
-    following = np.searchsorted(change, np.arange(n))
-    at = np.append(change, n - 1)[following]
-    small = np.append(text[1:], -1)[at] > text[at]
-    direct = np.flatnonzero(small)
-    padded = np.concatenate([text + 1, np.zeros(depth + 8, text.dtype)]).astype(np.uint64)
+    lengths = np.diff(change, prepend=-1, append=n - 1)
+    small = np.repeat(np.append(text[change + 1] > text[change], False), lengths)
+    used = np.ones(n, dtype=bool)
+    if wanted is not None:
+        last = np.flatnonzero(wanted[:-1] & ~wanted[1:] & ~small[:-1])
+        seeds = np.append(np.flatnonzero(small), n - 1)
+        edges = np.zeros(n + 1, np.int64)
+        np.add.at(edges, last, 1)
+        np.add.at(edges, seeds[np.searchsorted(seeds, last)] + 1, -1)
+        used = wanted | (np.cumsum(edges)[:-1] > 0)
+    direct = np.flatnonzero(small & used)
+    keys = packed(text, depth)
     order = direct
-    for first in reversed(range(0, depth, 7)):  # seven values of nine bits to a sort key
-        key = np.zeros(len(order), np.uint64)
-        for k in range(first, min(first + 7, depth)):
-            key = (key << np.uint64(9)) | padded[order + k]
-        order = order[np.argsort(key, kind="stable")]
+    for first in reversed(range(0, depth, 7)):
+        order = order[np.argsort(keys[order + first], kind="stable")]
     top = int(text.max()) + 1
-    begin = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=top))])
+    begin = np.concatenate([[0], np.cumsum(np.bincount(text[used], minlength=top))])
     smalls = np.bincount(text[direct], minlength=top)
-    result = np.zeros(n, np.int64)
+    result = np.zeros(begin[-1], np.int64)
     free = begin[:-1].copy()
     starts = np.concatenate([[0], np.cumsum(smalls)])
-    result[free[text[n - 1]]] = n - 1  # nothing follows the last suffix, so it comes first in its bucket
-    free[text[n - 1]] += 1
+    if used[n - 1]:  # nothing follows the last suffix, so it comes first in its bucket
+        result[free[text[n - 1]]] = n - 1
+        free[text[n - 1]] += 1
 
     def induce(found: np.ndarray, least: int) -> None:
         before = found[found > 0] - 1
-        before = before[~small[before] & (text[before] >= least)]
+        before = before[used[before] & ~small[before] & (text[before] >= least)]
         values = text[before]
         by = np.argsort(values, kind="stable")
         counts = np.bincount(values, minlength=top)
@@ -135,13 +158,15 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
 
 def common_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
     """Length, up to ``depth``, of the prefix that each suffix in ``order`` shares with the one before it."""
-    padded = np.concatenate([text, np.full(depth, -1)])
+    keys = packed(text, depth)
     length = np.zeros(len(order), np.int64)
     live = np.arange(1, len(order))
-    for k in range(depth):
-        live = live[(padded[order[live] + k] == padded[order[live - 1] + k])]
-        length[live] = k + 1
-    return length
+    for first in range(0, depth, 7):
+        differ = keys[order[live] + first] ^ keys[order[live - 1] + first]
+        # Values fill the number from its top; the highest bit that differs tells how many are equal.
+        length[live] = first + sum((differ >> np.uint64(9 * k) == 0).astype(np.int64) for k in range(7))
+        live = live[differ == 0]
+    return np.minimum(length, np.minimum(depth, len(text) - np.maximum(order, np.append(order[:1], order[:-1]))))
 
 
 def earliest(pieces: list[bytes], keys: np.ndarray) -> list[np.ndarray]:
@@ -150,9 +175,10 @@ def earliest(pieces: list[bytes], keys: np.ndarray) -> list[np.ndarray]:
     sizes = np.array([len(p) + 1 for p in pieces])
     ends = np.cumsum(sizes)
     text[ends - 1] = 0  # a value of its own between pieces
-    order = suffix_array(text, LENGTH)
     owner = np.repeat(np.arange(len(pieces)), sizes)
-    whole = order + LENGTH < ends[owner[order]]
+    starts = np.arange(len(text)) + LENGTH < ends[owner]
+    order = suffix_array(text, LENGTH, starts)
+    whole = starts[order]
     fresh = common_prefixes(text, order, LENGTH) < LENGTH
     group = np.cumsum(fresh)
     least = np.full(group[-1] + 1, NO_KEY)
