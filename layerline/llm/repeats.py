@@ -18,9 +18,12 @@ documents share is sorted once.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +34,7 @@ LENGTH = 50
 ANCHOR = 20
 NO_KEY = 2**63 - 1
 FRAGMENTS_PER_TASK = 50_000
+BLOCKS_PER_BUCKET = 4
 STRETCH = 16_384  # bytes hashed at a time, so that the sums stay in the processor's cache
 
 _MIX = np.random.default_rng(1).integers(1, 2**63, 256, dtype=np.uint64)
@@ -188,59 +192,106 @@ def earliest(pieces: list[bytes], keys: np.ndarray) -> list[np.ndarray]:
     return [found[e - s:e - LENGTH] for e, s in zip(ends, sizes)]
 
 
+def divided(hashes: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each part from 0 to ``parts`` - 1 that some hashes fall into, and their places."""
+    part = (hashes.view(np.uint64) % np.uint64(parts)).astype(np.int64) if len(hashes) else hashes
+    order = np.argsort(part, kind="stable")
+    for at in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+        if len(at):
+            yield int(part[at[0]]), at
+
+
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """For every row of ``docs``: ``key``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the bytes that stay.
 
     A NULL text is empty.  Rows with equal keys keep what they share.  A row
     with a NULL key counts as later than all others and removes nothing.
     """
-    spark = docs.sparkSession
     blocks = pack(docs, key, text, "repeats-blocks")
     of = lambda keys: np.array([NO_KEY if k is None or k != k else int(k) for k in keys], dtype=np.int64)
 
+    buckets = blocks.count() // BLOCKS_PER_BUCKET + 1
+
     def filed(block, keys, offsets, texts):
         hashes, _, _, doc = fragments(offsets, texts)
         owner = of(keys)[doc]
         order = np.argsort(hashes, kind="stable")
         first = np.flatnonzero(np.append(True, hashes[order][1:] != hashes[order][:-1])) if len(order) else order
         low, high = (f.reduceat(owner[order], first) if len(first) else first for f in (np.minimum, np.maximum))
-        return pd.DataFrame({"hash": hashes[order][first], "block": block, "several": low != high})
-
-    seen = per_block(blocks, filed, "hash long, block long, several boolean").groupBy("hash").agg(
-        F.collect_list("block").alias("blocks"), F.max("several").alias("several"))
-    shared = saved(seen.where("several or size(blocks) > 1").select("hash", F.explode("blocks").alias("block"))
-                   .groupBy("block").agg(F.collect_list("hash").alias("hashes")), "repeats-shared")
+        hashes, several = hashes[order][first], low != high
+        return pd.DataFrame([(bucket, block, hashes[at].tobytes(), several[at].tobytes()) for bucket, at in divided(hashes, buckets)],
+                            columns=["bucket", "block", "hashes", "several"])
+
+    def recurring(parts):
+        rows = [row for part in parts for row in part.itertuples(index=False)]
+        if rows:
+            hashes = np.frombuffer(b"".join(r.hashes for r in rows), np.int64)
+            _, group, count = np.unique(hashes, return_inverse=True, return_counts=True)
+            count[group[np.frombuffer(b"".join(r.several for r in rows), bool)]] = 2
+            end = np.cumsum([len(r.several) for r in rows])
+            yield pd.DataFrame({"block": [r.block for r in rows], "hashes": [
+                hashes[b - len(r.several):b][count[group[b - len(r.several):b]] > 1].tobytes() for r, b in zip(rows, end)]})
+
+    found = per_block(blocks, filed, "bucket long, block long, hashes binary, several binary")
+    shared = saved(found.repartition(buckets, "bucket").mapInPandas(recurring, "block long, hashes binary"), "repeats-shared")
+    tasks = (shared.agg(F.sum(F.length("hashes"))).first()[0] or 0) // (8 * FRAGMENTS_PER_TASK) + 1
 
     def cut(known, block, keys, offsets, texts):
         hashes, start, count, doc = fragments(offsets, texts)
-        wanted = np.isin(hashes, known["hashes"].iloc[0]) if len(known) else np.zeros(len(hashes), bool)
-        owner, found = of(keys)[doc], {}
+        wanted = np.isin(hashes, np.frombuffer(b"".join(known["hashes"]), np.int64))
+        owner, unlike = of(keys)[doc], {}
         for h, a, n, k in zip(*(x[wanted].tolist() for x in (hashes, start, count, owner))):
             piece = texts[a:a + n + LENGTH - 1]
-            if found.get(piece, (0, NO_KEY + 1))[1] > k:
-                found[piece] = h, k
-        return pd.DataFrame({"hash": [h for h, _ in found.values()], "piece": list(found), "first": [k for _, k in found.values()],
-                             "block": block})
-
-    pieces = saved(with_facts(blocks, shared, cut, "hash long, piece binary, first long, block long"), "repeats-pieces")
-    merged = saved(pieces.groupBy("hash", "piece").agg(F.min("first").alias("first")), "repeats-merged")
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), merged.count() // FRAGMENTS_PER_TASK + 1)
-
-    def sort(part: pd.DataFrame) -> pd.DataFrame:
-        least = earliest(part["piece"].tolist(), part["first"].to_numpy())
-        return pd.DataFrame({"piece": part["piece"], "least": [x.tobytes() if (x != x[0]).any() else x[:1].tobytes() for x in least]})
-
-    sorted_pieces = merged.groupBy(F.pmod(F.xxhash64("hash"), F.lit(tasks)).alias("task")).applyInPandas(
-        sort, "piece binary, least binary")
-    facts = pieces.select("block", "piece").join(sorted_pieces, "piece")
+            before = unlike.get(piece)
+            if before is None:
+                unlike[piece] = [h, a, len(piece), k]
+            elif k < before[3]:
+                before[3] = k
+        pieces = list(unlike)
+        hashes, start, size, first = np.array(list(unlike.values()), np.int64).reshape(-1, 4).T.copy()
+        squeeze = zstandard.ZstdCompressor(level=1).compress
+        return pd.DataFrame([(task, block, start[at].tobytes(), size[at].tobytes(), first[at].tobytes(),
+                              squeeze(b"".join([pieces[i] for i in at.tolist()]))) for task, at in divided(hashes, tasks)],
+                            columns=["task", "block", "start", "size", "first", "pieces"])
+
+    def sort(parts):
+        """The least key of every string, for each block's pieces; equal pieces of all blocks are sorted once."""
+        unlike, first, asked = defaultdict(dict), defaultdict(list), defaultdict(list)
+        expand, squeeze = zstandard.ZstdDecompressor().decompress, zstandard.ZstdCompressor(level=1).compress
+        for part in parts:
+            for row in part.itertuples(index=False):
+                known, least, text, a, numbers = unlike[row.task], first[row.task], expand(row.pieces), 0, []
+                for n, k in zip(np.frombuffer(row.size, np.int64).tolist(), np.frombuffer(row.first, np.int64).tolist()):
+                    i = known.setdefault(text[a:a + n], len(known))
+                    if i == len(least):
+                        least.append(k)
+                    elif k < least[i]:
+                        least[i] = k
+                    numbers.append(i)
+                    a += n
+                asked[row.task].append((row.block, row.start, np.array(numbers, np.int32)))
+        for task, rows in asked.items():
+            least = earliest(list(unlike.pop(task)), np.array(first.pop(task)))
+            for block, start, numbers in rows:
+                yield pd.DataFrame({"block": [block], "start": [start],
+                                    "least": [squeeze(b"".join([least[i].tobytes() for i in numbers.tolist()]))]})
+
+    pieces = with_facts(blocks, shared, cut, "task long, block long, start binary, size binary, first binary, pieces binary")
+    facts = saved(pieces.repartition(tasks, "task").mapInPandas(sort, "block long, start binary, least binary"), "repeats-sorted")
 
     def remaining(known, block, keys, offsets, texts):
-        least = dict(zip(known["piece"], known["least"]))
         _, start, count, doc = fragments(offsets, texts)
+        least = {}
+        for row in known.itertuples(index=False):
+            begins = np.frombuffer(row.start, np.int64)
+            sizes = count[np.searchsorted(start, begins)]
+            values = np.frombuffer(zstandard.ZstdDecompressor().decompress(row.least), np.int64)
+            for a, n, end in zip(begins.tolist(), sizes.tolist(), np.cumsum(sizes).tolist()):
+                least[texts[a:a + n + LENGTH - 1]] = values[end - n:end]
         owner, edges = of(keys), np.zeros(len(texts) + 1, np.int64)
         for a, n, d in zip(start.tolist(), count.tolist(), doc.tolist()) if least else ():
             if (found := least.get(texts[a:a + n + LENGTH - 1])) is not None:
-                hit = np.flatnonzero(np.broadcast_to(np.frombuffer(found, np.int64), n) < owner[d])
+                hit = np.flatnonzero(found < owner[d])
                 if len(hit):
                     np.add.at(edges, a + hit, 1)
                     np.add.at(edges, a + hit + LENGTH, -1)
