@@ -1,5 +1,6 @@
 """Corpus operators against brute force on small made-up texts, odd rows included."""
 
+import os
 import random
 import re
 from collections import Counter
@@ -93,6 +94,40 @@ def test_suffix_array_orders_suffixes():
         assert repeats.suffix_array(text, 60).tolist() == sorted(range(len(text)), key=lambda i: text[i:].tolist())
 
 
+def test_suffix_array_of_marked_suffixes():
+    draw = np.random.default_rng(3)
+    for _ in range(100):
+        text = draw.integers(0, draw.choice([1, 2, 5]), draw.integers(1, 50))
+        marked = draw.random(len(text)) < 0.3
+        found = repeats.suffix_array(text, 60, marked).tolist()
+        assert set(np.flatnonzero(marked)) <= set(found)
+        assert found == sorted(found, key=lambda i: text[i:].tolist())
+
+
+def test_common_prefixes():
+    draw = np.random.default_rng(4)
+    for depth in (1, 6, 7, 8, 20):
+        text = draw.integers(0, 2, 60)
+        order = draw.permutation(60)
+        shared = [0]
+        for i, j in zip(order[1:].tolist(), order.tolist()):
+            n = 0
+            while n < depth and max(i, j) + n < 60 and text[i + n] == text[j + n]:
+                n += 1
+            shared.append(n)
+        assert repeats.common_prefixes(text, order, depth).tolist() == shared
+
+
+def test_subwords_of_words_don_t_depend_on_their_neighbours():
+    tokenizer = scoring.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    words = ["plain", "it's", "a\u00a0", "\u00a0b", "\u3000", "12,5", "\u00e9t\u00e9", "\u0120", "<|endoftext|>"]
+    tokenizer.encode_special_tokens = True
+    subwords = scoring.Subwords(tokenizer, [" ".join(words)])
+    together = subwords.of([[w.encode() for w in words]])[0]
+    alone = [i for w in words for i in subwords.numbers[tokenizer.encode(" " + w, add_special_tokens=False).ids]]
+    assert together.tolist() == alone + [0]
+
+
 def test_simhash_links_match_brute_force():
     draw = np.random.default_rng(2)
     prints = draw.integers(0, 2**64, 300, dtype=np.uint64)
