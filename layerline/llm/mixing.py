@@ -67,6 +67,11 @@ def budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str, f
     return given.withColumnRenamed("given", "budget")
 
 
+def unkeyed(docs: DataFrame, key: str) -> Column:
+    """What tells rows of ``docs`` with a NULL key apart: a hash of all they hold; NULL for rows with a key."""
+    return F.when(docs[key].isNull(), F.sha2(F.to_json(F.struct(*[docs[f"`{c}`"] for c in docs.columns])), 256))
+
+
 def plan(docs: DataFrame, key: str, levels: dict[str, Column], tokens: Column, weights: dict[str, dict[str, float]],
          total: float | None = None, epochs: int = 4, seed: int = 0) -> DataFrame:
     """How often each document is used: ``key``, the levels, ``tokens`` and ``copies`` (0: not used).
@@ -77,8 +82,15 @@ def plan(docs: DataFrame, key: str, levels: dict[str, Column], tokens: Column, w
     depends on ``seed`` and the key, and ties (repeated rows) are broken by
     token count, then at random.  The document that crosses the budget is used.
     """
+    return _copies(docs, key, levels, tokens, weights, total, epochs, seed).select(
+        F.col("key").alias(key), *levels, "tokens", "copies")
+
+
+def _copies(docs: DataFrame, key: str, levels: dict[str, Column], tokens: Column, weights: dict[str, dict[str, float]],
+            total: float | None = None, epochs: int = 4, seed: int = 0) -> DataFrame:
+    """The plan with ``key`` and ``unkeyed``, which together name a row."""
     names = list(levels)
-    leaf = saved(docs.select(F.col(key).alias("key"), tokens.cast("long").alias("tokens"), *[
+    leaf = saved(docs.select(F.col(key).alias("key"), unkeyed(docs, key).alias("unkeyed"), tokens.cast("long").alias("tokens"), *[
         F.coalesce(c.cast("string"), F.lit("")).alias(n) for n, c in levels.items()]), "mixing-documents")
     sums = saved(leaf.groupBy(*names).agg(F.sum("tokens").alias("tokens")).where("tokens > 0"), "mixing-leaves")
     share = saved(budgets(sums, names, weights, total, epochs).join(sums.withColumnRenamed("tokens", "size"), names)
@@ -88,7 +100,7 @@ def plan(docs: DataFrame, key: str, levels: dict[str, Column], tokens: Column, w
     # A leaf may hold a large part of all rows, so its order is cut into slots:
     # sums of slots say where each slot begins, and only a slot is sorted at once.
     placed = leaf.join(share, names, "left").withColumn(
-        "order", F.xxhash64("key", F.coalesce("full", F.lit(0)), F.lit(seed))).withColumn(
+        "order", F.xxhash64("key", "unkeyed", F.coalesce("full", F.lit(0)), F.lit(seed))).withColumn(
             "slot", F.shiftrightunsigned("order", 64 - SLOT_BITS).cast("int"))
     placed = placed.withColumn("order", F.struct("order", "tokens"))
     slots = placed.groupBy(*names, "slot").agg(F.sum("tokens").alias("slot_tokens"))
@@ -98,17 +110,18 @@ def plan(docs: DataFrame, key: str, levels: dict[str, Column], tokens: Column, w
     spent = placed.withColumn("before", F.sum("tokens").over(within) - F.col("tokens")).join(begins, [*names, "slot"])
     last = (F.col("begins") + F.col("before") < F.col("rest")).cast("int")
     copies = F.when(F.col("tokens") > 0, F.coalesce(F.col("full") + last, F.lit(0))).otherwise(0)
-    return spent.select(F.col("key").alias(key), *names, "tokens", copies.cast("int").alias("copies"))
+    return spent.select("key", "unkeyed", *names, "tokens", copies.cast("int").alias("copies"))
 
 
 def mix(docs: DataFrame, key: str, levels: dict[str, Column], tokens: Column, weights: dict[str, dict[str, float]],
         **options) -> DataFrame:
     """The rows of ``docs`` as often as the plan uses them, with ``epoch`` counted from 0.
 
-    A row with a NULL key can't be told from others of its kind and is left out.
+    Rows with a NULL key are told apart by what they hold.
     """
-    used = plan(docs, key, levels, tokens, weights, **options).where("copies > 0").groupBy(
-        F.col(key).alias("used")).agg(F.max("copies").alias("copies"))
-    return docs.join(used, docs[key] == used["used"]).select(
+    used = _copies(docs, key, levels, tokens, weights, **options).where("copies > 0").groupBy(
+        F.col("key").alias("used"), F.col("unkeyed").alias("used_unkeyed")).agg(F.max("copies").alias("copies"))
+    same = docs[key].eqNullSafe(used["used"]) & unkeyed(docs, key).eqNullSafe(used["used_unkeyed"])
+    return docs.join(used, same).select(
         *[docs[f"`{c}`"] for c in docs.columns if c != "epoch"],
         F.explode(F.sequence(F.lit(0), used["copies"] - 1)).alias("epoch"))

@@ -171,8 +171,13 @@ def keep_first(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     """``docs`` with one row of each group of near duplicates: the one with the least key.
 
     Of repeated rows with that key one stays.  Rows with a NULL key stay only
-    where no row with a key is like them, one for each fingerprint.
+    where no row with a key has their fingerprint, one for each fingerprint.
     """
+    text, shingle = options.get("text", "text"), options.get("shingle", 3)
     found = near_duplicates(docs, key, **options)
-    first = found.where(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("first")).distinct()
-    return docs.join(first, docs[key].eqNullSafe(first["first"]), "left_semi").dropDuplicates([key])
+    first = found.where(F.col(key) == F.col("component_id")).select(F.col(key).alias("first")).distinct()
+    keyed = docs.join(first, docs[key] == first["first"], "left_semi").dropDuplicates([key])
+    alone = found.where("component_id is null").select(F.col("fingerprint").alias("alone")).distinct()
+    unkeyed = docs.where(F.col(key).isNull()).withColumn("_fingerprint", fingerprints(shingle)(F.col(text)))
+    unkeyed = unkeyed.join(alone, F.col("_fingerprint") == F.col("alone"), "left_semi").dropDuplicates(["_fingerprint"])
+    return keyed.unionByName(unkeyed.drop("_fingerprint"))

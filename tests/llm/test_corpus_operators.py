@@ -147,6 +147,18 @@ def test_near_duplicates_keep_one_of_each(docs):
     assert len(kept) == len(set(kept)) and {0, 3, 25, 27} <= set(kept) and not {20, 21, 26, 28} & set(kept)
 
 
+def test_documents_without_a_key_are_kept(spark):
+    # Made-up texts: five different ones without a key, one of them twice, and a copy of one with a key.
+    text = lambda i: " ".join(f"w{i * 100 + j}" for j in range(30))
+    rows = [(None, text(i)) for i in (0, 1, 2, 3, 4, 4, 5)] + [(1, text(5)), (2, text(6))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = simhash.keep_first(docs)
+    expected = sorted([("None", text(i)) for i in range(5)] + [("1", text(5)), ("2", text(6))])
+    assert sorted((str(r["doc_id"]), r["text"]) for r in left.collect()) == expected
+    mixed = mixing.mix(left, "doc_id", {"source": F.lit("s")}, F.lit(30), {})
+    assert sorted((str(r["doc_id"]), r["text"]) for r in mixed.collect()) == expected
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     found = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))
