@@ -7,7 +7,8 @@ scores whole spans of up to ``LONGEST`` chunks of text, so a feature can speak
 of all digits of a phone number at once, and dynamic programming chooses the
 boundaries and kinds of all spans together.
 
-A span must hold a digit or an ``@``.  Text farther than ``LONGEST`` chunks
+A span must hold a digit, an ``@`` or a bracketed ``at`` or ``dot``, as masked
+addresses have.  Text farther than ``LONGEST`` chunks
 from one can't be part of a span, so only the surroundings are decoded, with
 the same result as decoding the whole text.
 """
@@ -33,7 +34,10 @@ _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_SIGN = re.compile(r"[0-9@]")
+#: A digit, an @, or a bracketed "at" or "dot".  All begin with one set of characters, which is searched for fast.
+_SIGN = re.compile(r"[0-9@\[({](?:(?<=[0-9@])|(?:[aA][tT]|[dD][oO][tT])[\])}])")
+_AT, _DOT = (rf" ?[\[({{]{w}[\])}}] ?" for w in ("at", "dot"))
+_MASKED = re.compile(rf"(?i)[\w.%+-]+(?:{_DOT}[\w.%+-]+)*{_AT}[\w-]+(?:(?:\.|{_DOT})[\w-]+)+")
 _CHUNK = re.compile(r"[^\x20\x09-\x0D]+")
 _EDGES = "\"'()[]{}<>,;:!?."
 
@@ -93,6 +97,8 @@ def span_features(chunks: list[str], a: int, b: int) -> list[str]:
         out.append(f"shape:{shape}")
     if "@" in core or re.search(r"(?i)[\[({ ](at|@)[\])} ]", core):
         out.append("at" + str(len(re.findall(r"(?i)\.[a-z]|[\[({ ]dot[\])} ]", core)) > 0))
+    if _MASKED.fullmatch(text.strip("\"'<>,;:!?.")):
+        out.append("masked")
     if letters and digits and re.fullmatch(r"[A-Za-z0-9_+/=-]{20,}", core):
         out.append("opaque")
     if not letters and 13 <= digits <= 19:
@@ -109,7 +115,7 @@ def span_features(chunks: list[str], a: int, b: int) -> list[str]:
 
 
 def _candidates(chunks: list[str]) -> list[tuple[int, int]]:
-    """Spans of up to ``LONGEST`` chunks that hold a digit or an ``@``."""
+    """Spans of up to ``LONGEST`` chunks that hold a sign of personal data."""
     signs = np.cumsum([0, *(bool(_SIGN.search(c)) for c in chunks)]).tolist()
     return [(a, b) for a in range(len(chunks)) for b in range(a + 1, min(len(chunks), a + LONGEST) + 1)
             if signs[b] > signs[a]]
@@ -168,8 +174,8 @@ def examples(count: int, seed: int) -> Iterator[tuple[list[str], list[tuple[int,
 
     personal = [
         (0, lambda: f"{word()}.{word()}@{word()}.{pick(['com', 'org', 'de'])}"),
-        (0, lambda: f"{word()}@{word()}"), (0, lambda: f"{word()}{digits(2)}[at]{word()}[dot]com"),
-        (0, lambda: f"{word()}{digits(2)} (at) {word()} (dot) org"),
+        (0, lambda: f"{word()}@{word()}"), (0, lambda: f"{word()}{pick(['', digits(2)])}[at]{word()}[dot]com"),
+        (0, lambda: f"{word()}{pick(['', digits(2), '.' + word()])} (at) {word()} (dot) {pick(['com', 'org', 'de'])}"),
         (1, lambda: ".".join(str(draw.integers(1, 256)) for _ in range(4))),
         (2, card), (2, lambda: grouped(card(), "-")), (2, lambda: grouped(card(), " ")), (2, lambda: grouped(card(), ".")),
         (3, lambda: f"+{digits(2)} {digits(3)} {digits(7)}"), (3, lambda: f"+1 ({digits(3)}) {digits(3)}-{digits(4)}"),
@@ -183,6 +189,7 @@ def examples(count: int, seed: int) -> Iterator[tuple[list[str], list[tuple[int,
              lambda: f"{digits(3)} {digits(3)}", lambda: f"{digits(1)}.{digits(1)}.{digits(1)}", lambda: f"{word()}{digits(2)}", lambda: f"({digits(4)})",
              lambda: f"{digits(2)}%", lambda: f"{digits(1)}.", lambda: f"{digits(4)}-{digits(4)}", lambda: f"{digits(2)}/{digits(2)}/{digits(4)}",
              lambda: next(n for n in iter(lambda: digits(16), None) if not luhn(n)), lambda: "@", lambda: f"@{word()}",
+             lambda: f"{word()} {pick(['(at)', '[at]', '(dot)', '[dot]'])} {word()}",
              lambda: f"{digits(2)} {digits(2)} {digits(2)} {digits(2)}", lambda: digits(draw.integers(9, 13))]
     cues = {0: ["mail", "email:"], 2: ["card"], 3: ["phone", "tel:", "call"], 4: ["account", "ssn", "iban:"], 5: ["token =", "key:", "password ="]}
     for _ in range(count):
@@ -273,7 +280,7 @@ def added_spans(text: str, known: list[tuple[int, int, int]], model: SpanModel)
 
 
 def _surroundings(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Runs of chunks, as positions, that lie within ``LONGEST`` chunks of a digit or an ``@``."""
+    """Runs of chunks, as positions, that lie within ``LONGEST`` chunks of a sign of personal data."""
     run: list[tuple[int, int]] = []
     at = 0
     while (sign := _SIGN.search(text, at)) is not None:

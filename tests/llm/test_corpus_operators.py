@@ -202,6 +202,13 @@ def test_personal_data_spans(spark):
     assert found > 0.95 * total and wrong < 0.05 * total
 
 
+@pytest.mark.parametrize("address", ["jane.doe (at) example (dot) com", "jane[at]example[dot]org", "jane.doe [at] example [dot] com"])
+def test_masked_addresses_without_digits(address):
+    # Made-up addresses.
+    assert pii.masked(f"please write to {address} for more", pii.trained()) == "please write to <EMAIL> for more"
+    assert pii.masked("we met (at) noon and left", pii.trained()) == "we met (at) noon and left"
+
+
 def test_mixture_meets_budgets_and_moves_shortages_to_siblings(spark):
     leaves = spark.createDataFrame([("a", "x", 10.0), ("a", "y", 1000.0), ("b", "x", 1000.0)], "d string, s string, tokens double")
     got = {tuple(r)[:2]: r["budget"] for r in mixing.budgets(leaves, ["d", "s"], {"d": {"a": 1.0, "b": 3.0}}, 400.0, 2).collect()}
