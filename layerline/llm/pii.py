@@ -28,7 +28,16 @@ from pyspark.sql.functions import pandas_udf
 
 BASE = ("email", "ip", "card", "phone")
 KINDS = (*BASE, "account", "secret")
-LONGEST = 5
+#: An account number of 34 characters, the most there are, has nine groups of up to four.
+LONGEST = 9
+
+#: Characters of an international bank account number, by country.
+IBAN_SIZES = {country: int(size) for size, countries in {
+    "15": "NO", "16": "BE", "18": "DK FI FK FO GL NL SD", "19": "MK SI", "20": "AT BA EE KZ LT LU MN XK",
+    "21": "CH HR LI LV", "22": "BG BH CR DE GB GE IE ME RS VA", "23": "AE GI IL IQ OM SO TL",
+    "24": "AD CZ ES MD PK RO SA SE SK TN VG", "25": "LY PT ST", "26": "IS TR",
+    "27": "BI DJ FR GR IT MC MR SM", "28": "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    "29": "BR EG PS QA UA", "30": "JO KW MU YE", "31": "MT SC", "32": "LC", "33": "RU"}.items() for country in countries.split()}
 
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
@@ -103,8 +112,9 @@ def span_features(chunks: list[str], a: int, b: int) -> list[str]:
         out.append("opaque")
     if not letters and 13 <= digits <= 19:
         out.append(f"luhn{luhn(re.sub('[^0-9]', '', core))}" if core.isascii() else "wide")
-    if re.fullmatch(r"[A-Z]{2}[0-9]{2}( ?[A-Z0-9]{4}){3,7}( ?[A-Z0-9]{1,3})?", core):
-        out.append("iban")
+    if re.fullmatch(r"[A-Z]{2}[0-9]{2}( ?[A-Z0-9]{4}){2,7}( ?[A-Z0-9]{1,3})?", core):
+        size = IBAN_SIZES.get(core[:2])
+        out.append("iban" if size is None else f"iban{len(core.replace(' ', '')) == size}")
     if core.startswith(("+", "00")):
         out.append("abroad")
     for k in (1, 2):
@@ -172,17 +182,25 @@ def examples(count: int, seed: int) -> Iterator[tuple[list[str], list[tuple[int,
     def grouped(text: str, by: str) -> str:
         return by.join(text[i:i + 4] for i in range(0, len(text), 4))
 
+    def account() -> str:
+        country = pick(list(IBAN_SIZES))
+        size = IBAN_SIZES[country] - 4
+        bank = "".join(pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789") for _ in range(pick([0, 0, 4, size])))
+        return f"{country}{digits(2)}{bank}{digits(size - len(bank))}"
+
     personal = [
         (0, lambda: f"{word()}.{word()}@{word()}.{pick(['com', 'org', 'de'])}"),
         (0, lambda: f"{word()}@{word()}"), (0, lambda: f"{word()}{pick(['', digits(2)])}[at]{word()}[dot]com"),
         (0, lambda: f"{word()}{pick(['', digits(2), '.' + word()])} (at) {word()} (dot) {pick(['com', 'org', 'de'])}"),
+        (0, lambda: f"{word()}{pick(['', ' (dot) ' + word()])} (at) {word()} (dot) co (dot) uk"),
         (1, lambda: ".".join(str(draw.integers(1, 256)) for _ in range(4))),
         (2, card), (2, lambda: grouped(card(), "-")), (2, lambda: grouped(card(), " ")), (2, lambda: grouped(card(), ".")),
         (3, lambda: f"+{digits(2)} {digits(3)} {digits(7)}"), (3, lambda: f"+1 ({digits(3)}) {digits(3)}-{digits(4)}"),
         (3, lambda: f"({digits(3)}) {digits(3)}-{digits(4)}"), (3, lambda: f"{digits(3)}-{digits(3)}-{digits(4)}"),
         (3, lambda: f"{digits(3)}.{digits(3)}.{digits(4)}"), (3, lambda: f"0049 {digits(3)} {digits(7)}"),
+        (3, lambda: f"{pick(['00', '+'])}{digits(2)} {digits(1)} {digits(2)} {digits(2)} {digits(2)} {digits(2)}"),
         (4, lambda: f"{digits(3)}-{digits(2)}-{digits(4)}"),
-        (4, lambda: grouped(f"{pick(['DE', 'FR', 'ES', 'GB'])}{digits(18)}", pick(["", " "]))),
+        (4, lambda: grouped(account(), pick(["", " "]))), (4, lambda: grouped(account(), " ")),
         (5, lambda: hashlib.sha1(digits(9).encode()).hexdigest()), (5, lambda: f"sk_live_{word()}{digits(9)}{word()}{digits(6)}")]
     other = [lambda: digits(draw.integers(1, 9)), lambda: f"{digits(4)}-{digits(2)}-{digits(2)}", lambda: f"{digits(2)}:{digits(2)}",
              lambda: f"{digits(1)}.{digits(1)}", lambda: f"{digits(2)},{digits(3)}.{digits(2)}", lambda: f"${digits(3)}",
@@ -190,7 +208,7 @@ def examples(count: int, seed: int) -> Iterator[tuple[list[str], list[tuple[int,
              lambda: f"{digits(2)}%", lambda: f"{digits(1)}.", lambda: f"{digits(4)}-{digits(4)}", lambda: f"{digits(2)}/{digits(2)}/{digits(4)}",
              lambda: next(n for n in iter(lambda: digits(16), None) if not luhn(n)), lambda: "@", lambda: f"@{word()}",
              lambda: f"{word()} {pick(['(at)', '[at]', '(dot)', '[dot]'])} {word()}",
-             lambda: f"{digits(2)} {digits(2)} {digits(2)} {digits(2)}", lambda: digits(draw.integers(9, 13))]
+             lambda: " ".join(digits(2) for _ in range(draw.integers(4, 12))), lambda: digits(draw.integers(9, 13))]
     cues = {0: ["mail", "email:"], 2: ["card"], 3: ["phone", "tel:", "call"], 4: ["account", "ssn", "iban:"], 5: ["token =", "key:", "password ="]}
     for _ in range(count):
         chunks, spans = [word() for _ in range(draw.integers(0, 4))], []
@@ -264,7 +282,7 @@ def _logsum(values: list[float]) -> float:
 
 
 def added_spans(text: str, known: list[tuple[int, int, int]], model: SpanModel) -> list[tuple[int, int, int]]:
-    """Spans that the model finds beside the ``known`` ones."""
+    """Spans that the model finds beside the ``known`` ones, and account numbers whose digits hold a known one."""
     out: list[tuple[int, int, int]] = []
     for part in _surroundings(text):
         chunks = [text[a:b] for a, b in part]
@@ -274,7 +292,8 @@ def added_spans(text: str, known: list[tuple[int, int, int]], model: SpanModel)
                 a += 1
             while b > a and text[b - 1] in _EDGES and text[b - 1] not in ")]":
                 b -= 1
-            if a < b and all(b <= x or y <= a for _, x, y in known):
+            holds = lambda x, y: KINDS[kind] == "account" and a <= x and y <= b and (a, b) != (x, y)
+            if a < b and all(b <= x or y <= a or holds(x, y) for _, x, y in known):
                 out.append((kind, a, b))
     return out
 

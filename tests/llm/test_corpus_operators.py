@@ -209,6 +209,14 @@ def test_masked_addresses_without_digits(address):
     assert pii.masked("we met (at) noon and left", pii.trained()) == "we met (at) noon and left"
 
 
+@pytest.mark.parametrize("value, kind", [
+    # Made-up numbers in the groups of each country.
+    ("DE12 3456 7890 1234 5678 90", "ACCOUNT"), ("GB12 ABCD 3456 7890 1234 56", "ACCOUNT"), ("ES12 3456 7890 1234 5678 9012", "ACCOUNT"),
+    ("FR12 3456 7890 1234 5678 9012 345", "ACCOUNT"), ("MT12 ABCD 3456 7890 1234 5678 9012 345", "ACCOUNT"), ("0033 1 23 45 67 89", "PHONE")])
+def test_long_numbers_are_masked_whole(value, kind):
+    assert pii.masked(f"please use {value} for this", pii.trained()) == f"please use <{kind}> for this"
+
+
 def test_mixture_meets_budgets_and_moves_shortages_to_siblings(spark):
     leaves = spark.createDataFrame([("a", "x", 10.0), ("a", "y", 1000.0), ("b", "x", 1000.0)], "d string, s string, tokens double")
     got = {tuple(r)[:2]: r["budget"] for r in mixing.budgets(leaves, ["d", "s"], {"d": {"a": 1.0, "b": 3.0}}, 400.0, 2).collect()}
