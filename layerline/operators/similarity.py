@@ -5,15 +5,12 @@
    repeated by a large share of the rows costs one signature, not millions.
 2. Each distinct text gets a MinHash signature over its character shingles,
    computed with built-in higher-order functions (no Python).
-3. Signatures are cut into bands; texts sharing a band hash are candidates.
-   Every member of a band bucket is compared with the bucket's first member and
-   with the next ``NEIGHBOURS`` ones, in the order of another band, so texts
-   that are alike in more than one band stand together.  A bucket of up to
-   ``NEIGHBOURS`` + 1 texts is thus compared in full, and the links grow with
-   the bucket's size, not with its square.
-4. Each candidate link is verified with the exact Jaccard similarity of the
-   two shingle sets.
-5. Verified links are merged into groups by iterative min-label propagation,
+3. Signatures are cut into bands; texts sharing a band hash form a bucket.
+4. All texts of a bucket are compared by the Jaccard similarity of their
+   shingle sets.  Large buckets are cut into chunks, and every pair of chunks
+   is a task of its own.  A task returns a link from each text to the first of
+   its group, not every pair, so the links grow with the bucket's size only.
+5. Links are merged into groups by iterative min-label propagation,
    writing each round's labels to the run folder to cut the lineage.
 """
 
@@ -21,10 +18,13 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-NEIGHBOURS = 32
+CHUNK = 1_000
+ROWS_PER_PART = 20_000
 
 
 def normalise_text(c: str) -> F.Column:
@@ -66,6 +66,70 @@ def jaccard(a: F.Column, b: F.Column) -> F.Column:
     return F.when(union > 0, inter / union)
 
 
+def linked_texts(sets: list[np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of ``sets`` that are linked to an earlier found one, and that one, for each connected group.
+
+    ``sets`` hold distinct numbers.  Each set is compared with all that are in
+    no group yet; those that are like it join its group and are compared in turn.
+    """
+    sizes = np.array([len(x) for x in sets])
+    values, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    starts = np.cumsum(sizes) - sizes
+    marked = np.zeros(len(values), dtype=bool)
+    left, flat = np.arange(len(sets)), codes
+    found, firsts = [], []
+    while len(left) > 1:
+        first = left[0]
+        todo, left, flat = [first], left[1:], flat[sizes[first]:]
+        while todo and len(left):
+            i = todo.pop()
+            own = codes[starts[i]:starts[i] + sizes[i]]
+            marked[own] = True
+            shared = np.add.reduceat(marked[flat], np.cumsum(sizes[left]) - sizes[left], dtype=np.int64)
+            marked[own] = False
+            alike = shared / (sizes[left] + sizes[i] - shared) >= threshold
+            if alike.any():
+                found.append(left[alike])
+                firsts.append(np.full(len(found[-1]), first))
+                todo += found[-1].tolist()
+                left, flat = left[~alike], flat[np.repeat(~alike, sizes[left])]
+    none = np.zeros(0, dtype=np.int64)
+    return np.concatenate([none, *found]), np.concatenate([none, *firsts])
+
+
+def bucket_links(texts: DataFrame, threshold: float, folder: str, chunk: int = CHUNK) -> DataFrame:
+    """Links ``(src, dst)`` that connect all texts alike within a bucket.
+
+    ``texts`` has ``text_id``, ``_sh`` (shingles) and ``_buckets`` (hashes of the text's bands).
+    """
+    keyed = texts.select("text_id", F.explode("_buckets").alias("bucket"))
+    shared = keyed.groupBy("bucket").count().where("count > 1").select(
+        "bucket", F.ceil(F.col("count") / chunk).cast("int").alias("chunks"))
+    # A chunk meets every other one; the only chunk of a bucket meets itself.
+    met = keyed.join(shared, "bucket").withColumn("own", F.pmod(F.xxhash64("text_id"), F.col("chunks")).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).where("own <> other or chunks = 1")
+    path = f"{folder}/tasks"
+    met.select("text_id", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("task")).write.parquet(path)
+    spark = texts.sparkSession
+    tasks = spark.read.parquet(path)
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), tasks.count() // ROWS_PER_PART + 1)
+    hashed = texts.select("text_id", F.transform("_sh", lambda g: F.xxhash64(g)).alias("hashes"))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["task", "text_id"])
+        ids, sets = rows["text_id"].to_numpy(), rows["hashes"].tolist()
+        edges = [0, *(np.flatnonzero(np.diff(rows["task"].to_numpy())) + 1).tolist(), len(rows)]
+        src, dst = [], []
+        for a, b in zip(edges, edges[1:]):
+            other, first = linked_texts(sets[a:b], threshold)
+            src.append(ids[a + first])
+            dst.append(ids[a + other])
+        return pd.DataFrame({"src": np.concatenate(src), "dst": np.concatenate(dst)})
+
+    return tasks.join(hashed, "text_id").groupBy(F.pmod("task", F.lit(parts)).alias("part")).applyInPandas(
+        lambda rows: compare(rows), "src long, dst long").distinct()
+
+
 def connected_groups(edges: DataFrame, nodes: DataFrame, folder: str) -> DataFrame:
     """Group label (least node id reachable) for every node, by min-label propagation.
 
@@ -123,20 +187,8 @@ def near_duplicate_groups(
     minhash_signatures(texts, "text_id", "_sh", num_hashes).write.parquet(sig_path)
     texts = texts.join(df.sparkSession.read.parquet(sig_path), "text_id")
     r = num_hashes // bands
-    banded = texts.select("text_id", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.struct(
-            F.xxhash64(b, F.slice("_sig", b * r + 1, r)).alias("bucket"),
-            F.xxhash64(F.slice("_sig", (b + 1) % bands * r + 1, r)).alias("order")))).alias("band", "at"))
-    bucket = Window.partitionBy("band", "at.bucket").orderBy("at.order", "text_id")
-    near = F.collect_list("text_id").over(bucket.rowsBetween(1, NEIGHBOURS))
-    first = F.first("text_id").over(bucket.rowsBetween(Window.unboundedPreceding, 0))
-    placed = banded.select("text_id", near.alias("near"), first.alias("first"))
-    links = placed.select("text_id", F.explode(F.array_union("near", F.array("first"))).alias("other")).where(
-        "text_id <> other").select(F.least("text_id", "other").alias("src"), F.greatest("text_id", "other").alias("dst")).distinct()
-    sh = texts.select("text_id", "_sh")
-    verified = links.join(sh.withColumnRenamed("text_id", "src").withColumnRenamed("_sh", "_a"), "src").join(
-        sh.withColumnRenamed("text_id", "dst").withColumnRenamed("_sh", "_b"), "dst").where(
-        jaccard(F.col("_a"), F.col("_b")) >= threshold).select("src", "dst")
+    buckets = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(b, F.slice("_sig", b * r + 1, r)))
+    verified = bucket_links(texts.select("text_id", "_sh", buckets.alias("_buckets")), threshold, folder)
     edge_path = f"{folder}/edges"
     verified.write.parquet(edge_path)
     edges = df.sparkSession.read.parquet(edge_path)

@@ -5,7 +5,8 @@ import itertools
 import random
 
 from layerline.operators.intervals import overlapping_pairs
-from layerline.operators.similarity import near_duplicate_groups
+from layerline.feedback.reports import current_responses, near_duplicate_comments
+from layerline.operators.similarity import bucket_links, near_duplicate_groups
 from layerline.session import run_folder
 
 
@@ -72,3 +73,56 @@ def test_near_duplicates_match_brute_force_components(spark):
         comps.setdefault(find(k), set()).add(k)
     expected = {frozenset(g) for g in comps.values() if len(g) > 1}
     assert found == expected
+
+
+def _groups(texts):
+    """Sets of keys of ``texts`` that are connected by a similarity of 0.8 or more, by comparing all pairs."""
+    same = {}
+    for key, text in texts.items():
+        same.setdefault(" ".join(text.lower().split()), []).append(key)
+    parts = {t: _shingles(t) for t in same if t}
+    left, groups = set(parts), set()
+    while left:
+        todo = [left.pop()]
+        group = []
+        while todo:
+            t = todo.pop()
+            group += same[t]
+            near = {o for o in left if len(parts[t] & parts[o]) / len(parts[t] | parts[o]) >= 0.8}
+            left -= near
+            todo += near
+        groups.add(frozenset(group))
+    return {g for g in groups if len(g) > 1}
+
+
+def _found(rows, key):
+    groups = {}
+    for r in rows:
+        groups.setdefault(r["group_id"], set()).add(r[key])
+    return {frozenset(g) for g in groups.values() if len(g) > 1}
+
+
+def test_near_duplicates_in_large_buckets_match_brute_force(spark):
+    # Made-up comments from one template: many share a bucket, few are near copies.
+    rnd = random.Random(5)
+    word = lambda n: "".join(rnd.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    template = "thank you for the quick answer, the order came in time and all parts were in the box as promised, "
+    texts = {}
+    for i in range(600):
+        own = word(30)
+        texts[f"A{i}"] = template + own
+        texts[f"B{i}"] = template + own[:17] + word(13)
+    df = spark.createDataFrame(list(texts.items()), "id string, c string")
+    assert _found(near_duplicate_groups(df, "id", "c", run_folder(spark, "test-nd")).collect(), "id") == _groups(texts)
+
+
+def test_chunks_of_a_bucket_are_all_compared(spark):
+    rows = [(i, [f"s{i // 2}", "x", "y", "z", f"t{i // 2}"], [7]) for i in range(60)]
+    texts = spark.createDataFrame(rows, "text_id long, _sh array<string>, _buckets array<long>")
+    links = bucket_links(texts, 0.8, run_folder(spark, "test-nd"), chunk=7)
+    assert {tuple(sorted(r)) for r in links.collect()} == {(i, i + 1) for i in range(0, 60, 2)}
+
+
+def test_near_duplicate_comments_match_brute_force(spark, sf01):
+    comments = {r["response_id"]: r["comment"] for r in current_responses(spark, sf01).where("comment is not null").collect()}
+    assert _found(near_duplicate_comments(spark, sf01).collect(), "response_id") == _groups(comments)
