@@ -2,9 +2,10 @@
 
 A block of text that repeats a licence takes little room once a compressor has
 seen that licence.  Every candidate block is compressed by itself and with
-each template as zstandard's raw dictionary.  The templates that save most are
-then compared with the block word by word, and the one that fits is confirmed
-if it differs in few enough words.
+each template as zstandard's raw dictionary, but for templates of whose words
+it lacks too many.  The others are compared with the block word by word, and
+the one that fits is confirmed if it differs in few enough words.  Long blocks
+are read in windows that overlap by more than the longest template.
 
 Candidate blocks are the lines around the words that every licence uses, and
 where those hold no whole licence text, the few words around each such word.
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import functools
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
@@ -26,7 +28,6 @@ from pyspark.sql.functions import pandas_udf
 from layerline.llm.license_texts import NOTICES, STATEMENTS
 
 LEVEL = 3
-RANKED = 6
 LINES_AROUND = 12
 WORDS_AROUND = 16
 
@@ -38,6 +39,7 @@ _WORD = re.compile(r"[A-Za-z0-9]+(?:\.[0-9]+)*")
 class Template:
     def __init__(self, name: str, text: str):
         self.name, self.words = name, words_of(text)
+        self.counts = Counter(self.words)
         self.packer = zstandard.ZstdCompressor(level=LEVEL, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
             " ".join(self.words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
 
@@ -51,6 +53,12 @@ def templates() -> list[Template]:
     return [Template(name, text) for group in (NOTICES, STATEMENTS) for name, text in group.items()]
 
 
+@functools.cache
+def overlap() -> int:
+    """Words that neighbouring windows share: the longest template with all changes that it may have."""
+    return max(len(t.words) for t in templates()) * 5 // 4
+
+
 @functools.cache
 def _alone() -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=LEVEL, write_content_size=False)
@@ -68,11 +76,15 @@ def identify(words: tuple[str, ...], most_different: float = 0.1) -> tuple[str,
     plain = " ".join(words).encode()
     if not plain:
         return None
+    held = Counter(words)
+    allowed = lambda t: most_different * len(t.words) if len(t.words) >= 20 else 0
+    possible = [t for t in templates() if (t.counts - held).total() <= allowed(t)]
+    if not possible:
+        return None
     alone = len(_alone().compress(plain))
-    ranked = sorted(((1 - len(t.packer.compress(plain)) / alone, i) for i, t in enumerate(templates())), reverse=True)
     best = None
-    for saved, i in ranked[:RANKED]:
-        wanted = templates()[i].words
+    for template in possible:
+        saved, wanted = 1 - len(template.packer.compress(plain)) / alone, template.words
         core = SequenceMatcher(None, wanted, words, autojunk=False).find_longest_match()
         if not core.size:
             continue
@@ -82,11 +94,11 @@ def identify(words: tuple[str, ...], most_different: float = 0.1) -> tuple[str,
         same = [m for m in SequenceMatcher(None, wanted, near, autojunk=False).get_matching_blocks() if m.size]
         shared, first, end = sum(m.size for m in same), same[0].b, same[-1].b + same[-1].size
         missing, changed = len(wanted) - shared, end - first - shared
-        if missing + changed <= (most_different * len(wanted) if len(wanted) >= 20 else 0):
+        if missing + changed <= allowed(template):
             # The template that explains most of the block wins, each difference counting twice.
             rank = (shared - 2 * (missing + changed), saved)
             if best is None or rank > best[0]:
-                best = rank, (templates()[i].name, round(saved, 4), missing, changed, low + first, low + end)
+                best = rank, (template.name, round(saved, 4), missing, changed, low + first, low + end)
     return best and best[1]
 
 
@@ -142,7 +154,23 @@ def scan(text: str | None) -> list[dict]:
                     at = max(at, i - WORDS_AROUND) + end
 
     for a, b in blocks(text):
-        around(list(_WORD.finditer(text, a, b)))
+        spots = list(_WORD.finditer(text, a, b))
+        at, size = 0, 2 * overlap()
+        while at < len(spots):
+            window = spots[at:at + size]
+            last = at + size >= len(spots)
+            before = len(found)
+            if last or _CUE.search(text, window[0].start(), window[-1].end()):
+                around(window)
+            if last:
+                break
+            # What begins in the part shared with the next window is left to that one, which holds it whole.
+            at += size - overlap()
+            border = spots[at].start()
+            found[before:] = [f for f in found[before:] if f[0] < border]
+            ends = max((f[1] for f in found[before:]), default=0)
+            while at < len(spots) and spots[at].start() < ends:
+                at += 1
     return [dict(zip(("start", "end", "license", "saved", "missing", "changed"), f)) for f in sorted(found)]
 
 

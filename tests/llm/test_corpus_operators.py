@@ -235,6 +235,18 @@ def test_licence_texts_and_statements():
     assert licenses.scan("a licence to drive is no software licence") == licenses.scan(None) == licenses.scan("") == []
 
 
+@pytest.mark.parametrize("count", [300, 6_000, 40_000])
+def test_licences_at_the_end_of_long_lines(count):
+    # Made-up words in one line, with a notice in their midst and one at their end.
+    draw = random.Random(count)
+    words = lambda n: " ".join("".join(draw.choice("abcdefghijklmnop") for _ in range(draw.randint(2, 9))) for _ in range(n))
+    for name, text in licenses.NOTICES.items():
+        notice = " ".join(text.split())
+        page = f"{words(count)} {notice} {words(count // 3)} {notice}"
+        found = licenses.scan(page)
+        assert [(f["license"], f["missing"], f["changed"]) for f in found] == [(name, 0, 0)] * 2
+
+
 def test_languages_of_held_out_texts(sf01):
     import pyarrow.parquet as pq
 
