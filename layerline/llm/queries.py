@@ -1,11 +1,12 @@
-"""Corpus jobs over the tables ``documents``, ``labels`` and ``benchmark`` of a data folder."""
+"""Corpus jobs over the tables ``documents``, ``labels``, ``benchmark`` and ``embeddings`` of a data folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerline.llm import contamination, language, licenses, mixing, pii, quality, repeats, scoring, simhash, toxicity
+from layerline.llm import (contamination, grading, language, licenses, mixing, pii, quality, repeats, scoring, search, simhash,
+                           toxicity, whitening)
 
 #: The tree that budgets run down: kind of document by length, language, source.
 LEVELS = {
@@ -76,7 +77,10 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fold(count: int) -> Column:
-    """The part from 0 to ``count`` - 1 that a document's id puts it in, to hold some out of learning."""
+    """The part from 0 to ``count`` - 1 that a document's id puts it in, to hold some out of learning.
+
+    NULL without an id; such documents are never learned from, and their ``held_out`` is NULL.
+    """
     return F.crc32(F.col("doc_id").cast("string")) % count
 
 
@@ -108,3 +112,22 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     score = toxicity.scorer(docs, toxicity.train(docs, table(spark, data_dir, "labels"), fold(5) != 0))
     return docs.select("doc_id", (fold(5) == 0).alias("held_out"), score("text").alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding on the first four whitened principal components."""
+    found = whitening.whiten(table(spark, data_dir, "embeddings"))
+    # A sum too large for a long is NULL here; the operator returns it as a decimal.
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is of good quality; a quarter of them is held out of training."""
+    graded = grading.grade(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"), fold(4) != 2)
+    return graded.select("doc_id", (fold(4) == 2).alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
