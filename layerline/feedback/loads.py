@@ -15,7 +15,7 @@ from layerline.context import LoadSpec, RunContext
 from layerline.feedback import specs
 from layerline.operators.changes import KEY, changed_records, new_records
 from layerline.operators.versions import earliest
-from layerline.plans.backfill import backfill, daily_contexts, monthly_contexts
+from layerline.plans.backfill import backfill, completed_intervals, daily_contexts, monthly_contexts
 from layerline.plans.incremental import (
     align_to_target,
     change_set,
@@ -27,7 +27,7 @@ from layerline.plans.incremental import (
 )
 from layerline.plans.layered import layered_load
 from layerline.session import prepare, run_folder
-from layerline.sources.tables import ChangeTable, PartitionedTable, VersionedTable, describe_columns, staging_view
+from layerline.sources.tables import ChangeTable, VersionedTable, describe_columns, staging_view
 
 PSA_DESCRIPTION = "Persistent staging of survey responses"
 PSA_COLUMN_DOCS = {
@@ -209,41 +209,45 @@ def compute_row_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _backfill_table(spark: SparkSession, namespace: str, name: str, root: str, empty: DataFrame) -> VersionedTable:
-    """The table of a backfill under ``root``: as an earlier call left it, or new and empty."""
-    table = PartitionedTable(f"{namespace}.{name}", f"{root}/{namespace}/{name}")
+def _backfilled(spark: SparkSession, data_dir: str, raw: str, name: str, spec: LoadSpec, contexts: list[RunContext],
+                folder: str | None) -> ChangeTable:
+    """The table under ``folder`` after a backfill: as an earlier call left it, or new and empty, then all intervals."""
+    prepare(spark)
+    root = folder or run_folder(spark, f"backfill_{name}")
+    source = specs.read_raw(spark, data_dir, raw)
+    table = ChangeTable(f"psa_backfill.{name}", f"{root}/psa_backfill/{name}")
     if not (table.location(spark) or "").removeprefix("file:").startswith(table.root.removeprefix("file://")):
         table.drop_definition(spark)
-        table.create_empty(spark, empty.schema)
+        table.create_empty(spark, initial_load(source.limit(0), spec, contexts[0]).schema)
+    backfill(source, table, spec, contexts, f"{root}/_progress")
     return table
 
 
+def _response_days(spark: SparkSession, data_dir: str, folder: str | None) -> ChangeTable:
+    return _backfilled(spark, data_dir, "survey_responses", "responses_daily", specs.RESPONSES,
+                       daily_contexts(specs.SPAN_START, specs.SPAN_END, "bf_", "backfill"), folder)
+
+
 def backfill_response_days(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Daily intervals over the whole span, in order.
 
     A call with the ``folder`` of one that was stopped goes on at the first
     interval not completed.
     """
-    prepare(spark)
-    root = folder or run_folder(spark, "backfill_response_days")
-    source = specs.read_raw(spark, data_dir, "survey_responses")
-    contexts = daily_contexts(specs.SPAN_START, specs.SPAN_END, "bf_", "backfill")
-    table = _backfill_table(spark, "psa_backfill", "responses_daily", root,
-                            initial_load(source.limit(0), specs.RESPONSES, contexts[0]))
-    backfill(spark, source, table, specs.RESPONSES, contexts, f"{root}/_progress")
-    return table.snapshot(spark)
+    return _response_days(spark, data_dir, folder).snapshot(spark)
+
+
+def backfill_response_days_log(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """What each daily interval of the response backfill read, inserted, updated and left alone."""
+    log = completed_intervals(spark, _response_days(spark, data_dir, folder))
+    return log.select(F.to_date("interval_start").alias("day"), "selected_rows", "inserted", "updated", "unchanged",
+                      "table_rows", "seconds")
 
 
 def backfill_contact_months(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Monthly intervals January to June, each applied to the previous month's state; ``folder`` as for days."""
-    prepare(spark)
-    root = folder or run_folder(spark, "backfill_contact_months")
-    source = specs.read_raw(spark, data_dir, "contacts")
-    contexts = monthly_contexts(specs.SPAN_START, specs.SPAN_END, "bm_", "backfill")
-    table = _backfill_table(spark, "psa_backfill", "contacts_monthly", root,
-                            initial_load(source.limit(0), specs.CONTACTS, contexts[0]))
-    backfill(spark, source, table, specs.CONTACTS, contexts, f"{root}/_progress")
-    return table.snapshot(spark)
+    return _backfilled(spark, data_dir, "contacts", "contacts_monthly", specs.CONTACTS,
+                       monthly_contexts(specs.SPAN_START, specs.SPAN_END, "bm_", "backfill"), folder).snapshot(spark)
 
 
 def layered_response_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from layerline.operators.versions import latest_version
 from layerline.plans.backfill import backfill
 from layerline.plans.incremental import load_table
 from layerline.session import prepare, run_folder
-from layerline.sources.tables import ChangeTable, PartitionedTable
+from layerline.sources.tables import ChangeTable
 
 LATE_RERUN = specs.utc(2024, 4, 9, 6)
 VERSION_COLUMNS = ("email", "first_name", "last_name", "segment", "opted_out")
@@ -44,7 +44,7 @@ def incremental_load_responses_late_rows(spark: SparkSession, data_dir: str) ->
     source = specs.read_raw(spark, data_dir, "survey_responses").join(landed, "file_name", "left")
     by = lambda run: source.where(F.coalesce(F.col("landed_ts") <= F.lit(run), F.lit(True)))
     root = run_folder(spark, "responses_late")
-    table = PartitionedTable("psa_survey.responses_late", f"{root}/psa_survey/responses_late")
+    table = ChangeTable("psa_survey.responses_late", f"{root}/psa_survey/responses_late")
     table.drop_definition(spark)
     load_table(spark, specs.stamped_before(by(specs.LOAD_0.run_ts), specs.SNAPSHOT_CUTOFF), table, specs.RESPONSES, specs.LOAD_0)
     load_table(spark, by(specs.LOAD_1.run_ts), table, specs.RESPONSES, specs.LOAD_1)
@@ -54,7 +54,7 @@ def incremental_load_responses_late_rows(spark: SparkSession, data_dir: str) ->
     days = by(LATE_RERUN).where(F.col("landed_ts") > covered).select(day.alias("day")).distinct().orderBy("day").collect()
     reruns = [RunContext(LATE_RERUN, str(d), str(d + _dt.timedelta(days=1)), f"late_{d:%Y%m%d}", "loader_r") for d, in days]
     if reruns:
-        backfill(spark, by(LATE_RERUN), table, specs.RESPONSES, reruns, f"{root}/_progress")
+        backfill(by(LATE_RERUN), table, specs.RESPONSES, reruns, f"{root}/_progress")
     return table.snapshot(spark)
 
 

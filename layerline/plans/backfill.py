@@ -1,30 +1,35 @@
-"""Backfill: a series of intervals loaded in order, resumable.
-
-Each interval is one incremental run applied to the state the previous run
-left; the state is written after every interval (which also cuts the lineage
-that would otherwise grow with every step).  A progress log records each
-completed interval, so a restart resumes at the first interval not recorded.
-A run that stopped after writing its state but before recording it is
-simply repeated, which changes nothing, since rerunning an interval is a no-op.
+"""Backfill: a series of intervals loaded in order, resumable, in one pass over the source.
+
+Loading interval after interval costs several jobs each, however little an
+interval holds.  Here all batches are selected at once.  For every key, its
+batches are compared in the order of their runs: a payload that differs from
+the run before is an update, the first one of an unknown key an insert.  The
+result is what single runs would have written, stored as a run of its own for
+every interval.
+
+The log is written first and counts an interval as done once its run is
+registered in the table.  A restart goes on at the first interval that isn't.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import time
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layerline.context import LoadSpec, RunContext
+from layerline.functions.hashing import data_hash, surrogate_key
+from layerline.operators.changes import KEY, STORED_PREFIX, stored_rows
+from layerline.operators.projection import apply_casts, interval_filter, project_business_columns
 from layerline.operators.versions import deduplicate
-from layerline.plans.incremental import LoadResult, load_table, select_batch
-from layerline.sources.tables import VersionedTable
+from layerline.plans.incremental import align_to_target, assert_unique_keys, kept_columns, output_columns
+from layerline.sources.tables import RUN, ChangeTable, replace_in_table
 
-PROGRESS_SCHEMA = (
-    "job_id string, interval_start string, interval_end string, inserted bigint, "
-    "updated bigint, written boolean, version_path string, recorded_at timestamp"
-)
+RUNS = ("run int, data_interval_start string, data_interval_end string, dbt_loaded_at timestamp, job_id string, "
+        "created_ts timestamp, created_by string, modified_ts timestamp, modified_by string")
 
 
 def daily_contexts(start: _dt.date, end: _dt.date, job_prefix: str, actor: str,
@@ -53,132 +58,130 @@ def monthly_contexts(start: _dt.date, end: _dt.date, job_prefix: str, actor: str
     return out
 
 
-def progress_table(spark: SparkSession, progress_path: str, name: str) -> str:
-    """The progress log as an external table over ``progress_path`` (created if missing).
-
-    Creating it over an existing folder picks up the intervals recorded by an
-    earlier session, so a restart in a new session resumes correctly.
-    """
-    from layerline.sources.tables import ensure_namespace
-
-    namespace = name.split(".")[0]
-    ensure_namespace(spark, namespace, f"{progress_path.rsplit('/', 1)[0]}/{namespace}.db")
-    plain = name.replace("`", "")
-    if spark.catalog.tableExists(plain):
-        location = VersionedTable(plain, progress_path).location(spark) or ""
-        if location.removeprefix("file:").rstrip("/") != progress_path.removeprefix("file:").rstrip("/"):
-            # A log of the same name kept for another folder: forget the definition only.
-            spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({PROGRESS_SCHEMA}) USING parquet LOCATION '{progress_path}'")
-    spark.catalog.refreshTable(name)
-    return name
-
-
-def completed_intervals(spark: SparkSession, progress_name: str) -> set[str]:
-    """Job ids of intervals recorded as done (one small row per interval)."""
-    return {r["job_id"] for r in spark.table(progress_name).select("job_id").collect()}
-
-
-def _lit(v) -> str:
-    if v is None:
-        return "NULL"
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    if isinstance(v, int):
-        return str(v)
-    return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def record_interval(spark: SparkSession, progress_name: str, ctx: RunContext, result: LoadResult) -> None:
-    """Append one row for a completed interval to the progress log."""
-    values = ", ".join(_lit(v) for v in (ctx.job_id, ctx.interval_start, ctx.interval_end, result.inserted,
-                                         result.updated, result.written, result.version_path))
-    row = spark.sql(
-        f"SELECT col1 AS job_id, col2 AS interval_start, col3 AS interval_end, CAST(col4 AS BIGINT) AS inserted, "
-        f"CAST(col5 AS BIGINT) AS updated, col6 AS written, CAST(col7 AS STRING) AS version_path, "
-        f"current_timestamp() AS recorded_at FROM VALUES ({values})")
-    row.write.insertInto(progress_name)
-
-
-def _contiguous(contexts: list[RunContext]) -> bool:
+def in_order(contexts: list[RunContext]) -> bool:
+    """Whether the intervals follow each other without overlap."""
     bounds = [c.bounds() for c in contexts]
     return all(a[1] <= b[0] for a, b in zip(bounds, bounds[1:])) and all(s < e for s, e in bounds)
 
 
-def stage_batches(source: DataFrame, spec: LoadSpec, contexts: list[RunContext], path: str) -> DataFrame:
-    """Every run's batch, selected and hashed in one pass over the source.
+def days_of_runs(spark: SparkSession, contexts: list[RunContext], first_run: int) -> DataFrame:
+    """``day`` and ``run``: one row for each day of the intervals."""
+    days = [(start + _dt.timedelta(days=n), first_run + i) for i, ctx in enumerate(contexts)
+            for start, end in [ctx.bounds()] for n in range((end - start).days)]
+    return spark.createDataFrame(days, "day date, run int")
+
+
+def stamp_days(ts_cols: tuple[str, ...]) -> Column:
+    return F.array_distinct(F.array_compact(F.array(*[F.to_date(F.col(c)) for c in ts_cols])))
+
+
+def select_batches(rows: DataFrame, spec: LoadSpec, days: DataFrame) -> DataFrame:
+    """The batches of all runs, hashed: a row for each ``run`` and key.
 
-    A row belongs to the run whose interval holds the date of one of its
-    stamps (at most one run per stamp, since intervals do not overlap).  The
-    day -> run table has one row per day of the backfill span and is broadcast;
-    versions are then deduplicated per (run, key) in a single aggregation and
-    the batches are written partitioned by run, so each run reads only its own.
+    A row belongs to every run whose interval holds the date of one of its stamps.
     """
-    spark = source.sparkSession
-    days = []
-    for i, ctx in enumerate(contexts):
-        start, end = ctx.bounds()
-        d = start
-        while d < end:
-            days.append((d, i))
-            d += _dt.timedelta(days=1)
-    day_run = spark.createDataFrame(days, "day date, run int")
-    first, last = contexts[0].bounds()[0], contexts[-1].bounds()[1]
-    from layerline.operators.projection import interval_filter
-
-    rows = interval_filter(source, first, last, spec.ts_cols)
-    stamp_days = F.array_distinct(F.filter(
-        F.array(*[F.to_date(F.col(c)) for c in spec.ts_cols]), lambda x: x.isNotNull()))
     needed = list(dict.fromkeys([*spec.business_cols, *spec.order_by]))
-    exploded = rows.select(*needed, F.explode(stamp_days).alias("day"))
-    tagged = exploded.join(F.broadcast(day_run), "day", "inner").drop("day")
-    runs_spec = spec.with_columns(key_cols=("run", *spec.key_cols))
-    deduped = deduplicate(tagged, runs_spec.key_cols, spec.order_by) if spec.order_by else tagged
-    no_filter = spec.with_columns(ts_cols=(), order_by=())
-    hashed = select_batch(deduped.select("run", *needed), no_filter.with_columns(
-        extra_cols=(*spec.extra_cols, "run")), None, filtered=False)
-    hashed.write.partitionBy("run").mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-def backfill(
-    spark: SparkSession,
-    source: DataFrame,
-    table: VersionedTable,
-    spec: LoadSpec,
-    contexts: Iterable[RunContext],
-    progress_path: str,
-    stop_after: int | None = None,
-    stage: bool = True,
-) -> list[LoadResult]:
-    """Load ``contexts`` in order into ``table``, skipping intervals already recorded.
-
-    The table must exist (create it empty first) so that every run filters.
-    With ``stage`` (and non-overlapping intervals in order), all batches are
-    selected in one pass over the source first; otherwise each run filters
-    the source itself.  ``stop_after`` ends the call after that many runs, as
-    a stop would.
+    tagged = rows.select(*needed, F.explode(stamp_days(spec.ts_cols)).alias("day")).join(F.broadcast(days), "day").drop("day")
+    keyed = apply_casts(tagged, spec.casts).withColumn(KEY, surrogate_key(spec.key_cols))
+    if spec.order_by:
+        keyed = deduplicate(keyed, [RUN, KEY], spec.order_by)
+    return project_business_columns(keyed, [*spec.business_cols, KEY, RUN]).withColumn("data_hash", data_hash(spec.data_cols))
+
+
+def changes_of_runs(batches: DataFrame, target: DataFrame, spec: LoadSpec, stamps: DataFrame) -> DataFrame:
+    """What each run inserts into ``target`` or updates, given what the runs before it did.
+
+    ``stamps`` holds a row for each run.  A key has at most one row for each
+    run, so no key gathers more rows than there are runs.
+    """
+    kept = kept_columns(spec, target)
+    joined = batches.join(stored_rows(target, batches, spec, kept), KEY, "left").join(F.broadcast(stamps), RUN)
+    by_key = Window.partitionBy(KEY).orderBy(RUN)
+    stored = F.col(STORED_PREFIX + "key").isNotNull()
+    before = F.coalesce(F.lag("data_hash").over(by_key), F.col(STORED_PREFIX + "hash"))
+    first = lambda c: F.first(c).over(by_key) if c in joined.columns else F.lit(None)
+    found = joined.withColumns({"_before": before, **{
+        c: F.when(stored, F.col(STORED_PREFIX + c)).otherwise(first(c)) for c in kept}})
+    changed = found.where(F.col("_before").isNull() | (F.col("_before") != F.col("data_hash")))
+    return changed.select(*output_columns(spec, target), RUN, F.col("_before").isNull().alias("is_insert"))
+
+
+def replay(source: DataFrame, table: ChangeTable, spec: LoadSpec, contexts: list[RunContext], log: str, log_path: str) -> None:
+    """Load the intervals of ``contexts``, which must be in order, into ``table``."""
+    spark, started = source.sparkSession, time.monotonic()
+    first_run = table.last_run(spark) + 1
+    folder = table.new_version_path(f"runs-{first_run}")
+    days = days_of_runs(spark, contexts, first_run)
+    rows = interval_filter(source, contexts[0].bounds()[0], contexts[-1].bounds()[1], spec.ts_cols)
+    select_batches(rows, spec, days).write.parquet(f"{folder}/batches")
+    batches = spark.read.parquet(f"{folder}/batches")
+    if not spec.order_by:
+        assert_unique_keys(batches, [RUN, KEY])
+
+    target = table.read(spark)
+    aligned, target, _ = align_to_target(batches, target, spec)
+    stamps = spark.createDataFrame(
+        [(first_run + i, c.interval_start, c.interval_end, c.run_ts, c.job_id, c.run_ts, c.actor, c.run_ts, c.actor)
+         for i, c in enumerate(contexts)], RUNS)
+    changes = changes_of_runs(aligned, target, spec, stamps)
+    # One file for each run, or more where a run is large.
+    changes.hint("rebalance", RUN).write.partitionBy(RUN).parquet(f"{folder}/changes")
+
+    count = lambda condition, name: F.count(F.when(condition, 1)).alias(name)
+    written = spark.read.schema(changes.schema).parquet(f"{folder}/changes").groupBy(RUN).agg(
+        count(F.col("is_insert"), "inserted"), count(~F.col("is_insert"), "updated"))
+    selected = rows.groupBy(stamp_days(spec.ts_cols).alias("days")).count().select(
+        "days", "count", F.explode("days").alias("day")).join(F.broadcast(days), "day").dropDuplicates(["days", RUN]).groupBy(
+        RUN).agg(F.sum("count").alias("selected_rows"))
+    number = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    entries = stamps.join(selected, RUN, "left").join(batches.groupBy(RUN).agg(F.count("*").alias("keys")), RUN, "left").join(
+        written, RUN, "left").select(
+        "job_id", F.col("data_interval_start").alias("interval_start"), F.col("data_interval_end").alias("interval_end"), RUN,
+        *[number(F.col(c)).alias(c) for c in ("selected_rows", "inserted", "updated")],
+        number(F.col("keys") - number(F.col("inserted")) - number(F.col("updated"))).alias("unchanged"),
+        (F.lit(target.count()) + F.sum(number(F.col("inserted"))).over(Window.orderBy(RUN))).alias("table_rows"),
+        F.lit((time.monotonic() - started) / len(contexts)).alias("seconds"), F.current_timestamp().alias("recorded_at"),
+        F.lit(table.location(spark)).alias("table_version"))
+    group = folder.rsplit("/", 1)[1]
+    replace_in_table(entries.withColumn("pass", F.lit(group)), log, log_path, "pass", group)
+    table.add_runs(spark, f"{folder}/changes", range(first_run, first_run + len(contexts)), changes.drop("is_insert").schema)
+
+
+def log_name(table: ChangeTable) -> str:
+    return f"{table.name}_progress"
+
+
+def completed_intervals(spark: SparkSession, table: ChangeTable) -> DataFrame:
+    """The log's row for every interval that the table holds.
+
+    ``seconds`` is the interval's share of the time of its pass.
+    """
+    log = spark.table(log_name(table)).where(
+        (F.col("table_version") == table.location(spark)) & (F.col(RUN) <= table.last_run(spark)))
+    return deduplicate(log, [RUN], ["recorded_at"]).drop("table_version", "pass")
+
+
+def backfill(source: DataFrame, table: ChangeTable, spec: LoadSpec, contexts: Iterable[RunContext], log_path: str,
+             stop_after: int | None = None, together: int = 200) -> list[str]:
+    """Load ``contexts`` in order into ``table`` and return the jobs done; those that an earlier call completed are skipped.
+
+    The table must exist (create it empty first), so that every run filters.
+    Up to ``together`` intervals share a pass over their part of the source,
+    which is what a stop can lose; intervals that overlap have one each.
+    ``stop_after`` ends the call after that many intervals, as a stop would.
     """
-    contexts = list(contexts)
+    spark, contexts = source.sparkSession, list(contexts)
+    if not spec.ts_cols:
+        raise ValueError("a backfill needs the stamps that its intervals select by")
     for ctx in contexts:
-        ctx.validate(filtered=bool(spec.ts_cols))
+        ctx.validate(filtered=True)
     if not table.exists(spark):
         raise ValueError(f"{table.name} does not exist; a backfill starts from an existing table")
-    progress = progress_table(spark, progress_path, f"{table.namespace}.`{table.name.split('.')[1]}_progress`")
-    done = completed_intervals(spark, progress)
-    todo = [(i, c) for i, c in enumerate(contexts) if c.job_id not in done]
-    staged = None
-    if stage and todo and spec.ts_cols and _contiguous(contexts):
-        staged = stage_batches(source, spec, contexts, f"{progress_path}_batches")
-    results = []
-    for i, ctx in todo:
-        if stop_after is not None and len(results) >= stop_after:
-            break
-        ctx.validate(filtered=bool(spec.ts_cols))
-        selected = None
-        if staged is not None:
-            selected = staged.where(F.col("run") == i).drop("run")
-        result = load_table(spark, source, table, spec, ctx, selected=selected)
-        record_interval(spark, progress, ctx, result)
-        results.append(result)
-    return results
+    done = set()
+    if spark.catalog.tableExists(log_name(table)):
+        done = {r[0] for r in completed_intervals(spark, table).select("job_id").collect()}
+    todo = [c for c in contexts if c.job_id not in done][:stop_after]
+    size = together if in_order(contexts) else 1
+    for at in range(0, len(todo), size):
+        replay(source, table, spec, todo[at:at + size], log_name(table), log_path)
+    return [c.job_id for c in todo]

@@ -13,6 +13,7 @@ next state.  ``load_table`` runs it against a :class:`VersionedTable`:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -69,9 +70,9 @@ def prepare_batch(source: DataFrame, spec: LoadSpec, ctx: RunContext, filtered:
     return stamp_batch(select_batch(source, spec, ctx, filtered), ctx)
 
 
-def assert_unique_keys(batch: DataFrame) -> None:
+def assert_unique_keys(batch: DataFrame, key: Sequence[str] = (KEY,)) -> None:
     """Fail when a batch holds a key twice (without a version order, reruns would flip rows)."""
-    dup = batch.groupBy(KEY).count().where(F.col("count") > 1).limit(1).collect()
+    dup = batch.groupBy(*key).count().where(F.col("count") > 1).limit(1).collect()
     if dup:
         raise DuplicateKeyError(
             f"batch holds key hash {dup[0][KEY]} {dup[0]['count']} times; give LoadSpec.order_by"

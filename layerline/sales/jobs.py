@@ -17,7 +17,7 @@ from layerline.plans.backfill import backfill, daily_contexts
 from layerline.plans.incremental import initial_load, load_table
 from layerline.plans.results import Check, record_check_results
 from layerline.session import prepare, run_folder
-from layerline.sources.tables import PartitionedTable
+from layerline.sources.tables import ChangeTable, PartitionedTable
 
 
 def _utc(*args) -> _dt.datetime:
@@ -28,9 +28,8 @@ def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def _fresh(spark: SparkSession, job: str, namespace: str, name: str, root: str | None = None) -> PartitionedTable:
-    root = root or run_folder(spark, job)
-    table = PartitionedTable(f"{namespace}.{name}", f"{root}/{namespace}/{name}")
+def _fresh(spark: SparkSession, job: str, namespace: str, name: str) -> PartitionedTable:
+    table = PartitionedTable(f"{namespace}.{name}", f"{run_folder(spark, job)}/{namespace}/{name}")
     table.drop_definition(spark)
     return table
 
@@ -89,10 +88,11 @@ def events_backfill_days(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     events = _read(spark, data_dir, "events")
     root = run_folder(spark, "events_backfill_days")
-    table = _fresh(spark, "events_backfill_days", "psa_events", "user_event_state", root)
+    table = ChangeTable("psa_events.user_event_state", f"{root}/psa_events/user_event_state")
+    table.drop_definition(spark)
     contexts = daily_contexts(_dt.date(2024, 1, 1), _dt.date(2024, 1, 31), "ev_", "backfill")
     table.create_empty(spark, initial_load(events.limit(0), EVENTS, contexts[0]).schema)
-    backfill(spark, events, table, EVENTS, contexts, f"{root}/_progress")
+    backfill(events, table, EVENTS, contexts, f"{root}/_progress")
     return table.snapshot(spark)
 
 

@@ -12,7 +12,10 @@ descriptions live in the catalog and survive repointing.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -276,6 +279,8 @@ class PartitionedTable(VersionedTable):
 
 
 RUN = "run"
+#: Table property with the last run that compaction merged.
+MERGED = "merged_run"
 
 
 @dataclass(frozen=True)
@@ -308,25 +313,29 @@ class ChangeTable(VersionedTable):
         spark.catalog.refreshTable(self.name)
         return self._latest(spark.table(self.name), self.runs(spark))
 
+    def last_run(self, spark: SparkSession) -> int:
+        """Number of the latest run; compaction keeps it."""
+        merged = [int(r["value"]) for r in spark.sql(f"SHOW TBLPROPERTIES {_quote(self.name)}").collect() if r["key"] == MERGED]
+        return max([*self.runs(spark), *merged])
+
     def snapshot(self, spark: SparkSession) -> DataFrame:
         """The rows as of now, read by path: runs added later do not affect it."""
-        from pyspark.sql import functions as F
-
-        parts = None
-        for run in self.runs(spark):
-            part = spark.read.schema(self._row_schema(spark)).parquet(self._run_path(spark, run)).withColumn(RUN, F.lit(run))
-            parts = part if parts is None else parts.unionByName(part)
-        return self._latest(parts, self.runs(spark))
+        spark.catalog.refreshTable(self.name)
+        table, folders = spark.table(self.name), {}
+        for file in table.inputFiles():
+            run = unquote(file).rsplit("/", 1)[0]
+            folders.setdefault(run.rsplit("/", 1)[0], set()).add(run)
+        parts = [spark.read.schema(table.schema).option("basePath", base).parquet(*sorted(runs))
+                 for base, runs in folders.items()]
+        if not parts:
+            return table.drop(RUN).limit(0)
+        return self._latest(reduce(DataFrame.unionByName, parts), self.runs(spark))
 
     def _row_schema(self, spark: SparkSession):
         from pyspark.sql import types as T
 
         return T.StructType([f for f in spark.table(self.name).schema if f.name != RUN])
 
-    def _run_path(self, spark: SparkSession, run: int) -> str:
-        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(self.name)} PARTITION ({RUN}={run})").collect()
-        return [r["data_type"] for r in rows if r["col_name"] == "Location"][0]
-
     def _refresh(self, spark: SparkSession) -> None:
         columns = ", ".join(f"t.`{f.name}`" for f in self._row_schema(spark))
         spark.catalog.refreshTable(self.name)
@@ -357,16 +366,21 @@ class ChangeTable(VersionedTable):
     def add_rows(self, rows: DataFrame) -> str:
         """Add a run's inserted and updated rows; columns the table lacks are added to it."""
         spark = rows.sparkSession
-        run = max(self.runs(spark)) + 1
-        path = f"{self.new_version_path(f'run-{run}')}/{RUN}={run}"
-        rows.write.mode("errorifexists").parquet(path)
+        run = self.last_run(spark) + 1
+        folder = self.new_version_path(f"run-{run}")
+        rows.write.mode("errorifexists").parquet(f"{folder}/{RUN}={run}")
+        self.add_runs(spark, folder, [run], rows.schema)
+        return f"{folder}/{RUN}={run}"
+
+    def add_runs(self, spark: SparkSession, folder: str, runs: Iterable[int], schema) -> None:
+        """Register runs, in order, whose rows lie in ``folder`` as ``run=<number>``; one without rows needs no folder."""
         present = {c.lower() for c in spark.table(self.name).columns}
-        new = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name.lower() not in present]
+        new = [f"`{f.name}` {f.dataType.simpleString()}" for f in schema if f.name.lower() not in present]
         if new:
             spark.sql(f"ALTER TABLE {_quote(self.name)} ADD COLUMNS ({', '.join(new)})")
-        spark.sql(f"ALTER TABLE {_quote(self.name)} ADD PARTITION ({RUN}={run}) LOCATION {_sql_string(path)}")
+        parts = " ".join(f"PARTITION ({RUN}={run}) LOCATION {_sql_string(f'{folder}/{RUN}={run}')}" for run in runs)
+        spark.sql(f"ALTER TABLE {_quote(self.name)} ADD {parts}")
         self._refresh(spark)
-        return path
 
     def compact(self, spark: SparkSession) -> str:
         """Merge all runs into run 0.
@@ -378,8 +392,10 @@ class ChangeTable(VersionedTable):
         later = self.runs(spark)[1:]
         path = f"{self.new_version_path('compacted')}/{RUN}=0"
         self.snapshot(spark).write.mode("errorifexists").parquet(path)
+        spark.sql(f"ALTER TABLE {_quote(self.name)} SET TBLPROPERTIES ('{MERGED}'='{self.last_run(spark)}')")
         spark.sql(f"ALTER TABLE {_quote(self.name)} PARTITION ({RUN}=0) SET LOCATION {_sql_string(path)}")
-        for run in later:
-            spark.sql(f"ALTER TABLE {_quote(self.name)} DROP PARTITION ({RUN}={run})")
+        if later:
+            parts = ", ".join(f"PARTITION ({RUN}={run})" for run in later)
+            spark.sql(f"ALTER TABLE {_quote(self.name)} DROP {parts}")
         self._refresh(spark)
         return path
