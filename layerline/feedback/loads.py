@@ -8,6 +8,8 @@ the shared checkpoint folder.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from layerline.plans.incremental import (
     public_change_set,
 )
 from layerline.plans.layered import layered_load
+from layerline.plans.project import TableLoad, load_tables
 from layerline.session import prepare, run_folder
 from layerline.sources.tables import ChangeTable, VersionedTable, describe_columns, staging_view
 
@@ -291,3 +294,20 @@ def documented_psa_tables(spark: SparkSession, data_dir: str) -> DataFrame:
                specs.LOAD_0, description=PSA_DESCRIPTION, column_docs=PSA_COLUMN_DOCS)
     load_table(spark, source, table, specs.RESPONSES, specs.LOAD_1)
     return describe_columns(spark, table.name)
+
+
+def incremental_load_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two standard loads of all six persistent tables, side by side, with the counts of every load."""
+    prepare(spark)
+    job = "incremental_load_all_tables"
+    root = run_folder(spark, job)
+    tables = {"surveys": specs.SURVEYS, "survey_questions": specs.QUESTIONS, "contacts": specs.CONTACTS,
+              "distributions": specs.DISTRIBUTIONS, "survey_responses": specs.RESPONSES, "response_answers": specs.ANSWERS}
+
+    def source(name: str, ctx: RunContext) -> DataFrame:
+        rows = specs.read_raw(spark, data_dir, name)
+        return specs.stamped_before(rows, specs.SNAPSHOT_CUTOFF) if ctx == specs.LOAD_0 else rows
+
+    loads = [TableLoad(name, _table(spark, job, "psa_all", name, root), spec, partial(source, name))
+             for name, spec in tables.items()]
+    return load_tables(spark, loads, [specs.LOAD_0, specs.LOAD_1], "psa_all.load_summary", root).drop("error")

@@ -378,6 +378,91 @@ def record_check_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return record(spark, checks, ctx, "checks_survey.check_results", "checks_survey.check_samples", root)
 
 
+def check_result_history(spark: SparkSession, data_dir: str, folder: str | None = None,
+                         first: str = "2024-01-08", last: str = "2024-07-01") -> DataFrame:
+    """Weekly checks of new responses, kept from run to run, and how each rule's status changed.
+
+    Runs take place on the Mondays from ``first`` to ``last`` and judge the
+    rows recorded in the week before.  A call with the ``folder`` of an
+    earlier one adds to its results.
+    """
+    from layerline.plans.results import keep_results, with_changes
+    from layerline.session import run_folder
+
+    rules = response_value_rules()
+    rows = _raw(spark, data_dir, "survey_responses").withColumn("run_date", F.next_day(F.to_date("recorded_ts"), "Mon"))
+    weeks = rows.where(F.col("run_date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))).groupBy("run_date").agg(
+        F.count("*").alias("rows_checked"), *[F.count(F.when(broken, 1)).alias(name) for name, broken in rules.items()])
+    runs = spark.range(1).select(F.explode(F.expr(f"sequence(DATE'{first}', DATE'{last}', INTERVAL 7 DAYS)")).alias("run_date"))
+    count = lambda c: F.coalesce(c, F.lit(0))
+    found = runs.join(weeks, "run_date", "left").select("run_date", count(F.col("rows_checked")).alias("rows_checked"), F.explode(
+        F.array(*[F.struct(F.lit(name).alias("rule"), count(F.col(name)).alias("failures")) for name in rules])).alias("r"))
+    results = found.select("run_date", "r.rule", "rows_checked", "r.failures",
+                           F.when(F.col("r.failures") > 0, "fail").otherwise("pass").alias("status"))
+    root = folder or run_folder(spark, "check_result_history")
+    table = "checks_survey.response_rules"
+    if folder is None:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    keep_results(results, table, root)
+    return with_changes(spark.table(table)).select("run_date", "rule", "rows_checked", "failures", "status", "change")
+
+
+CHECK_RESULT_HISTORY_SQL = """
+WITH runs AS (SELECT CAST(d AS DATE) AS run_date FROM range(DATE '2024-01-08', DATE '2024-07-02', INTERVAL 7 DAY) t(d)),
+rules AS (SELECT unnest(['nps_range', 'csat_range', 'ces_range', 'progress_range', 'status_set', 'created_not_null',
+                         'end_after_start', 'finished_status']) AS rule),
+judged AS (SELECT run_date, [
+    nps_score NOT BETWEEN 0 AND 10, csat_score NOT BETWEEN 1 AND 5, ces_score NOT BETWEEN 1 AND 7,
+    progress NOT BETWEEN 0 AND 100, status NOT IN ('Complete', 'Partial', 'Screened Out'), created_ts IS NULL,
+    end_ts < start_ts, finished <> (status = 'Complete')] AS broken
+  FROM survey_responses JOIN runs ON CAST(recorded_ts AS DATE) >= run_date - 7 AND CAST(recorded_ts AS DATE) < run_date),
+counted AS (
+  SELECT run_date, rule, (SELECT count(*) FROM judged j WHERE j.run_date = runs.run_date) AS rows_checked,
+    (SELECT count(*) FROM judged j WHERE j.run_date = runs.run_date AND broken[list_position(['nps_range', 'csat_range',
+       'ces_range', 'progress_range', 'status_set', 'created_not_null', 'end_after_start', 'finished_status'], rule)]) AS failures
+  FROM runs, rules),
+marked AS (SELECT *, CASE WHEN failures > 0 THEN 'fail' ELSE 'pass' END AS status FROM counted)
+SELECT *, CASE WHEN status = lag(status, 1, 'pass') OVER (PARTITION BY rule ORDER BY run_date) THEN 'unchanged'
+               WHEN status = 'fail' THEN 'new_failure' ELSE 'fixed' END AS change
+FROM marked
+"""
+
+
+def reconcile_scores_with_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores that differ between the flat response export and its twin file of answers, or stand in one of them only."""
+    from layerline.operators.compare import compare_by_key
+
+    key = ["response_id", "survey_id", "file_name", "question_id"]
+    questions = latest_version(_raw(spark, data_dir, "survey_questions"), ["survey_id", "question_id"]).where(
+        F.col("question_type").isin("nps", "csat", "ces")).select("survey_id", "question_id", "question_type")
+    scores = F.create_map(*[x for t in ("nps", "csat", "ces") for x in (F.lit(t), F.col(f"{t}_score"))])
+    flat = specs.read_raw(spark, data_dir, "survey_responses").select(*key[:3], scores.alias("scores")).join(
+        questions, "survey_id").select(*key, F.element_at("scores", F.col("question_type")).cast("double").alias("score"))
+    answers = specs.read_raw(spark, data_dir, "response_answers").join(questions, ["survey_id", "question_id"]).select(
+        *key[:2], F.regexp_replace("file_name", r"_answers\.json\z", ".csv").alias("file_name"), "question_id",
+        F.col("answer_number").alias("score"))
+    found = compare_by_key(flat, answers, key).where("n_a > 0 AND NOT (a.score <=> b.score)").join(
+        questions, ["survey_id", "question_id"])
+    issue = F.when(F.col("a.score").isNull(), "only_in_answers").when(F.col("b.score").isNull(), "only_in_flat").otherwise("different")
+    return found.select("response_id", "file_name", "question_id", "question_type", F.col("a.score").cast("int").alias("flat_score"),
+                        F.col("b.score").alias("answer_number"), issue.alias("issue"))
+
+
+RECONCILE_SCORES_WITH_ANSWERS_SQL = """
+WITH q AS (SELECT * FROM survey_questions QUALIFY row_number() OVER (PARTITION BY survey_id, question_id
+    ORDER BY modified_ts DESC NULLS LAST, created_ts DESC NULLS LAST, file_name DESC NULLS LAST) = 1),
+f AS (SELECT DISTINCT r.response_id, r.survey_id, r.file_name, q.question_id, q.question_type,
+        CASE q.question_type WHEN 'nps' THEN nps_score WHEN 'csat' THEN csat_score ELSE ces_score END AS flat_score
+      FROM survey_responses r JOIN q USING (survey_id) WHERE q.question_type IN ('nps', 'csat', 'ces')),
+a AS (SELECT DISTINCT response_id, survey_id, question_id, file_name, answer_number FROM response_answers)
+SELECT f.response_id, f.file_name, f.question_id, f.question_type, f.flat_score, a.answer_number,
+  CASE WHEN f.flat_score IS NULL THEN 'only_in_answers' WHEN a.answer_number IS NULL THEN 'only_in_flat' ELSE 'different' END AS issue
+FROM f LEFT JOIN a ON a.response_id = f.response_id AND a.survey_id = f.survey_id AND a.question_id = f.question_id
+  AND a.file_name = regexp_replace(f.file_name, '\\.csv$', '_answers.json')
+WHERE f.flat_score IS DISTINCT FROM a.answer_number
+"""
+
+
 def quarantine_invalid_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split staged responses into fit rows (loaded) and a quarantine with the rules each breaks."""
     from layerline.feedback.loads import PSA_COLUMN_DOCS, PSA_DESCRIPTION

@@ -56,9 +56,10 @@ def check_tables_equal(a: DataFrame, b: DataFrame, cols: Sequence[str] | None =
     NULLs equal NULLs.  Rows are tagged ``a_only`` or ``b_only``.
     """
     cols = list(cols or a.columns)
-    a, b = a.select(*cols), b.select(*cols)
-    return (a.exceptAll(b).withColumn(side_col, F.lit("a_only"))
-            .unionByName(b.exceptAll(a).withColumn(side_col, F.lit("b_only"))))
+    counted = (a.select(*cols, F.lit(1).alias("_n")).union(b.select(*cols, F.lit(-1).alias("_n")))
+               .groupBy(*cols).agg(F.sum("_n").alias("_n")).where(F.col("_n") != 0))
+    side = F.when(F.col("_n") > 0, "a_only").otherwise("b_only")
+    return counted.select(*cols, side.alias(side_col), F.explode(F.sequence(F.lit(1), F.abs("_n"))).alias("_copy")).drop("_copy")
 
 
 def failed_rules(rules: Mapping[str, Column]) -> Column:

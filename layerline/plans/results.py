@@ -14,12 +14,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layerline.context import RunContext
 from layerline.functions.dates import timestamp_literal
-from layerline.sources.tables import replace_in_table
+from layerline.sources.tables import ensure_namespace, replace_in_table
 
 RESULT_COLUMNS = ("job_id", "run_ts", "table_name", "check_name", "status", "failures")
 
@@ -87,3 +87,26 @@ def record_check_results(
     for rows, table in ((results, results_table), (failure_samples(checks, ctx, sample_size), samples_table)):
         replace_in_table(rows, table, f"{root}/{table.replace('.', '/')}", "job_id", ctx.job_id)
     return spark.table(results_table).where(F.col("job_id") == ctx.job_id).select(*results.columns)
+
+
+def keep_results(results: DataFrame, table: str, root: str, run: str = "run_date") -> None:
+    """Store the results of one or more runs; a run that is repeated replaces its own."""
+    spark = results.sparkSession
+    namespace = table.split(".")[0]
+    ensure_namespace(spark, namespace, f"{root}/{namespace}.db")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in results.schema)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet PARTITIONED BY (`{run}`) "
+              f"LOCATION '{root}/{table.replace('.', '/')}'")
+    # With dynamic overwriting, only the partitions of these runs are replaced.
+    stored = results.select(*[c for c in results.columns if c != run], run)
+    stored.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+
+
+def with_changes(history: DataFrame, run: str = "run_date", rule: str = "rule") -> DataFrame:
+    """Add ``change`` to stored results: ``new_failure``, ``fixed`` or ``unchanged`` since the rule's run before.
+
+    Derived on reading, so it stays right when an earlier run is repeated.
+    """
+    before = F.lag("status", 1, "pass").over(Window.partitionBy(rule).orderBy(run))
+    changed = F.when(F.col("status") == before, "unchanged").when(F.col("status") == "fail", "new_failure").otherwise("fixed")
+    return history.withColumn("change", changed)

@@ -34,7 +34,7 @@ CASES = [
         "check_answer_questions", "check_response_surveys", "check_export_sequence_gaps",
         "check_overlapping_responses", "check_contact_version_order", "check_response_values",
         "check_answer_scale_ranges", "check_contact_strings", "check_comment_strings", "check_export_shape",
-        "check_survey_aggregates", "check_duration_outliers", "check_missing_response_days"]
+        "check_survey_aggregates", "check_duration_outliers", "check_missing_response_days", "check_result_history", "reconcile_scores_with_answers"]
 ] + [
     ("reports", name, "reports", name.upper() + "_SQL") for name in [
         "dedupe_response_exports", "dedupe_contact_versions", "union_response_sources",
