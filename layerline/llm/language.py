@@ -9,7 +9,6 @@ time in numpy, on a bounded sample of labelled texts.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -18,11 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from layerline.llm.store import drawn
+
 STRETCH = 128
 SIDE_BY_SIDE = 4096
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str | None) -> bool:
+    return text is not None and any(map(str.isalpha, text))
 
 
 def _direction(x: np.ndarray, table: np.ndarray, inner: np.ndarray, keep: list | None = None) -> Iterator[np.ndarray]:
@@ -105,7 +109,7 @@ def fit(samples: list[tuple[str, str]], steps: int = 250, batch: int = 256, leng
     """Train on ``(text, language)`` pairs, on stretches drawn from the whole of each text; every language is drawn alike."""
     by: dict[str, list[bytes]] = {}
     for text, lang in samples:
-        if text and _LETTER.search(text):
+        if has_letter(text):
             by.setdefault(lang, []).append(text.encode())
     if not by:
         return None
@@ -149,15 +153,16 @@ def probabilities(texts: Iterable[str | None], net: Network) -> np.ndarray:
     return total / np.maximum(1, [len(r) for r in raw])[:, None]
 
 
-def train(docs: DataFrame, learn: Column, text: str = "text", lang: str = "lang", per_language: int = 500) -> Network | None:
-    """Fit to about ``per_language`` texts of each language among the rows where ``learn`` holds, chosen by a hash."""
-    rows = docs.where(learn & F.col(lang).isNotNull())
-    counts = rows.groupBy(lang).count().collect()  # one row for each language
-    limit = F.lit(0)
-    for name, n in counts:
-        limit = F.when(F.col(lang) == name, int(min(1.0, per_language / n) * 1_000_000)).otherwise(limit)
-    drawn = rows.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < limit)
-    return fit(sorted((r[0] or "", r[1]) for r in drawn.select(text, lang).toLocalIterator()))
+def train(docs: DataFrame, learn: Column, text: str = "text", lang: str = "lang", key: str = "doc_id", per_language: int = 500) -> Network | None:
+    """Fit to about ``per_language`` texts of each language among the rows where ``learn`` holds, chosen by a hash of the key.
+
+    NULL texts and rows without a key teach nothing.
+    """
+    rows = docs.where(learn & F.col(lang).isNotNull() & F.col(text).isNotNull() & F.col(key).isNotNull()).select(key, text, lang)
+    samples = []
+    for name, n in rows.groupBy(lang).count().collect():  # one row for each language
+        samples += drawn(rows.where(F.col(lang) == name), per_language, n, key).select(text, lang).toLocalIterator()
+    return fit(sorted(map(tuple, samples)))
 
 
 def predictor(docs: DataFrame, net: Network | None):
@@ -167,7 +172,7 @@ def predictor(docs: DataFrame, net: Network | None):
     @pandas_udf("lang string, score double")
     def predicted(texts: pd.Series) -> pd.DataFrame:
         net, lang, score = shared.value, np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts))
-        some = [i for i, t in enumerate(texts) if net and t and _LETTER.search(t)]
+        some = [i for i, t in enumerate(texts) if net and has_letter(t)]
         if some:
             p = probabilities([texts.iloc[i] for i in some], net)
             lang[some] = np.array(net.languages, dtype=object)[p.argmax(axis=1)]

@@ -8,9 +8,10 @@ of all digits of a phone number at once, and dynamic programming chooses the
 boundaries and kinds of all spans together.
 
 A span must hold a digit, an ``@`` or a bracketed ``at`` or ``dot``, as masked
-addresses have.  Text farther than ``LONGEST`` chunks
-from one can't be part of a span, so only the surroundings are decoded, with
-the same result as decoding the whole text.
+addresses have.  Text farther than ``LONGEST`` chunks from one can't be part of
+a span, so only the surroundings are decoded, with the same result as decoding
+the whole text.  Texts of any length are read whole, in time that grows with
+their length.  Repeated rows have equal spans.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import functools
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -30,6 +32,10 @@ BASE = ("email", "ip", "card", "phone")
 KINDS = (*BASE, "account", "secret")
 #: An account number of 34 characters, the most there are, has nine groups of up to four.
 LONGEST = 9
+#: Chunks around a span that its score can depend on.
+CONTEXT = 2
+#: A chunk of more characters, such as an encoded image, isn't part of any span.
+LONGEST_CHUNK = 4_096
 
 #: Characters of an international bank account number, by country.
 IBAN_SIZES = {country: int(size) for size, countries in {
@@ -39,8 +45,11 @@ IBAN_SIZES = {country: int(size) for size, countries in {
     "27": "BI DJ FR GR IT MC MR SM", "28": "AL AZ BY CY DO GT HN HU LB NI PL SV",
     "29": "BR EG PS QA UA", "30": "JO KW MU YE", "31": "MT SC", "32": "LC", "33": "RU"}.items() for country in countries.split()}
 
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: Characters before the @ of an address, and the @ with what follows.
+_LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(\.[A-Za-z0-9-]+)+")
+#: Begins at the first digit of a run: if that can't begin an address, no later one of the run can.
+_IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: A digit, an @, or a bracketed "at" or "dot".  All begin with one set of characters, which is searched for fast.
@@ -60,7 +69,7 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     """``(kind, start, end)`` of what the fixed patterns find, by kind and start."""
     out = []
     if "@" in text:
-        out += [(0, *m.span()) for m in _emails(text)]
+        out += [(0, *span) for span in _emails(text)]
     if not _SIGN.search(text):
         return out
     out += [(1, *m.span()) for m in _IP.finditer(text) if all(int(p[-4:]) <= 255 and len(p.lstrip("0")) <= 3
@@ -74,18 +83,17 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return out
 
 
-def _emails(text: str) -> Iterator[re.Match]:
-    """Matches of the e-mail pattern; only chunks around an ``@`` are searched, as no match spans white space."""
-    at = text.find("@")
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """Leftmost addresses that don't overlap, found from each ``@``, so that the time doesn't depend on what stands between."""
+    free, at = 0, text.find("@")
     while at >= 0:
         start = at
-        while start and not text[start - 1].isspace():
+        while start > free and text[start - 1] in _LOCAL:
             start -= 1
-        end = at
-        while end < len(text) and not text[end].isspace():
-            end += 1
-        yield from _EMAIL.finditer(text, start, end)
-        at = text.find("@", end)
+        if start < at and (m := _DOMAIN.match(text, at)):
+            free = m.end()
+            yield start, free
+        at = text.find("@", max(at + 1, free))
 
 
 _CUES = {"phone": 0, "tel": 0, "call": 0, "mobile": 0, "fax": 0, "telefon": 0, "account": 1, "iban": 1, "ssn": 1,
@@ -127,8 +135,9 @@ def span_features(chunks: list[str], a: int, b: int) -> list[str]:
 def _candidates(chunks: list[str]) -> list[tuple[int, int]]:
     """Spans of up to ``LONGEST`` chunks that hold a sign of personal data."""
     signs = np.cumsum([0, *(bool(_SIGN.search(c)) for c in chunks)]).tolist()
+    huge = np.cumsum([0, *(len(c) > LONGEST_CHUNK for c in chunks)]).tolist()
     return [(a, b) for a in range(len(chunks)) for b in range(a + 1, min(len(chunks), a + LONGEST) + 1)
-            if signs[b] > signs[a]]
+            if signs[b] > signs[a] and huge[b] == huge[a]]
 
 
 class SpanModel:
@@ -299,34 +308,34 @@ def added_spans(text: str, known: list[tuple[int, int, int]], model: SpanModel)
 
 
 def _surroundings(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Runs of chunks, as positions, that lie within ``LONGEST`` chunks of a sign of personal data."""
+    """Runs of chunks, as positions, that spans with a sign of personal data and their context can reach."""
+    margin = LONGEST + CONTEXT
+    following = lambda at: [m.span() for m in islice(_CHUNK.finditer(text, at), margin)]
     run: list[tuple[int, int]] = []
     at = 0
     while (sign := _SIGN.search(text, at)) is not None:
         start = sign.start()
-        while start > at and not text[start - 1].isspace():
+        while start > at and text[start - 1] not in " \t\n\r\v\f":
             start -= 1
         # The chunks before it, looked for in a stretch that is widened as needed.
-        reach, before = 64, []
+        reach, before = 128, []
         while True:
             low = max(at, start - reach)
             before = [m.span() for m in _CHUNK.finditer(text, low, start)]
-            if low == at or len(before) > LONGEST + 2:
+            if low == at or len(before) > 2 * margin + 1:
                 break
             reach *= 4
         if low > at:
             before = before[1:]  # may be cut
-        if run and len(before) > LONGEST + 2:
-            yield run
+        if run and len(before) > 2 * margin:  # no span reaches from one sign towards the other
+            yield run + following(at)
             run = []
-        run += before[-LONGEST - 2:]
+        run += before if run else before[-margin:]
         word = _CHUNK.search(text, start)
         run.append(word.span())
         at = word.end()
     if run:
-        after = _CHUNK.finditer(text, at)
-        run += [m.span() for m, _ in zip(after, range(LONGEST))]
-        yield run
+        yield run + following(at)
 
 
 def all_spans(text: str | None, model: SpanModel) -> tuple[list, list]:

@@ -208,7 +208,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     with a NULL key counts as later than all others and removes nothing.
     """
     blocks = pack(docs, key, text, "repeats-blocks")
-    of = lambda keys: np.array([NO_KEY if k is None or k != k else int(k) for k in keys], dtype=np.int64)
+    of = lambda keys: np.array([NO_KEY if k is None else k for k in keys], dtype=np.int64)
 
     buckets = blocks.count() // BLOCKS_PER_BUCKET + 1
 
@@ -302,7 +302,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             part = gone[a:b]
             rows.append((b - a, int(part.sum()), int((part[1:] & ~part[:-1]).sum()) + bool(b > a and part[0]), raw[a:b][~part].tobytes()))
         out = pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
-        out.insert(0, "key", pd.array([None if k is None or k != k else int(k) for k in keys], dtype="Int64"))
+        out.insert(0, "key", pd.array(keys, dtype="Int64"))
         return out
 
     return with_facts(blocks, facts, remaining, "key long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("key", key)

@@ -150,34 +150,37 @@ def links(nodes: DataFrame, max_bits: int) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3,
                     max_bits: int = 3) -> DataFrame:
-    """``key``, ``fingerprint`` (signed 64-bit) and ``component_id`` for every row of ``docs``.
+    """``key``, ``fingerprint`` (signed 64-bit), ``component_id`` and ``component`` for every row of ``docs``.
 
     ``component_id`` is the least key that can be reached over links of at
-    most ``max_bits`` differing bits.  Texts that are NULL, empty or without
-    words have fingerprint zero and are linked like others.  Rows with a NULL
-    key take part through rows of equal fingerprint; where there is none,
-    their component is NULL.  Repeated rows get equal results.
+    most ``max_bits`` differing bits, NULL where no row reached has a key.
+    ``component`` names every group by its least fingerprint.  Texts that are
+    NULL, empty or without words have fingerprint zero and are linked like
+    others; long ones are read whole.  Repeated rows get equal results.
     """
     prints = saved(docs.select(F.col(key).alias("id"), fingerprints(shingle)(F.col(text)).alias("fingerprint")),
                    "simhash-prints")
-    nodes = saved(prints.groupBy("fingerprint").agg(F.min("id").alias("id")).where("id is not null"), "simhash-nodes")
-    found = components(links(nodes, max_bits))
-    named = nodes.join(found.withColumnRenamed("node", "id"), "id", "left").select(
-        "fingerprint", F.coalesce("component", "id").alias("component_id"))
-    return prints.join(named, "fingerprint", "left").select(F.col("id").alias(key), "fingerprint", "component_id")
+    # Fingerprints are linked, not keys, so that those which only rows without a key have can lead from one to another.
+    nodes = saved(prints.groupBy("fingerprint").agg(F.min("id").alias("least")), "simhash-nodes")
+    found = components(links(nodes.select(F.col("fingerprint").alias("id"), "fingerprint"), max_bits))
+    grouped = saved(nodes.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component")), "simhash-groups")
+    named = grouped.join(grouped.groupBy("component").agg(F.min("least").alias("component_id")), "component").select(
+        "fingerprint", "component_id", "component")
+    return prints.join(named, "fingerprint", "left").select(F.col("id").alias(key), "fingerprint", "component_id", "component")
 
 
 def keep_first(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     """``docs`` with one row of each group of near duplicates: the one with the least key.
 
-    Of repeated rows with that key one stays.  Rows with a NULL key stay only
-    where no row with a key has their fingerprint, one for each fingerprint.
+    Of repeated rows with that key one stays.  Where no row of a group has a
+    key, one with the least fingerprint stays.
     """
     text, shingle = options.get("text", "text"), options.get("shingle", 3)
     found = near_duplicates(docs, key, **options)
     first = found.where(F.col(key) == F.col("component_id")).select(F.col(key).alias("first")).distinct()
     keyed = docs.join(first, docs[key] == first["first"], "left_semi").dropDuplicates([key])
-    alone = found.where("component_id is null").select(F.col("fingerprint").alias("alone")).distinct()
+    alone = found.where("component_id is null").select(F.col("component").alias("alone")).distinct()
     unkeyed = docs.where(F.col(key).isNull()).withColumn("_fingerprint", fingerprints(shingle)(F.col(text)))
     unkeyed = unkeyed.join(alone, F.col("_fingerprint") == F.col("alone"), "left_semi").dropDuplicates(["_fingerprint"])
     return keyed.unionByName(unkeyed.drop("_fingerprint"))

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, IntegerType
 
+from layerline.llm.store import drawn
+
 BITS = 20
 
 _LETTERS = bytes(b if 97 <= b <= 122 or b > 127 else 32 for b in bytes(range(256)).lower())
@@ -99,20 +101,14 @@ def train(docs: DataFrame, labels: DataFrame, learn: Column, key: str = "doc_id"
     """
     marks = labels.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("key")).agg(F.max("toxic").alias("toxic"))
     rows = docs.where(learn & F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
-    known = docs.where(learn).select(F.col(key).alias("key")).join(marks, "key").agg(
-        F.count("toxic"), F.sum("toxic")).first()
-    toxic_count = int(known[1] or 0)
-    if not toxic_count:
-        return np.zeros(1 << BITS, dtype=np.float32), -5.0
-    prior = min(0.9, toxic_count / known[0])
-    chosen = lambda share: F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < int(min(1.0, share) * 1_000_000)
-    total = docs.where(learn).count()
-    toxic_keys = marks.where("toxic = 1").where(chosen(max_toxic / toxic_count)).select("key")
+    labelled, toxic_count = rows.select("key").join(marks, "key").agg(F.count("toxic"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     collect = lambda df: [np.array(r[0], dtype=np.int64) for r in df.select(numbers_of("text")).toLocalIterator()]
     # About max_toxic keys, so they go to the texts and not the texts to them.
-    toxic = collect(rows.join(F.broadcast(toxic_keys), "key", "left_semi"))
-    return fit(toxic, collect(rows.where(chosen(max_unlabelled / total))), prior) if toxic else (
-        np.zeros(1 << BITS, dtype=np.float32), -5.0)
+    toxic_keys = drawn(marks.where("toxic = 1"), max_toxic, int(toxic_count), "key").select("key")
+    toxic = collect(rows.join(F.broadcast(toxic_keys), "key", "left_semi").limit(2 * max_toxic + 100)) if toxic_count else []
+    if not toxic:
+        return np.zeros(1 << BITS, dtype=np.float32), -5.0
+    return fit(toxic, collect(drawn(rows, max_unlabelled, rows.count(), "key")), min(0.9, toxic_count / labelled))
 
 
 def scorer(docs: DataFrame, model: tuple[np.ndarray, float]):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from layerline.llm import (contamination, language, licenses, mixing, pii, quality, repeats, scoring, simhash,
                            toxicity)
 from layerline.llm.components import components
+from layerline.llm.store import drawn
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string, epoch string"
 
@@ -119,13 +120,50 @@ def test_common_prefixes():
 
 
 def test_subwords_of_words_don_t_depend_on_their_neighbours():
-    tokenizer = scoring.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    words = ["plain", "it's", "a\u00a0", "\u00a0b", "\u3000", "12,5", "\u00e9t\u00e9", "\u0120", "<|endoftext|>"]
-    tokenizer.encode_special_tokens = True
-    subwords = scoring.Subwords(tokenizer, [" ".join(words)])
-    together = subwords.of([[w.encode() for w in words]])[0]
-    alone = [i for w in words for i in subwords.numbers[tokenizer.encode(" " + w, add_special_tokens=False).ids]]
-    assert together.tolist() == alone + [0]
+    subwords = scoring.Subwords(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    words = [w.encode() for w in ["plain", "it's", "a\u00a0", "\u00a0b", "\u3000", "12,5", "\u00e9t\u00e9", "\u0120", "<|endoftext|>"]]
+    alone = [subwords.of([w]).tolist() for w in words]
+    assert all(subwords.begins[ids].tolist() == [True] + [False] * (len(ids) - 1) for ids in alone)
+    ids, bounds = subwords.of_texts([words[:4], [], words[4:], []])
+    end = [subwords.end]
+    parts = [sum(alone[:4], []) + end, end, sum(alone[4:], []) + end, end]
+    assert ids.tolist() == sum(parts, []) and bounds.tolist() == np.cumsum([0, *map(len, parts)]).tolist()
+    counted = subwords.count(Counter({w: k for k, w in enumerate(words)}))
+    assert counted.tolist() == np.bincount(sum([ids * k for k, ids in enumerate(alone)], []), minlength=subwords.end + 1).tolist()
+
+
+def plain_attention_scores(model, texts):
+    """Log10 probability of each text by the definition: one subword at a time, from ``forward``'s probabilities."""
+    attention, numbers, within = model
+    found = []
+    for ids in texts:
+        own, total = numbers[ids], 0.0
+        for i in range(len(own)):
+            start = i // scoring.STRIDE * scoring.STRIDE - scoring.CONTEXT
+            given = [(own[j - 1] if j else 0) if j >= 0 else None for j in range(start, i + 1)]
+            seen = np.array([g for g in given if g is not None])
+            tokens = np.zeros((1, scoring.WINDOW), np.int32)
+            text = np.zeros((1, scoring.WINDOW), np.int64)
+            tokens[0, :len(seen)] = seen
+            p = attention.forward(tokens, text, 0)[-1][0, len(seen) - 1]
+            total += np.log10(p[attention.classes[own[i]]]) + within[ids[i]]
+        found.append(total)
+    return found
+
+
+def test_attention_scores_match_a_plain_version():
+    subwords = scoring.Subwords(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    draw = random.Random(1)
+    texts = [" ".join(draw.choices("the old houses stand beside a quiet river (1990)".split(), k=n)) for n in (40, 0, 1, 90, 7, 33) * 5]
+    words = [t.encode().split() for t in texts]
+    counts = subwords.count(Counter(w for t in words for w in t))
+    counts[-1] = len(texts)
+    model = scoring.fit(texts, subwords, counts, steps=30)
+    ids, bounds = subwords.of_texts(words)
+    by_word = model[0].score(ids, bounds, *model[1:])
+    begins = np.cumsum([0, *[len(t) + 1 for t in words]])[:-1]
+    alone = plain_attention_scores(model, [ids[a:b] for a, b in zip(bounds[:6], bounds[1:])])
+    assert np.add.reduceat(by_word, begins)[:6] == pytest.approx(alone, rel=1e-4)
 
 
 def test_simhash_links_match_brute_force():
@@ -159,6 +197,72 @@ def test_documents_without_a_key_are_kept(spark):
     assert sorted((str(r["doc_id"]), r["text"]) for r in mixed.collect()) == expected
 
 
+def test_links_lead_through_documents_without_a_key(spark, monkeypatch):
+    """Made-up fingerprints, 2 bits apart in a row; only the ends have a key, beyond what a double can hold."""
+    monkeypatch.setattr(simhash, "fingerprints", lambda shingle: lambda text: text.cast("long"))
+    rows = [(2**60 + 3, "0"), (None, "3"), (None, "15"), (2**60 + 1, "63"), (None, "-1"), (None, "-2"), (None, "-2")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["fingerprint"]: r["component_id"] for r in simhash.near_duplicates(docs).collect()}
+    assert found == {0: 2**60 + 1, 3: 2**60 + 1, 15: 2**60 + 1, 63: 2**60 + 1, -1: None, -2: None}
+    assert sorted(str(r["doc_id"]) for r in simhash.keep_first(docs).collect()) == [str(2**60 + 1), "None"]
+
+
+def test_large_keys_beside_missing_ones(spark):
+    docs = spark.createDataFrame([(2**60 + 1, "x" * 60), (None, "y"), (2**60 + 3, "x" * 60)], "doc_id long, text string")
+    assert {(r["doc_id"], r["n_removed"]) for r in repeats.remove_repeats(docs).collect()} == {(2**60 + 1, 0), (None, 0), (2**60 + 3, 60)}
+    assert {r["doc_id"] for r in scoring.score_texts(docs, F.lit(True)).collect()} == {2**60 + 1, None, 2**60 + 3}
+
+
+def test_samples_of_huge_tables_are_not_empty(spark):
+    rows = spark.range(200_000)
+    share = 100_000 / 10**11  # as if the table had a million times as many rows
+    assert drawn(rows, 100_000, 10**11, "id").count() <= 5 + 10 * share * 200_000
+    assert "<" in str(drawn(rows, 1_500, 10**11, "id")._jdf.queryExecution().optimizedPlan())
+    assert 800 < drawn(rows, 1_000, 200_000, "id").count() < 1_200
+    assert drawn(spark.range(100_000).select(F.lit(1).alias("id")), 10, 100, "id").count() <= 120
+    assert drawn(rows, 10, 5, "id").count() == 200_000
+
+
+def test_addresses_match_their_pattern():
+    draw = random.Random(8)
+    email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    ip = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    for _ in range(3000):
+        text = "".join(draw.choices("ab@@.._ 1", k=draw.randrange(25)))
+        assert list(pii._emails(text)) == [m.span() for m in email.finditer(text)]
+        text = "".join(draw.choices("12.. ", k=draw.randrange(25)))
+        assert [m.span() for m in pii._IP.finditer(text)] == [m.span() for m in ip.finditer(text)]
+
+
+def test_surroundings_decode_like_the_whole_text():
+    draw, model = random.Random(9), pii.trained()
+    parts = [" ".join(chunks) for chunks, _ in pii.examples(150, seed=5)]
+    for _ in range(60):
+        text = "".join(p + draw.choice([" ", "\n"]) + "some plain words without it " * draw.randrange(9) for p in draw.choices(parts, k=4))
+        places = [m.span() for m in pii._CHUNK.finditer(text)]
+        whole = [(k, places[a][0], places[b - 1][1]) for k, a, b in model.decode([text[a:b] for a, b in places])]
+        found = [(k, run[a][0], run[b - 1][1]) for run in pii._surroundings(text) for k, a, b in model.decode([text[x:y] for x, y in run])]
+        assert found == whole
+
+
+def test_masked_address_with_a_number_far_behind():
+    text = "write to jane.doe (at) example (dot) com " + "and then some plain words " * 4 + "in 2024"
+    assert pii.masked(text, pii.trained()).startswith("write to <EMAIL> and then")
+
+
+def test_long_runs_take_little_time():
+    import time
+
+    model = pii.trained()
+    for text in ("7" * 1_000_000, "a" * 1_000_000 + "@", "a@" * 300_000, "1." * 300_000, "+1 " * 100_000):
+        started = time.process_time()
+        pii.base_spans(text)
+        assert time.process_time() - started < 2
+    started = time.process_time()
+    assert pii.masked("7" * 1_000_000, model) == "7" * 1_000_000
+    assert time.process_time() - started < 2
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     found = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))
