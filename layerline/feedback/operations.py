@@ -38,6 +38,19 @@ def incremental_load_dropped_column(spark: SparkSession, data_dir: str) -> DataF
     return table.snapshot(spark).select(*columns)
 
 
+def incremental_load_nested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two standard loads, the first from exports whose geo had two fields: the table's geo gains the others."""
+    source = _raw(spark, data_dir, "survey_responses")
+    name = "responses_nested"
+    spec = specs.RESPONSES.with_columns(data_cols=("survey_id", "status", "tags", "geo", "file_name"))
+    table = ChangeTable(f"psa_survey.{name}", f"{run_folder(spark, name)}/psa_survey/{name}")
+    table.drop_definition(spark)
+    older = source.withColumn("geo", F.when(F.col("geo").isNotNull(), F.struct("geo.country_code", "geo.region")))
+    load_table(spark, specs.stamped_before(older, specs.SNAPSHOT_CUTOFF), table, spec, specs.LOAD_0)
+    load_table(spark, source, table, spec, specs.LOAD_1)
+    return table.snapshot(spark)
+
+
 def incremental_load_responses_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two standard loads, each seeing only files landed by then, and a rerun of the days whose files came late."""
     landed = _raw(spark, data_dir, "response_files").select("file_name", "landed_ts")

@@ -14,6 +14,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Stand-in for NULL inside the hash input (the value the surrogate-key
 # convention of the load template uses).
@@ -53,9 +54,14 @@ def surrogate_key(cols: Iterable[str | Column]) -> Column:
     return _md5(list(cols))
 
 
-def data_hash(cols: Iterable[str | Column]) -> Column:
-    """MD5 hex of the tracked payload; a difference means the row changed."""
-    return _md5(list(cols))
+def data_hash(cols: Iterable[str | Column], schema: T.StructType | None = None) -> Column:
+    """MD5 hex of the tracked payload; a difference means the row changed.
+
+    With the ``schema``, nested columns are hashed as JSON, which shows where
+    each of their values ends.
+    """
+    nested = {f.name for f in schema or () if isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType))}
+    return _md5([F.to_json(c, {"ignoreNullFields": "false"}) if c in nested else c for c in cols])
 
 
 def prefixed_hash(cols: Iterable[str | Column]) -> Column:

@@ -33,7 +33,7 @@ def stored_rows(target: DataFrame, batch: DataFrame, spec: LoadSpec, carry: Sequ
     reduced = target.join(batch.select(KEY), KEY, "left_semi")
     cols = [
         F.col(KEY),
-        data_hash(spec.data_cols).alias(STORED_PREFIX + "hash"),
+        data_hash(spec.data_cols, target.schema).alias(STORED_PREFIX + "hash"),
         F.lit(True).alias(STORED_PREFIX + "key"),
         F.col("modified_ts").alias(STORED_PREFIX + "modified_ts"),
         F.col("modified_by").alias(STORED_PREFIX + "modified_by"),
@@ -86,7 +86,7 @@ def changed_records(batch: DataFrame, target: DataFrame, spec: LoadSpec) -> Data
     """
     stored = target.join(batch.select(KEY), KEY, "left_semi").select(
         F.col(KEY),
-        data_hash(spec.data_cols).alias("stored_hash"),
+        data_hash(spec.data_cols, target.schema).alias("stored_hash"),
         *[F.col(c).alias("stored_" + c) for c in spec.data_cols],
     )
     return batch.join(stored, KEY, "inner").where(F.col("stored_hash") != F.col("data_hash"))

@@ -85,7 +85,8 @@ def select_batches(rows: DataFrame, spec: LoadSpec, days: DataFrame) -> DataFram
     keyed = apply_casts(tagged, spec.casts).withColumn(KEY, surrogate_key(spec.key_cols))
     if spec.order_by:
         keyed = deduplicate(keyed, [RUN, KEY], spec.order_by)
-    return project_business_columns(keyed, [*spec.business_cols, KEY, RUN]).withColumn("data_hash", data_hash(spec.data_cols))
+    batches = project_business_columns(keyed, [*spec.business_cols, KEY, RUN])
+    return batches.withColumn("data_hash", data_hash(spec.data_cols, batches.schema))
 
 
 def changes_of_runs(batches: DataFrame, target: DataFrame, spec: LoadSpec, stamps: DataFrame) -> DataFrame:

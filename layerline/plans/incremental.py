@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from layerline.context import LoadSpec, RunContext
 from layerline.functions.hashing import data_hash, surrogate_key
 from layerline.operators.changes import KEY, STORED_PREFIX, detect_changes
-from layerline.operators.merge import append_new_columns, merge_preserve_columns, merge_upsert
+from layerline.operators.merge import append_new_columns, merge_preserve_columns, merge_upsert, merged_type, to_type
 from layerline.operators.projection import (
     AUDIT_COLUMNS,
     apply_casts,
@@ -57,7 +57,7 @@ def select_batch(source: DataFrame, spec: LoadSpec, ctx: RunContext | None, filt
         # then already partitioned for the join with the stored rows.
         df = deduplicate(df, [KEY], spec.order_by)
     df = project_business_columns(df, [*spec.business_cols, KEY])
-    return df.withColumn("data_hash", data_hash(spec.data_cols))
+    return df.withColumn("data_hash", data_hash(spec.data_cols, df.schema))
 
 
 def stamp_batch(batch: DataFrame, ctx: RunContext) -> DataFrame:
@@ -104,22 +104,31 @@ def align_to_target(batch: DataFrame, target: DataFrame, spec: LoadSpec) -> tupl
     """Make batch and target comparable before hashing.
 
     Batch columns are cast to the stored types (a value stored in another type
-    would otherwise look changed on every run), and tracked columns the target
-    lacks are added to it as typed NULLs so stored rows can be rehashed.
+    would otherwise look changed on every run), and tracked columns or nested
+    fields the target lacks are added to it as typed NULLs so stored rows can
+    be rehashed.
     """
-    stored_types = {f.name.lower(): f.dataType for f in target.schema}
-    casts = {}
+    stored_types = {f.name.lower(): f for f in target.schema}
+    casts, wider, added = {}, {}, []
     for f in batch.schema:
-        t = stored_types.get(f.name.lower())
-        if t is not None and f.name in spec.business_cols and t != f.dataType:
-            casts[f.name] = F.col(f.name).cast(t)
+        if f.name not in spec.business_cols:
+            continue
+        stored = stored_types.get(f.name.lower())
+        if stored is None:
+            added.append((f.name, f.dataType))
+            continue
+        both = merged_type(stored.dataType, f.dataType)
+        if both.simpleString() != f.dataType.simpleString():
+            casts[f.name] = to_type(F.col(f.name), f.dataType, both)
+        if both.simpleString() != stored.dataType.simpleString():
+            wider[stored.name] = to_type(F.col(stored.name), stored.dataType, both)
     if casts:
         batch = batch.withColumns(casts)
-        batch = batch.withColumn("data_hash", data_hash(spec.data_cols))
-    added = [(f.name, f.dataType) for f in batch.schema
-             if f.name in spec.business_cols and f.name.lower() not in stored_types]
-    target = append_new_columns(target, added)
-    return batch, target, [name for name, _ in added]
+    if casts or wider:
+        batch = batch.withColumn("data_hash", data_hash(spec.data_cols, batch.schema))
+    if wider:
+        target = target.withColumns(wider)
+    return batch, append_new_columns(target, added), [name for name, _ in added] + list(wider)
 
 
 def change_set(batch: DataFrame, target: DataFrame, spec: LoadSpec, newer=None, carry_extra=()) -> DataFrame:

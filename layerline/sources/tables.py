@@ -378,10 +378,31 @@ class ChangeTable(VersionedTable):
         new = [f"`{f.name}` {f.dataType.simpleString()}" for f in schema if f.name.lower() not in present]
         if new:
             spark.sql(f"ALTER TABLE {_quote(self.name)} ADD COLUMNS ({', '.join(new)})")
+        types = {f.name.lower(): f.dataType for f in schema}
+        if any(types.get(f.name.lower(), f.dataType).simpleString() != f.dataType.simpleString() for f in self._row_schema(spark)):
+            self._redefine(spark, types)
         parts = " ".join(f"PARTITION ({RUN}={run}) LOCATION {_sql_string(f'{folder}/{RUN}={run}')}" for run in runs)
         spark.sql(f"ALTER TABLE {_quote(self.name)} ADD {parts}")
         self._refresh(spark)
 
+    def _redefine(self, spark: SparkSession, types: dict) -> None:
+        """Give columns the ``types`` that hold their new nested fields; stored files stay, and read NULL there.
+
+        The catalog can't change such a type in place, so the definition is
+        replaced by one over the same files.
+        """
+        places = {run: [r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(self.name)} PARTITION ({RUN}={run})")
+                        .collect() if r["col_name"] == "Location"][0] for run in self.runs(spark)}
+        location, last, (comment, docs) = self.location(spark), self.last_run(spark), self.comments(spark)
+        columns = ", ".join(f"`{f.name}` {types.get(f.name.lower(), f.dataType).simpleString()}" + (
+            f" COMMENT {_sql_string(docs[f.name])}" if f.name in docs else "") for f in self._row_schema(spark))
+        self.drop_definition(spark)
+        spark.sql(f"CREATE TABLE {_quote(self.name)} ({columns}, {RUN} int) USING parquet PARTITIONED BY ({RUN}) "
+                  f"LOCATION {_sql_string(location)}" + (f" COMMENT {_sql_string(comment)}" if comment else "")
+                  + f" TBLPROPERTIES ('{MERGED}'='{last}')")
+        spark.sql(f"ALTER TABLE {_quote(self.name)} ADD " + " ".join(
+            f"PARTITION ({RUN}={run}) LOCATION {_sql_string(place)}" for run, place in places.items()))
+
     def compact(self, spark: SparkSession) -> str:
         """Merge all runs into run 0.
 

@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from layerline.context import LoadSpec
 from layerline.operators.checks import check_sequence_gaps
 from layerline.operators.monitors import with_baseline
 from layerline.operators.similarity import near_duplicate_groups
@@ -12,7 +13,7 @@ from layerline.plans.incremental import load_table
 from layerline.plans.results import Check, record_check_results
 from layerline.session import run_folder
 from layerline.sources.files import relative_file
-from layerline.sources.tables import ChangeTable
+from layerline.sources.tables import ChangeTable, VersionedTable
 from tests.helpers import EDGE_SCHEMA, ts
 from tests.test_incremental import RUN0, RUN1
 from tests.test_incremental import SPEC as spec
@@ -57,6 +58,26 @@ def test_column_that_the_source_lost_keeps_its_values(spark):
     assert {(r["k1"], r["v"], r["score"]) for r in table.read(spark).collect()} == {("1", "new", 7), ("2", "y", None)}
 
 
+def test_fields_inside_a_column_are_added(spark):
+    old = "k string, place struct<a:int>, tags array<string>, created_ts timestamp, modified_ts timestamp"
+    new = old.replace("a:int", "b:struct<c:int>,a:int")
+    nested = LoadSpec(key_cols=("k",), data_cols=("place", "tags"), order_by=("modified_ts",))
+    at = (ts(2024, 1, 2), ts(2024, 1, 2))
+    first = spark.createDataFrame([("1", (1,), ["x"], *at), ("2", None, None, *at), ("3", (3,), ["x, y"], *at), ("4", (4,), [], *at)], old)
+    then = spark.createDataFrame([("1", (None, 1), ["x"], *at), ("2", None, [], *at), ("3", (None, 3), ["x", "y"], *at), ("5", ((7,), 5), None, *at)], new)
+    for table in (_table(spark, "nested"), VersionedTable("test_ns.nested_v", f"{run_folder(spark, 'test-nested')}/v")):
+        table.drop_definition(spark)
+        load_table(spark, first, table, nested, RUN0, description="about places")
+        result = load_table(spark, then, table, nested, RUN1)
+        assert (result.inserted, result.updated) == (1, 2)  # the first row's fields are equal, and NULL where they are new
+        for df in (table.read(spark), table.snapshot(spark)):
+            assert {(r["k"], r["place"], "-" if r["tags"] is None else tuple(r["tags"])) for r in df.collect()} == {
+                ("1", (1, None), ("x",)), ("2", None, ()), ("3", (3, None), ("x", "y")), ("4", (4, None), ()), ("5", (5, (7,)), "-")}
+        assert table.comments(spark)[0] == "about places"
+        load_table(spark, then, table, nested, RUN1)
+        assert table.read(spark).count() == 5
+
+
 def test_constant_series_has_no_anomaly(spark):
     rows = [(ts(2024, 1, d), "all", "share", 0.1) for d in range(1, 11)]
     series = spark.createDataFrame(rows, "bucket_start timestamp, dimension string, metric string, value double")
