@@ -95,15 +95,16 @@ def launch_baseline(current: T.StructType) -> T.StructType:
     return T.StructType(fields)
 
 
-def detect_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Columns added, removed or retyped since the stored baseline; the current schema becomes the next baseline."""
-    responses = _responses(spark, data_dir)
-    folder = run_folder(spark, "detect_schema_changes")
-    baseline_path = f"{folder}/baseline_schema"
-    store_schema(spark, launch_baseline(responses.schema), baseline_path)
-    baseline = load_schema(spark, baseline_path)
-    changes = schema_changes_frame(spark, responses.schema, baseline)
-    store_schema(spark, responses.schema, f"{folder}/next_baseline_schema")
+def detect_schema_changes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Columns added, removed or retyped since the stored baseline; the current schema becomes the next baseline.
+
+    The first run in a ``folder`` compares with the schema agreed at launch,
+    a later one with the schema that the run before it saw.
+    """
+    current = _responses(spark, data_dir).schema
+    path = f"{folder or run_folder(spark, 'detect_schema_changes')}/baseline_schema"
+    changes = schema_changes_frame(spark, current, load_schema(spark, path) or launch_baseline(current))
+    store_schema(spark, current, path)
     return changes
 
 

@@ -347,7 +347,7 @@ SELECT * FROM (VALUES ('duration_seconds', 'type_mismatch', 'int', 'bigint'),
 
 
 def record_check_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the standard raw-export checks as job chk_1 and append results and samples."""
+    """Run the standard raw-export checks as job chk_1; results and samples join those of other jobs."""
     from layerline.context import RunContext
     from layerline.plans.results import Check
     from layerline.plans.results import record_check_results as record
@@ -373,8 +373,6 @@ def record_check_results(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     ctx = RunContext(specs.utc(2024, 7, 1, 6), None, None, "chk_1", "checks")
     root = run_folder(spark, "record_check_results")
-    for name in ("checks_survey.check_results", "checks_survey.check_samples"):
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
     return record(spark, checks, ctx, "checks_survey.check_results", "checks_survey.check_samples", root)
 
 

@@ -238,18 +238,21 @@ def loadable_rows(rows: DataFrame, issues: DataFrame) -> DataFrame:
 
 
 def reconcile_export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile landed files with the manifest; issues are written to an audit table.
-
-    Files listed there are held back from the next load (see :func:`loadable_rows`).
-    """
+    """Reconcile landed files with the manifest, note issues for audit, and load the files that have none."""
+    from layerline.plans.incremental import load_table
     from layerline.session import run_folder
-    from layerline.sources.tables import append_to_table
+    from layerline.sources.tables import ChangeTable, append_to_table
 
     folder = run_folder(spark, "reconcile_export_manifest")
     spark.sql("DROP TABLE IF EXISTS audit_survey.manifest_issues")
     append_to_table(manifest_issues(spark, data_dir), "audit_survey.manifest_issues", f"{folder}/manifest_issues")
     spark.catalog.refreshTable("audit_survey.manifest_issues")
-    return spark.table("audit_survey.manifest_issues")
+    issues = spark.table("audit_survey.manifest_issues")
+    table = ChangeTable("psa_survey.responses_reconciled", f"{folder}/psa_survey/responses_reconciled")
+    table.drop_definition(spark)
+    load_table(spark, loadable_rows(_raw(spark, data_dir, "survey_responses"), issues), table, specs.RESPONSES, specs.FULL_REFRESH)
+    return issues
+
 
 # Reference SQL (DuckDB) for the reports above, over the raw tables as views.
 _LATEST = ("(SELECT * FROM {t} QUALIFY row_number() OVER (PARTITION BY {k} ORDER BY modified_ts DESC NULLS LAST, "

@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -177,7 +178,12 @@ def store_schema(spark, schema: T.StructType, path: str) -> None:
     spark.createDataFrame([(schema.json(),)], "schema_json string").coalesce(1).write.mode("overwrite").parquet(path)
 
 
-def load_schema(spark, path: str) -> T.StructType:
-    row = spark.read.parquet(path).first()
+def load_schema(spark, path: str) -> T.StructType | None:
+    """The schema stored at ``path``, or None if there is none yet."""
+    try:
+        row = spark.read.parquet(path).first()
+    except AnalysisException as failure:
+        if failure.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
     return T.StructType.fromJson(json.loads(row["schema_json"]))
-

@@ -117,8 +117,6 @@ def orders_check_results(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     ctx = RunContext(_utc(2024, 7, 1, 6), None, None, "chk_orders", "checks")
     root = run_folder(spark, "orders_check_results")
-    for name in ("checks_sales.check_results", "checks_sales.check_samples"):
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
     return record_check_results(spark, checks, ctx, "checks_sales.check_results", "checks_sales.check_samples", root)
 
 

@@ -5,12 +5,14 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from layerline.feedback.loads import incremental_load_all_tables
-from layerline.feedback.quality import check_result_history
+from layerline.feedback.monitoring import detect_schema_changes
+from layerline.feedback.quality import check_result_history, record_check_results
+from layerline.feedback.reports import reconcile_export_manifest
 from layerline.operators.checks import check_tables_equal
 from layerline.operators.compare import compare_by_key
 from layerline.plans.project import TableLoad, load_tables
 from layerline.session import run_folder
-from layerline.sources.tables import ChangeTable
+from layerline.sources.tables import ChangeTable, replace_in_table
 from tests.test_incremental import RUN0, RUN1
 from tests.test_incremental import SPEC as spec
 from tests.test_table_changes import _rows
@@ -81,3 +83,23 @@ def test_tables_are_compared_in_one_pass_with_repeats(spark):
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert sorted((r["v"] or 0, r["side"]) for r in found.collect()) == [
         (0, "b_only"), (1, "a_only"), (1, "a_only"), (2, "b_only"), (3, "b_only")]
+
+
+def test_next_run_compares_with_the_schema_seen_before(spark, sf001):
+    folder = run_folder(spark, "test-schema")
+    assert detect_schema_changes(spark, sf001, folder).count() > 0
+    assert detect_schema_changes(spark, sf001, folder).count() == 0
+
+
+def test_files_with_manifest_issues_are_not_loaded(spark, sf001):
+    issues = {r["file_name"] for r in reconcile_export_manifest(spark, sf001).collect()}
+    loaded = {r["file_name"] for r in spark.table("psa_survey.responses_reconciled").select("file_name").distinct().collect()}
+    assert issues and loaded and not issues & loaded
+
+
+def test_check_results_of_other_jobs_stay(spark, sf001):
+    first = record_check_results(spark, sf001).count()
+    job = "SELECT 'other' AS job_id, run_ts, table_name, check_name, status, failures FROM checks_survey.check_results WHERE job_id = 'chk_1'"
+    replace_in_table(spark.sql(job), "checks_survey.check_results", run_folder(spark, "test-results"), "job_id", "other")
+    assert record_check_results(spark, sf001).count() == first
+    assert spark.table("checks_survey.check_results").where("job_id = 'other'").count() == first
