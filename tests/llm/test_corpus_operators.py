@@ -124,7 +124,7 @@ def test_subwords_of_words_don_t_depend_on_their_neighbours():
     words = [w.encode() for w in ["plain", "it's", "a\u00a0", "\u00a0b", "\u3000", "12,5", "\u00e9t\u00e9", "\u0120", "<|endoftext|>"]]
     alone = [subwords.of([w]).tolist() for w in words]
     assert all(subwords.begins[ids].tolist() == [True] + [False] * (len(ids) - 1) for ids in alone)
-    ids, bounds = subwords.of_texts([words[:4], [], words[4:], []])
+    ids, bounds = subwords.of_texts(*scoring.numbered([words[:4], [], words[4:], []]))
     end = [subwords.end]
     parts = [sum(alone[:4], []) + end, end, sum(alone[4:], []) + end, end]
     assert ids.tolist() == sum(parts, []) and bounds.tolist() == np.cumsum([0, *map(len, parts)]).tolist()
@@ -159,7 +159,7 @@ def test_attention_scores_match_a_plain_version():
     counts = subwords.count(Counter(w for t in words for w in t))
     counts[-1] = len(texts)
     model = scoring.fit(texts, subwords, counts, steps=30)
-    ids, bounds = subwords.of_texts(words)
+    ids, bounds = subwords.of_texts(*scoring.numbered(words))
     by_word = model[0].score(ids, bounds, *model[1:])
     begins = np.cumsum([0, *[len(t) + 1 for t in words]])[:-1]
     alone = plain_attention_scores(model, [ids[a:b] for a, b in zip(bounds[:6], bounds[1:])])
