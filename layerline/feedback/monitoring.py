@@ -75,6 +75,41 @@ def monitor_response_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor_columns(responses, "created_ts", metrics, n=BASELINE_BUCKETS)
 
 
+def monitor_contact_columns_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly shares of missing contact details and of opt-outs, each against its 12 months before.
+
+    All exported versions count, in the month in which they were modified or,
+    failing that, created.
+    """
+    prepare(spark)
+    details = ("email", "phone", "language", "segment")
+    contacts = specs.read_raw(spark, data_dir, "contacts").select(
+        *details, "opted_out", F.coalesce("modified_ts", "created_ts").alias("changed_ts"))
+    metrics = {(c, "null_rate"): F.avg(F.col(c).isNull().cast("int")) for c in details}
+    metrics["opted_out", "true_rate"] = F.avg(F.col("opted_out").cast("int"))
+    return monitor_columns(contacts, "changed_ts", metrics, n=12, grain="month")
+
+
+MONITOR_CONTACT_COLUMNS_BY_MONTH_SQL = """
+WITH d AS (SELECT date_trunc('month', coalesce(modified_ts, created_ts) AT TIME ZONE 'UTC') AS month,
+                  avg((email IS NULL)::INT) AS email, avg((phone IS NULL)::INT) AS phone,
+                  avg((language IS NULL)::INT) AS language, avg((segment IS NULL)::INT) AS segment,
+                  avg(opted_out::INT) AS opted_out
+           FROM contacts WHERE coalesce(modified_ts, created_ts) IS NOT NULL GROUP BY 1),
+s AS (FROM d UNPIVOT INCLUDE NULLS (value FOR dimension IN (email, phone, language, segment, opted_out))),
+w AS (SELECT *, count(value) OVER p AS k, avg(value) OVER p AS m, stddev_samp(value) OVER p AS sd,
+             min(value) OVER p = max(value) OVER p AS flat, min(value) OVER p AS least
+      FROM s WINDOW p AS (PARTITION BY dimension ORDER BY month ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING))
+SELECT month AS bucket_start, dimension, CASE dimension WHEN 'opted_out' THEN 'true_rate' ELSE 'null_rate' END AS metric, value,
+       CASE WHEN k >= 2 THEN CASE WHEN flat THEN least ELSE m END END AS baseline_mean,
+       CASE WHEN k >= 2 THEN CASE WHEN flat THEN 0 ELSE sd END END AS baseline_stddev,
+       CASE WHEN k >= 2 AND NOT flat THEN (value - m) / sd END AS z_score,
+       CASE WHEN k < 2 THEN false WHEN flat THEN coalesce(value <> least, false)
+            ELSE coalesce(abs((value - m) / sd) > 3, false) END AS is_anomaly
+FROM w
+"""
+
+
 def monitor_landing_lag_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean delay between a file's export and its landing, per feed."""
     prepare(spark)

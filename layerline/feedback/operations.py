@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from layerline.context import RunContext
 from layerline.feedback import specs
-from layerline.operators.monitors import monitor_columns, with_baseline
+from layerline.operators.checks import check_period_coverage
+from layerline.operators.monitors import monitor_columns, monitor_volume
 from layerline.operators.versions import latest_version
 from layerline.plans.backfill import backfill
 from layerline.plans.incremental import load_table
@@ -142,11 +143,7 @@ FROM c LEFT JOIN k USING (survey_id, question_id, n) LEFT JOIN t USING (survey_i
 def check_missing_export_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weeks, from Monday on, in which a feed exported no file for one of its surveys."""
     files = _raw(spark, data_dir, "response_files")
-    exported = files.select("feed_id", "survey_id", F.to_date(F.date_trunc("week", "export_ts")).alias("week_start")).distinct()
-    weeks = F.sequence(F.lit(_dt.date(2024, 1, 8)), F.lit(_dt.date(2024, 7, 1)), F.expr("INTERVAL 7 DAYS"))
-    expected = exported.select("feed_id", "survey_id").distinct().withColumn("week_start", F.explode(weeks))
-    same = [expected[c].eqNullSafe(exported[c]) for c in ("feed_id", "survey_id", "week_start")]
-    return expected.join(exported, same, "left_anti")
+    return check_period_coverage(files, "export_ts", "2024-01-08", "2024-07-01", files, ("feed_id", "survey_id"), "week_start", "week")
 
 
 CHECK_MISSING_EXPORT_WEEKS_SQL = """
@@ -169,20 +166,14 @@ def monitor_distribution_delivery(spark: SparkSession, data_dir: str) -> DataFra
 
 def monitor_send_volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sends per channel and hour, empty hours included, each against its 14 days before."""
-    counts = _sends(spark, data_dir).groupBy(F.col("channel").alias("dimension"), F.date_trunc("hour", "sent_ts").alias(
-        "bucket_start")).agg(F.count(F.lit(1)).alias("value"))
-    hours = F.sequence(F.lit(specs.utc(2024, 1, 1)), F.lit(specs.utc(2024, 6, 30, 23)), F.expr("INTERVAL 1 HOUR"))
-    grid = counts.select("dimension").distinct().withColumn("bucket_start", F.explode(hours))
-    series = grid.join(counts, ["dimension", "bucket_start"], "left").select(
-        "bucket_start", "dimension", F.lit("row_count").alias("metric"), F.coalesce("value", F.lit(0)).alias("value"))
-    return with_baseline(series, 336)
+    return monitor_volume(_sends(spark, data_dir), "sent_ts", "2024-01-01", "2024-06-30", F.col("channel"), n=336, grain="hour")
 
 
 MONITOR_SEND_VOLUME_BY_HOUR_SQL = """
 WITH s AS (SELECT * FROM distributions QUALIFY row_number() OVER (PARTITION BY distribution_id
            ORDER BY modified_ts DESC NULLS LAST, created_ts DESC NULLS LAST, file_name DESC) = 1),
 g AS (SELECT h, channel FROM range(TIMESTAMP '2024-01-01', TIMESTAMP '2024-07-01', INTERVAL 1 HOUR) r(h), (SELECT DISTINCT channel FROM s)),
-v AS (SELECT g.h, g.channel, count(distribution_id)::DOUBLE AS value FROM g LEFT JOIN s ON s.channel = g.channel
+v AS (SELECT g.h, g.channel, count(distribution_id)::DOUBLE AS value FROM g LEFT JOIN s ON s.channel IS NOT DISTINCT FROM g.channel
       AND date_trunc('hour', s.sent_ts AT TIME ZONE 'UTC') = g.h GROUP BY ALL),
 b AS (SELECT *, count(*) OVER w AS n, avg(value) OVER w AS m, stddev_samp(value) OVER w AS d, min(value) OVER w AS lo, max(value) OVER w AS hi
       FROM v WINDOW w AS (PARTITION BY channel ORDER BY h ROWS BETWEEN 336 PRECEDING AND 1 PRECEDING))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from layerline.operators.spine import date_spine_column
+from layerline.operators.spine import period_of, period_starts
 
 
 def check_unique(df: DataFrame, cols: Sequence[str], extra: Mapping[str, Column] | None = None) -> DataFrame:
@@ -175,17 +175,19 @@ def check_period_coverage(
     expected: DataFrame | None = None,
     dims: Sequence[str] = (),
     period_col: str = "day",
+    grain: str = "day",
 ) -> DataFrame:
-    """Days in ``[start, end]`` with no row, per dimension value.
+    """Periods that hold the days in ``[start, end]`` and no row, per dimension value.
 
-    ``expected`` lists the dimension values to cover (one row each); the day
-    grid is generated per value with ``sequence``/``explode``, never by a join.
+    ``expected`` lists the dimension values to cover (one row each); the grid
+    of periods is generated per value with ``sequence``/``explode``, never by a
+    join.  NULL is a dimension value like any other.
     """
-    spine = date_spine_column(start, end)
+    spine = period_starts(start, end, grain)
     base = expected.select(*dims).distinct() if dims else df.sparkSession.range(1).select()
     grid = base.select(*dims, F.explode(spine).alias(period_col))
-    present = df.select(*dims, F.to_date(F.col(ts)).alias(period_col)).distinct()
-    return grid.join(present, [*dims, period_col], "left_anti")
+    present = df.select(*[F.col(d).alias(f"_seen_{d}") for d in dims], period_of(F.col(ts), grain).alias(f"_seen_{period_col}")).distinct()
+    return grid.join(present, [F.col(c).eqNullSafe(F.col(f"_seen_{c}")) for c in (*dims, period_col)], "left_anti")
 
 
 def check_sequence_gaps(df: DataFrame, keys: Sequence[str], seq: str,

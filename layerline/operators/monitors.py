@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from layerline.operators.spine import date_spine_column
+from layerline.operators.spine import GRAIN_INTERVALS, period_of, period_starts
 
 MONITOR_COLUMNS = ("bucket_start", "dimension", "metric", "value", "baseline_mean",
                    "baseline_stddev", "z_score", "is_anomaly")
@@ -62,14 +62,6 @@ def with_baseline(series: DataFrame, n: int = 14, z_threshold: float = 3.0) -> D
                          z.alias("z_score"), flag.alias("is_anomaly"))
 
 
-def day_grid(start, end_inclusive, dims: DataFrame | None = None, dim_col: str = "dimension") -> DataFrame:
-    """Every (dimension value, day) pair; days generated per value, no join."""
-    spine = date_spine_column(start, end_inclusive)
-    if dims is None:
-        raise ValueError("dims is required; pass a one-row frame for a single series")
-    return dims.select(F.col(dim_col), F.explode(spine).alias("day"))
-
-
 def monitor_volume(
     df: DataFrame,
     ts: str,
@@ -79,8 +71,9 @@ def monitor_volume(
     dimensions: DataFrame | None = None,
     n: int = 14,
     metric: str = "row_count",
+    grain: str = "day",
 ) -> DataFrame:
-    """Daily row counts per dimension value, empty days counted as 0, against a trailing baseline.
+    """Row counts per dimension value and period, empty periods counted as 0, against a trailing baseline.
 
     ``dimensions`` lists the series to report (a column named ``dimension``);
     without it the series are the dimension values seen in the data.  Counts
@@ -88,51 +81,51 @@ def monitor_volume(
     large share of the rows costs one partial count per task.
     """
     dim = dimension if dimension is not None else F.lit(None).cast("string")
-    counts = df.groupBy(dim.cast("string").alias("dimension"), F.to_date(F.col(ts)).alias("day")).agg(
+    counts = df.groupBy(dim.cast("string").alias("dimension"), period_of(F.col(ts), grain).alias("bucket_start")).agg(
         F.count(F.lit(1)).alias("value"))
     if dimensions is None:
         dimensions = counts.select("dimension").distinct()
-    grid = day_grid(start, end_inclusive, dimensions.select(F.col("dimension").cast("string")))
-    dense = grid.join(counts, [grid["dimension"].eqNullSafe(counts["dimension"]), grid["day"] == counts["day"]],
-                      "left").select(grid["dimension"], grid["day"], F.coalesce(counts["value"], F.lit(0)).alias("value"))
-    series = dense.select(F.col("day").alias("bucket_start"), "dimension", F.lit(metric).alias("metric"), "value")
+    grid = dimensions.select(F.col("dimension").cast("string"), F.explode(period_starts(start, end_inclusive, grain)).alias("bucket_start"))
+    counts = counts.toDF("_of", "_start", "_count")
+    same = [F.col("dimension").eqNullSafe(F.col("_of")), F.col("bucket_start") == F.col("_start")]
+    series = grid.join(counts, same, "left").select(
+        "bucket_start", "dimension", F.lit(metric).alias("metric"), F.coalesce("_count", F.lit(0)).alias("value"))
     return with_baseline(series, n)
 
 
 def monitor_freshness(df: DataFrame, ts: str, start, end_inclusive, n: int = 14,
-                      metric: str = "freshness_hours") -> DataFrame:
-    """Hours from each day's end back to the newest row stamped at or before it.
+                      metric: str = "freshness_hours", grain: str = "day") -> DataFrame:
+    """Hours from each period's end back to the newest row stamped at or before it.
 
-    Rows are reduced to the newest stamp per day (a row stamped exactly at
-    midnight counts for the day that ends then); a running maximum over the
-    days then carries the newest stamp forward, including rows before ``start``.
+    Rows are reduced to the newest stamp per period (a row stamped exactly at
+    a period's end counts for that period); a running maximum over the periods
+    then carries the newest stamp forward, including rows before ``start``.
     """
     stamp = F.col(ts)
-    per_day = df.where(stamp.isNotNull()).groupBy(
-        F.to_date(stamp - F.expr("INTERVAL 1 MICROSECOND")).alias("day")).agg(F.max(stamp).alias("_newest"))
-    spark = df.sparkSession
-    spine = spark.range(1).select(F.explode(date_spine_column(start, end_inclusive)).alias("day"))
-    days = spine.join(per_day, "day", "full").withColumn("_series", F.lit(0))
-    w = Window.partitionBy("_series").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    running = days.withColumn("_latest", F.max("_newest").over(w))
-    end_of_day = F.date_add(F.col("day"), 1).cast("timestamp")
-    value = (F.unix_micros(end_of_day) - F.unix_micros(F.col("_latest"))) / F.lit(3_600_000_000.0)
-    in_span = (F.col("day") >= F.lit(str(start)).cast("date")) & (F.col("day") <= F.lit(str(end_inclusive)).cast("date"))
-    series = running.where(in_span).select(
-        F.col("day").alias("bucket_start"), F.lit(None).cast("string").alias("dimension"),
+    per_period = df.where(stamp.isNotNull()).groupBy(
+        period_of(stamp - F.expr("INTERVAL 1 MICROSECOND"), grain).alias("bucket_start")).agg(F.max(stamp).alias("_newest"))
+    spine = df.sparkSession.range(1).select(F.explode(period_starts(start, end_inclusive, grain)).alias("bucket_start"), F.lit(True).alias("_asked"))
+    periods = spine.join(per_period, "bucket_start", "full").withColumn("_series", F.lit(0))
+    w = Window.partitionBy("_series").orderBy("bucket_start").rowsBetween(Window.unboundedPreceding, 0)
+    running = periods.withColumn("_latest", F.max("_newest").over(w))
+    period_end = F.col("bucket_start").cast("timestamp") + F.expr(f"INTERVAL {GRAIN_INTERVALS[grain]}")
+    value = (F.unix_micros(period_end) - F.unix_micros(F.col("_latest"))) / F.lit(3_600_000_000.0)
+    series = running.where("_asked").select(
+        "bucket_start", F.lit(None).cast("string").alias("dimension"),
         F.lit(metric).alias("metric"), value.alias("value"))
     return with_baseline(series, n)
 
 
-def monitor_columns(df: DataFrame, ts: str, metrics: Mapping[tuple[str, str], Column], n: int = 14) -> DataFrame:
-    """Per-day column metrics, one series per (dimension, metric), each against its own baseline.
+def monitor_columns(df: DataFrame, ts: str, metrics: Mapping[tuple[str, str], Column], n: int = 14,
+                    grain: str = "day") -> DataFrame:
+    """Column metrics per period, one series per (dimension, metric), each against its own baseline.
 
     ``metrics`` maps (column name, metric name) to an aggregate expression.
-    Only days with rows are buckets; rows with a NULL ``ts`` are ignored.
+    Only periods with rows are buckets; rows with a NULL ``ts`` are ignored.
     """
     names = list(metrics)
     aliases = [f"_m{i}" for i in range(len(names))]
-    agg = df.where(F.col(ts).isNotNull()).groupBy(F.to_date(F.col(ts)).alias("bucket_start")).agg(
+    agg = df.where(F.col(ts).isNotNull()).groupBy(period_of(F.col(ts), grain).alias("bucket_start")).agg(
         *[expr.cast("double").alias(a) for a, expr in zip(aliases, metrics.values())])
     entries = F.array(*[
         F.struct(F.lit(d).alias("dimension"), F.lit(m).alias("metric"), F.col(a).alias("value"))

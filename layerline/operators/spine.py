@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-GRAIN_INTERVALS = {"day": "1 day", "week": "1 week", "month": "1 month", "quarter": "3 months", "year": "1 year"}
+GRAIN_INTERVALS = {"hour": "1 hour", "day": "1 day", "week": "1 week", "month": "1 month", "quarter": "3 months", "year": "1 year"}
 
 
 def _date_lit(value) -> Column:
@@ -27,6 +27,19 @@ def date_spine_column(start, end_inclusive, grain: str = "day") -> Column:
     return F.sequence(_date_lit(start), _date_lit(end_inclusive), F.expr(f"INTERVAL {GRAIN_INTERVALS[grain]}"))
 
 
+def period_of(ts: Column, grain: str = "day") -> Column:
+    """Start of the period that holds ``ts``: a timestamp for hours, a date for longer ones (weeks begin on Monday)."""
+    start = F.date_trunc(grain, ts)
+    return start if grain == "hour" else F.to_date(start)
+
+
+def period_starts(start, end_inclusive, grain: str = "day") -> Column:
+    """Array of the periods that hold the days from ``start`` to ``end_inclusive``, as ``period_of`` names them."""
+    first = period_of(_date_lit(start).cast("timestamp"), grain)
+    last = F.date_add(_date_lit(end_inclusive), 1).cast("timestamp") - F.expr("INTERVAL 1 MICROSECOND")
+    return F.sequence(first, period_of(last, grain), F.expr(f"INTERVAL {GRAIN_INTERVALS[grain]}"))
+
+
 def date_spine(spark: SparkSession, start, end, grain: str = "day", col: str = "day",
                end_inclusive: bool = False) -> DataFrame:
     """One row per period start in ``[start, end)`` (or ``[start, end]``)."""

@@ -4,6 +4,7 @@ import datetime as dt
 import math
 import statistics
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -167,3 +168,24 @@ def test_freshness_counts_a_row_stamped_exactly_at_midnight(spark):
                                 (dt.datetime(2024, 1, 3, 0),), (None,)], "t timestamp")
     out = {r["bucket_start"].day: r["value"] for r in monitor_freshness(df, "t", "2024-01-01", "2024-01-04").collect()}
     assert out == {1: 14.0, 2: 0.0, 3: 24.0, 4: 48.0}
+
+
+def test_checks_and_monitors_of_weeks_hours_and_months(spark):
+    from layerline.operators.monitors import monitor_columns, monitor_freshness
+
+    stamps = [dt.datetime(2024, 1, 3, 5, 10), dt.datetime(2024, 1, 3, 5, 50), dt.datetime(2024, 1, 3, 8), dt.datetime(2024, 2, 29)]
+    df = spark.createDataFrame([("s", t) for t in stamps] + [(None, stamps[0]), ("s", None)], "s string, t timestamp")
+    weeks = check_period_coverage(df, "t", "2024-01-02", "2024-01-15", df, ["s"], "week", "week")
+    assert sorted((str(r["s"]), r["week"].day) for r in weeks.collect()) == [("None", 8), ("None", 15), ("s", 8), ("s", 15)]
+
+    hours = monitor_volume(df, "t", "2024-01-03", "2024-01-03", F.col("s"), grain="hour").collect()
+    assert len(hours) == 48
+    assert {(r["dimension"], r["bucket_start"].hour): r["value"] for r in hours if r["value"]} == {("s", 5): 2, ("s", 8): 1, (None, 5): 1}
+
+    fresh = monitor_freshness(df, "t", "2024-01-03", "2024-01-03", grain="hour").orderBy("bucket_start").collect()
+    assert [r["value"] for r in fresh[4:9]] == pytest.approx([None, 1 / 6, 7 / 6, 0, 1])
+    ages = monitor_freshness(df, "t", "2024-01-01", "2024-02-29", grain="month").orderBy("bucket_start").collect()
+    assert [r["value"] for r in ages] == [28 * 24 + 16, 24]
+
+    months = monitor_columns(df, "t", {("s", "null_rate"): F.avg(F.col("s").isNull().cast("int"))}, grain="month")
+    assert {r["bucket_start"].month: r["value"] for r in months.collect()} == {1: 0.25, 2: 0.0}

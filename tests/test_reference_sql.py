@@ -45,7 +45,7 @@ CASES = [
 ] + [
     ("monitoring", name, "monitoring", name.upper() + "_SQL") for name in [
         "monitor_response_volume", "monitor_volume_by_channel", "monitor_volume_by_survey",
-        "monitor_response_freshness", "monitor_landing_lag_by_feed", "detect_schema_changes"]
+        "monitor_response_freshness", "monitor_landing_lag_by_feed", "monitor_contact_columns_by_month", "detect_schema_changes"]
 ] + [
     ("operations", name, "operations", name.upper() + "_SQL") for name in [
         "contact_history", "choice_shares_by_question", "check_missing_export_weeks", "monitor_send_volume_by_hour"]
