@@ -65,4 +65,51 @@ MPL was not distributed with this file, You can obtain one at https://mozilla.or
     "Unlicense": """This is free and unencumbered software released into the public domain.
 Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form
 or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.""",
+    "AGPL-3.0": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
+your option) any later version.
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Affero General Public License for more
+details.""",
+    "LGPL-3.0": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
+your option) any later version.
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Lesser General Public License for more
+details.""",
+    "LGPL-2.1": """This library is free software; you can redistribute it and/or modify it under the terms of the GNU
+Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at
+your option) any later version.
+This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Lesser General Public License for more
+details.""",
+}
+
+# The same grant and disclaimer, without the condition between them.
+NOTICES["MIT-0"] = NOTICES["MIT"].partition(", subject to")[0] + ".\nTHE SOFTWARE IS" + NOTICES["MIT"].partition("THE SOFTWARE IS")[2]
+
+# Ways in which projects call a licence when they name it in a tag or a sentence.
+NAMES = {
+    "MIT": ["MIT"],
+    "MIT-0": ["MIT-0", "MIT No Attribution"],
+    "ISC": ["ISC"],
+    "BSD-2-Clause": ["BSD-2-Clause", "2-Clause BSD", "Simplified BSD"],
+    "BSD-3-Clause": ["BSD-3-Clause", "3-Clause BSD", "New BSD", "Modified BSD"],
+    "Apache-2.0": ["Apache-2.0", "Apache License 2.0", "Apache License, Version 2.0", "Apache License v2.0", "Apache v2"],
+    "GPL-2.0": ["GPL-2.0", "GPLv2", "GPL v2", "GPL version 2", "GNU General Public License v2.0",
+                "GNU General Public License, version 2"],
+    "GPL-3.0": ["GPL-3.0", "GPLv3", "GPL v3", "GPL version 3", "GNU General Public License v3.0",
+                "GNU General Public License, version 3"],
+    "LGPL-2.1": ["LGPL-2.1", "LGPLv2.1", "LGPL v2.1", "GNU Lesser General Public License, version 2.1"],
+    "LGPL-3.0": ["LGPL-3.0", "LGPLv3", "LGPL v3", "GNU Lesser General Public License, version 3"],
+    "AGPL-3.0": ["AGPL-3.0", "AGPLv3", "AGPL v3", "GNU Affero General Public License, version 3"],
+    "MPL-2.0": ["MPL-2.0", "MPL v2.0", "Mozilla Public License 2.0", "Mozilla Public License, version 2.0"],
+    "Unlicense": ["Unlicense"],
+    "CC0-1.0": ["CC0-1.0", "CC0", "Creative Commons Zero"],
+    "CC-BY-4.0": ["CC-BY-4.0", "Creative Commons Attribution 4.0"],
+    "CC-BY-SA-4.0": ["CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0"],
+    "CC-BY-NC-4.0": ["CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0"],
 }
+
+PHRASES = ["SPDX-License-Identifier: {}", "License: {}", "licensed under {}", "licensed under the {}",
+           "under {} license", "under the {} license", "under a {} license", "under the terms of the {} license"]

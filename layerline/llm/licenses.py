@@ -2,10 +2,10 @@
 
 A block of text that repeats a licence takes little room once a compressor has
 seen that licence.  Every candidate block is compressed by itself and with
-each template as zstandard's raw dictionary, but for templates of whose words
-it lacks too many.  The others are compared with the block word by word, and
-the one that fits is confirmed if it differs in few enough words.  Long blocks
-are read in windows that overlap by more than the longest template.
+each licence's wordings as zstandard's raw dictionary.  In the order of the
+bytes saved, the licences are compared with the block word by word, until one
+of them differs in few enough words.  Long blocks are read in windows that
+overlap by more than the longest licence text.
 
 Candidate blocks are the lines around the words that every licence uses, and
 where those hold no whole licence text, the few words around each such word.
@@ -18,6 +18,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from itertools import chain
 
 import pandas as pd
 import zstandard
@@ -25,9 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from layerline.llm.license_texts import NOTICES, STATEMENTS
+from layerline.llm.license_texts import NAMES, NOTICES, PHRASES, STATEMENTS
 
 LEVEL = 3
+NOISE_BYTES = 8
+FREE_WORDS = 20
 LINES_AROUND = 12
 WORDS_AROUND = 16
 
@@ -36,12 +39,43 @@ _CUE = re.compile("(?i)" + "|".join(_CUES))
 _WORD = re.compile(r"[A-Za-z0-9]+(?:\.[0-9]+)*")
 
 
-class Template:
-    def __init__(self, name: str, text: str):
-        self.name, self.words = name, words_of(text)
-        self.counts = Counter(self.words)
+class Licence:
+    """A licence with its long texts, which may differ in a few words, and its short statements, which may not."""
+
+    def __init__(self, name: str, wordings: list[str]):
+        self.name = name
+        split = [words_of(w) for w in wordings]
+        self.texts = [(words, Counter(words)) for words in split if len(words) >= FREE_WORDS]
+        self.statements = sorted({" ".join(words) for words in split if len(words) < FREE_WORDS}, key=lambda w: (-len(w), w))
         self.packer = zstandard.ZstdCompressor(level=LEVEL, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
-            " ".join(self.words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+            " ".join(chain(*split)).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+
+    def find(self, words: tuple[str, ...], held: Counter, plain: str, most_different: float) -> tuple[int, int, int, int] | None:
+        """The wording that explains most of the block: missing and changed words, first word and end."""
+        best = None
+        for wanted, counts in self.texts:
+            allowed = most_different * len(wanted)
+            if (counts - held).total() > allowed:
+                continue
+            core = SequenceMatcher(None, wanted, words, autojunk=False).find_longest_match()
+            slack = len(wanted) // 10
+            low = max(0, core.b - core.a - slack)
+            near = words[low:core.b - core.a + len(wanted) + slack]
+            same = [m for m in SequenceMatcher(None, wanted, near, autojunk=False).get_matching_blocks() if m.size]
+            if not same:
+                continue
+            shared, first, end = sum(m.size for m in same), same[0].b, same[-1].b + same[-1].size
+            missing, changed = len(wanted) - shared, end - first - shared
+            if missing + changed <= allowed and (best is None or shared - missing - changed > best[0]):
+                best = shared - missing - changed, (missing, changed, low + first, low + end)
+        if best:
+            return best[1]
+        for statement in self.statements:
+            at = f" {plain} ".find(f" {statement} ")
+            if at >= 0:
+                first = plain.count(" ", 0, at)
+                return 0, 0, first, first + statement.count(" ") + 1
+        return None
 
 
 def words_of(text: str) -> list[str]:
@@ -49,14 +83,16 @@ def words_of(text: str) -> list[str]:
 
 
 @functools.cache
-def templates() -> list[Template]:
-    return [Template(name, text) for group in (NOTICES, STATEMENTS) for name, text in group.items()]
+def licences() -> list[Licence]:
+    """Each with its notice, its usual sentence, and every phrase with every name that it goes by."""
+    return [Licence(name, [*(group[name] for group in (NOTICES, STATEMENTS) if name in group),
+                           *(phrase.format(n) for n in names for phrase in PHRASES)]) for name, names in NAMES.items()]
 
 
 @functools.cache
 def overlap() -> int:
-    """Words that neighbouring windows share: the longest template with all changes that it may have."""
-    return max(len(t.words) for t in templates()) * 5 // 4
+    """Words that neighbouring windows share: the longest licence text with all changes that it may have."""
+    return max(len(words) for one in licences() for words, _ in one.texts) * 5 // 4
 
 
 @functools.cache
@@ -68,38 +104,30 @@ def _alone() -> zstandard.ZstdCompressor:
 def identify(words: tuple[str, ...], most_different: float = 0.1) -> tuple[str, float, int, int, int, int] | None:
     """Licence in a block of words: name, share of compressed bytes saved, missing and changed words, first word and end.
 
-    Missing are template words that the block lacks, changed are words that
-    stand between the template's.  Together they may be at most
-    ``most_different`` of the template; none are allowed in templates of
-    fewer than 20 words, where one word tells licences apart.
+    Missing are licence words that the block lacks, changed are words that
+    stand between the licence's.  Together they may be at most
+    ``most_different`` of the licence; none are allowed in statements of
+    fewer than ``FREE_WORDS`` words, where one word tells licences apart.
+    Licences that save nearly as many bytes as the first one confirmed are
+    compared too, and the one with the fewest differences wins.
     """
-    plain = " ".join(words).encode()
+    plain = " ".join(words)
     if not plain:
         return None
-    held = Counter(words)
-    allowed = lambda t: most_different * len(t.words) if len(t.words) >= 20 else 0
-    possible = [t for t in templates() if (t.counts - held).total() <= allowed(t)]
-    if not possible:
+    data, held = plain.encode(), Counter(words)
+    alone = len(_alone().compress(data))
+    ranked = sorted(((alone - len(one.packer.compress(data)), one) for one in licences()), key=lambda r: -r[0])
+    confirmed: list[tuple] = []
+    for saved, one in ranked:
+        if confirmed and saved < confirmed[0][2] - NOISE_BYTES:
+            break
+        if found := one.find(words, held, plain, most_different):
+            missing, changed, first, end = found
+            confirmed.append((missing + changed, first - end, saved, one.name, found))
+    if not confirmed:
         return None
-    alone = len(_alone().compress(plain))
-    best = None
-    for template in possible:
-        saved, wanted = 1 - len(template.packer.compress(plain)) / alone, template.words
-        core = SequenceMatcher(None, wanted, words, autojunk=False).find_longest_match()
-        if not core.size:
-            continue
-        slack = len(wanted) // 10
-        low = max(0, core.b - core.a - slack)
-        near = words[low:core.b - core.a + len(wanted) + slack]
-        same = [m for m in SequenceMatcher(None, wanted, near, autojunk=False).get_matching_blocks() if m.size]
-        shared, first, end = sum(m.size for m in same), same[0].b, same[-1].b + same[-1].size
-        missing, changed = len(wanted) - shared, end - first - shared
-        if missing + changed <= allowed(template):
-            # The template that explains most of the block wins, each difference counting twice.
-            rank = (shared - 2 * (missing + changed), saved)
-            if best is None or rank > best[0]:
-                best = rank, (template.name, round(saved, 4), missing, changed, low + first, low + end)
-    return best and best[1]
+    _, _, saved, name, found = min(confirmed, key=lambda c: (c[0], c[1], -c[2]))
+    return name, round(saved / alone, 4), *found
 
 
 def blocks(text: str) -> Iterator[tuple[int, int]]:

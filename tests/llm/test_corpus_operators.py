@@ -339,6 +339,30 @@ def test_licence_texts_and_statements():
     assert licenses.scan("a licence to drive is no software licence") == licenses.scan(None) == licenses.scan("") == []
 
 
+@pytest.mark.parametrize("line,name", [
+    ("// SPDX-License-Identifier: MIT", "MIT"), ("SPDX-License-Identifier: MIT-0", "MIT-0"), ("License: Apache 2.0", "Apache-2.0"),
+    ("This package is distributed under the MIT license, see below.", "MIT"), ("# SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"),
+    ("Text is available under the Creative Commons Attribution-ShareAlike 4.0 License", "CC-BY-SA-4.0"),
+    ("The code is licensed under the GNU Lesser General Public License, version 3", "LGPL-3.0"),
+    ("you need a license to drive a car under the MIT bridge", None)])
+def test_licences_named_in_tags_and_sentences(line, name):
+    # Made-up lines around the statement.
+    around = "some words about a warranty of tools\n" * 30
+    for page in (line, around + line + "\n" + around):
+        assert [f["license"] for f in licenses.scan(page)] == [name] * (name is not None)
+
+
+def test_changed_licence_texts_go_to_the_nearest_licence():
+    draw = random.Random(5)
+    for name, text in licenses.NOTICES.items():
+        words = text.split()
+        spots = [i for i, w in enumerate(words) if w.islower() and w.isalpha()]
+        for i in draw.sample(spots, len(words) // 25):
+            words[i] = "other"
+        found = licenses.scan("Some project\n" + " ".join(words) + "\nint main()")
+        assert [f["license"] for f in found] == [name] and found[0]["missing"] <= len(words) // 25
+
+
 @pytest.mark.parametrize("count", [300, 6_000, 40_000])
 def test_licences_at_the_end_of_long_lines(count):
     # Made-up words in one line, with a notice in their midst and one at their end.
