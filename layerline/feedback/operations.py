@@ -11,6 +11,7 @@ from layerline.context import RunContext
 from layerline.feedback import specs
 from layerline.operators.checks import check_period_coverage
 from layerline.operators.monitors import monitor_columns, monitor_volume
+from layerline.operators.projection import exclude_columns
 from layerline.operators.versions import latest_version
 from layerline.plans.backfill import backfill
 from layerline.plans.incremental import load_table
@@ -35,7 +36,7 @@ def incremental_load_dropped_column(spark: SparkSession, data_dir: str) -> DataF
     load_table(spark, specs.stamped_before(source, specs.SNAPSHOT_CUTOFF), table, specs.RESPONSES, specs.LOAD_0)
     columns = table.read(spark).columns
     reduced = specs.RESPONSES.with_columns(data_cols=tuple(c for c in specs.RESPONSES.data_cols if c != "csat_score"))
-    load_table(spark, source.drop("csat_score"), table, reduced, specs.LOAD_1)
+    load_table(spark, exclude_columns(source, ["csat_score"]), table, reduced, specs.LOAD_1)
     return table.snapshot(spark).select(*columns)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerline.context import LoadSpec, RunContext
+from layerline.sources.tables import scan_model
 
 # Version order of every export: greatest modified_ts, then created_ts, then file_name.
 VERSION_ORDER = ("modified_ts", "created_ts", "file_name")
@@ -71,7 +72,7 @@ SPAN_END = _dt.date(2024, 7, 1)
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One raw table of the survey platform."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return scan_model(spark, f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def stamped_before(df: DataFrame, cutoff: _dt.datetime) -> DataFrame:
