@@ -5,7 +5,7 @@ import os
 from pyspark.sql import types as T
 
 from layerline.session import run_folder
-from layerline.sources.files import LandingTables, land_files
+from layerline.sources.files import SMALL_FILES, LandingTables, land_files, process_new_files, read_landed
 
 SCHEMA = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
@@ -52,3 +52,16 @@ def test_csv_keeps_empty_strings_and_quarantines_short_lines(spark):
     assert sorted(tuple(r) for r in out.collect()) == [(1, "", "dir/f.csv"), (2, None, "dir/f.csv")]
     reasons = sorted(r["reason"] for r in spark.table(tables.quarantine).collect())
     assert reasons == ["expected 3 fields, found 1", "value does not match the declared type"]
+
+
+def test_small_files_share_a_task(spark):
+    # Made-up export of 300 files with one row each.
+    folder = run_folder(spark, "test-small-files")
+    for i in range(300):
+        _write(f"{folder}/landing", f"day{i % 7}/{i}.json", f'{{"id": {i}}}\n')
+    before = [spark.conf.get(key) for key in SMALL_FILES]
+    seen = []
+    process_new_files(read_landed(spark, f"{folder}/landing", "json", SCHEMA, stream=True),
+                      lambda batch, _: seen.append((batch.count(), batch.rdd.getNumPartitions())), f"{folder}/_cp")
+    assert [rows for rows, _ in seen] == [300] and seen[0][1] <= spark.sparkContext.defaultParallelism + 1
+    assert [spark.conf.get(key) for key in SMALL_FILES] == before
