@@ -387,8 +387,13 @@ def near_duplicate_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     from layerline.operators.similarity import near_duplicate_groups
     from layerline.session import run_folder
 
-    current = current_responses(spark, data_dir)
     folder = run_folder(spark, "near_duplicate_comments")
+    # Current comments are read several times below: they are chosen once, without the columns not needed.
+    exports = _raw(spark, data_dir, "survey_responses").select(
+        "response_id", "survey_id", "comment", "modified_ts", "created_ts", "file_name")
+    latest_version(exports, "response_id").where("comment is not null").select(
+        "response_id", "survey_id", "comment").write.parquet(f"{folder}/current")
+    current = spark.read.parquet(f"{folder}/current")
     members = near_duplicate_groups(current, "response_id", "comment", folder)
     sizes = members.groupBy("group_id").agg(
         F.count(F.lit(1)).alias("group_size"), F.count_distinct("text_id").alias("distinct_texts"))

@@ -194,9 +194,10 @@ def near_duplicate_groups(
     edges = df.sparkSession.read.parquet(edge_path)
     nodes = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
     groups = connected_groups(edges, nodes, folder)
-    grouped = texts.join(groups.withColumnRenamed("id", "text_id"), "text_id", "left").select(
-        "text_id", F.coalesce("label", "text_id").alias("group_id"), "_sh")
+    # Most texts stand for themselves; only the others are compared with their representative.
+    others = groups.where("id <> label").select(F.col("id").alias("text_id"), F.col("label").alias("group_id"))
     rep_sh = texts.select(F.col("text_id").alias("group_id"), F.col("_sh").alias("_rep"))
-    scored = grouped.join(rep_sh, "group_id").select(
+    scored = others.join(texts.select("text_id", "_sh"), "text_id").join(rep_sh, "group_id").select(
         "text_id", "group_id", jaccard(F.col("_sh"), F.col("_rep")).alias("similarity"))
-    return rows.join(scored, "text_id").select(id_col, "group_id", "text_id", "similarity")
+    return rows.join(scored, "text_id", "left").select(
+        id_col, F.coalesce("group_id", "text_id").alias("group_id"), "text_id", F.coalesce("similarity", F.lit(1.0)).alias("similarity"))

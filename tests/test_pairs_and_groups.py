@@ -126,3 +126,17 @@ def test_chunks_of_a_bucket_are_all_compared(spark):
 def test_near_duplicate_comments_match_brute_force(spark, sf01):
     comments = {r["response_id"]: r["comment"] for r in current_responses(spark, sf01).where("comment is not null").collect()}
     assert _found(near_duplicate_comments(spark, sf01).collect(), "response_id") == _groups(comments)
+
+
+def test_near_duplicate_comments_choose_current_responses_once(spark):
+    # Made-up exports: a later version replaces a comment.
+    folder = run_folder(spark, "test-nd-exports")
+    day = dt.datetime(2024, 3, 1)
+    text = "the delivery was late and the driver was rude to my mother"
+    rows = [("R1", "S", text, day, None, "a"), ("R2", "S", text + "!", day, None, "a"), ("R3", "S", text, day, None, "a"),
+            ("R3", "S", "all went well", day, day, "b"), ("R4", "S", None, day, None, "a")]
+    spark.createDataFrame(rows, "response_id string, survey_id string, comment string, created_ts timestamp, "
+                          "modified_ts timestamp, file_name string").write.parquet(f"{folder}/survey_responses.parquet")
+    found = near_duplicate_comments(spark, folder)
+    assert _found(found.collect(), "response_id") == {frozenset({"R1", "R2"})}
+    assert not [f for f in found.inputFiles() if "survey_responses" in f]
