@@ -5,7 +5,7 @@ import os
 from pyspark.sql import types as T
 
 from layerline.session import run_folder
-from layerline.sources.files import SMALL_FILES, LandingTables, land_files, process_new_files, read_landed
+from layerline.sources.files import SMALL_FILES, SMALL_JSON, LandingTables, land_files, process_new_files, read_landed
 
 SCHEMA = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
@@ -65,3 +65,28 @@ def test_small_files_share_a_task(spark):
                       lambda batch, _: seen.append((batch.count(), batch.rdd.getNumPartitions())), f"{folder}/_cp")
     assert [rows for rows, _ in seen] == [300] and seen[0][1] <= spark.sparkContext.defaultParallelism + 1
     assert [spark.conf.get(key) for key in SMALL_FILES] == before
+
+
+def test_files_read_whole_give_the_rows_of_the_line_reader(spark):
+    # Made-up lines: blank, cut off, mistyped, not UTF-8, after a byte order mark, and with each kind of line end.
+    folder = run_folder(spark, "test-small-json")
+    os.makedirs(f"{folder}/landing/a b+c")
+    for name, data in {
+        "a b+c/1.json": b'\xef\xbb\xbf{"id": 1, "name": " x "}\r\n \t\n\n{"id": 2, "name": null}\r{"id": 3}',
+        "2.json": b'{"id": "x", "name": "bad id"}\n{"id": 4, "na\nnot json\n"text"\n{}\n',
+        "3.json": b'{"id": 5, "name": "\xff"}\n{"id": 6, "name": "Caf\xc3\xa9\xe2\x80\xa8"}\n', "4.json": b"",
+    }.items():
+        with open(f"{folder}/landing/{name}", "wb") as fh:
+            fh.write(data)
+    read = lambda fmt: sorted(map(repr, read_landed(spark, f"{folder}/landing", fmt, SCHEMA).collect()))
+    assert read(SMALL_JSON) == read("json") and len(read("json")) >= 10
+
+
+def test_folders_are_walked_in_one_job(spark):
+    # Made-up export of 40 folders with 40 folders each; Spark's defaults take a job for each of the 40.
+    folder = run_folder(spark, "test-many-folders")
+    for i in range(1600):
+        _write(f"{folder}/landing", f"{i // 40}/{i}/rows.json", f'{{"id": {i}}}\n')
+    spark.sparkContext.setJobGroup("many-folders", "")
+    read_landed(spark, f"{folder}/landing", SMALL_JSON, SCHEMA, stream=True)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("many-folders")) <= 2
