@@ -19,7 +19,7 @@ documents share is sorted once.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -201,6 +201,16 @@ def divided(hashes: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
             yield int(part[at[0]]), at
 
 
+def marked(hashes: np.ndarray, parts: int, known: Iterable[tuple[int, bytes]]) -> np.ndarray:
+    """Which hashes are marked in ``known``: for each part of the distinct ones, in order, a bit for each."""
+    names, places = np.unique(hashes, return_inverse=True)
+    found, bits = np.zeros(len(names), dtype=bool), dict(known)
+    for part, at in divided(names, parts) if bits else ():
+        if part in bits:
+            found[at] = np.unpackbits(np.frombuffer(bits[part], np.uint8), count=len(at))
+    return found[places]
+
+
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """For every row of ``docs``: ``key``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the bytes that stay.
 
@@ -229,16 +239,17 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             _, group, count = np.unique(hashes, return_inverse=True, return_counts=True)
             count[group[np.frombuffer(b"".join(r.several for r in rows), bool)]] = 2
             end = np.cumsum([len(r.several) for r in rows])
-            yield pd.DataFrame({"block": [r.block for r in rows], "hashes": [
-                hashes[b - len(r.several):b][count[group[b - len(r.several):b]] > 1].tobytes() for r, b in zip(rows, end)]})
+            again = [count[group[b - len(r.several):b]] > 1 for r, b in zip(rows, end)]
+            yield pd.DataFrame([(r.block, r.bucket, int(x.sum()), np.packbits(x).tobytes()) for r, x in zip(rows, again) if x.any()],
+                               columns=["block", "bucket", "n", "bits"])
 
     found = per_block(blocks, filed, "bucket long, block long, hashes binary, several binary")
-    shared = saved(found.repartition(buckets, "bucket").mapInPandas(recurring, "block long, hashes binary"), "repeats-shared")
-    tasks = (shared.agg(F.sum(F.length("hashes"))).first()[0] or 0) // (8 * FRAGMENTS_PER_TASK) + 1
+    shared = saved(found.repartition(buckets, "bucket").mapInPandas(recurring, "block long, bucket long, n long, bits binary"), "repeats-shared")
+    tasks = (shared.agg(F.sum("n")).first()[0] or 0) // FRAGMENTS_PER_TASK + 1
 
     def cut(known, block, keys, offsets, texts):
         hashes, start, count, doc = fragments(offsets, texts)
-        wanted = np.isin(hashes, np.frombuffer(b"".join(known["hashes"]), np.int64))
+        wanted = marked(hashes, buckets, zip(known["bucket"], known["bits"]))
         owner, unlike = of(keys)[doc], {}
         for h, a, n, k in zip(*(x[wanted].tolist() for x in (hashes, start, count, owner))):
             piece = texts[a:a + n + LENGTH - 1]
@@ -281,20 +292,24 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     def remaining(known, block, keys, offsets, texts):
         _, start, count, doc = fragments(offsets, texts)
-        least = {}
+        at, values, size = {}, [], 0  # where the keys of each piece's strings begin
         for row in known.itertuples(index=False):
             begins = np.frombuffer(row.start, np.int64)
             sizes = count[np.searchsorted(start, begins)]
-            values = np.frombuffer(zstandard.ZstdDecompressor().decompress(row.least), np.int64)
-            for a, n, end in zip(begins.tolist(), sizes.tolist(), np.cumsum(sizes).tolist()):
-                least[texts[a:a + n + LENGTH - 1]] = values[end - n:end]
-        owner, edges = of(keys), np.zeros(len(texts) + 1, np.int64)
-        for a, n, d in zip(start.tolist(), count.tolist(), doc.tolist()) if least else ():
-            if (found := least.get(texts[a:a + n + LENGTH - 1])) is not None:
-                hit = np.flatnonzero(found < owner[d])
-                if len(hit):
-                    np.add.at(edges, a + hit, 1)
-                    np.add.at(edges, a + hit + LENGTH, -1)
+            values.append(np.frombuffer(zstandard.ZstdDecompressor().decompress(row.least), np.int64))
+            for a, n, first in zip(begins.tolist(), sizes.tolist(), (size + np.cumsum(sizes) - sizes).tolist()):
+                at[texts[a:a + n + LENGTH - 1]] = first
+            size += len(values[-1])
+        edges = np.zeros(len(texts) + 1, np.int64)
+        if size:
+            first = np.array([at.get(texts[a:b], -1) for a, b in zip(start.tolist(), (start + count + LENGTH - 1).tolist())])
+            first, start, count, owner = (x[first >= 0] for x in (first, start, count, of(keys)[doc]))
+            before = np.cumsum(count) - count
+            string = np.arange(count.sum())
+            earlier = np.concatenate(values)[string + np.repeat(first - before, count)] < np.repeat(owner, count)
+            hit = (string + np.repeat(start - before, count))[earlier]  # no string is in two fragments
+            edges[hit] += 1
+            edges[hit + LENGTH] -= 1
         gone = np.cumsum(edges)[:-1] > 0
         raw = np.frombuffer(texts, np.uint8)[:len(gone)]
         rows = []

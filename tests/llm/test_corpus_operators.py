@@ -119,6 +119,16 @@ def test_common_prefixes():
         assert repeats.common_prefixes(text, order, depth).tolist() == shared
 
 
+def test_recurring_hashes_come_back_as_bits():
+    # Made-up hashes, some of them several times; one bit for each distinct one says whether it recurs.
+    hashes = np.random.default_rng(5).integers(-40, 40, 300)
+    again = {h for h in hashes.tolist() if h % 3 == 0}
+    names = np.unique(hashes)
+    bits = [(part, np.packbits([h in again for h in names[at].tolist()]).tobytes()) for part, at in repeats.divided(names, 7)]
+    assert repeats.marked(hashes, 7, bits).tolist() == [h in again for h in hashes.tolist()]
+    assert not repeats.marked(hashes, 7, []).any() and max(len(b) for _, b in bits) <= 3
+
+
 def test_subwords_of_words_don_t_depend_on_their_neighbours():
     subwords = scoring.Subwords(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     words = [w.encode() for w in ["plain", "it's", "a\u00a0", "\u00a0b", "\u3000", "12,5", "\u00e9t\u00e9", "\u0120", "<|endoftext|>"]]
