@@ -5,7 +5,8 @@ class of the next subword from the classes' context, and the subword within
 its class from its frequency, so that no step runs over the whole vocabulary.
 Texts are read in overlapping windows: ``CONTEXT`` subwords are repeated from
 the window before, and each subword is scored once.  Training is numpy
-backpropagation on a bounded sample of texts.
+backpropagation: a few texts give the weights to start from, then every task
+goes on with its share of all training texts, and the weights are averaged.
 
 The word count model uses the counts of all training texts.  Every block of
 documents receives the counts of its own distinct words.  A text's score gives
@@ -18,7 +19,8 @@ from __future__ import annotations
 import base64
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from copy import deepcopy
 from itertools import chain
 
 import numpy as np
@@ -36,6 +38,7 @@ STRIDE = 32
 WINDOW = CONTEXT + STRIDE
 OWN_NUMBERS = 2_000
 CLASSES = 64
+NEAR = 200
 LN10 = float(np.log(10))
 WINDOWS_AT_ONCE = 32
 
@@ -78,18 +81,21 @@ class Subwords:
         return ids[at], np.append(0, closes[places == 0])
 
 
-def classes_of(stream: np.ndarray, starts: np.ndarray, seed: int = 3) -> np.ndarray:
-    """Classes of numbers that stand beside similar neighbours, by k-means on neighbour frequencies.
+def neighbours(stream: np.ndarray) -> np.ndarray:
+    """How often each number stands before and after each of the ``NEAR`` first ones, and, last, how often at all."""
+    size, width = OWN_NUMBERS + 3, 2 * NEAR + 1
+    a, b = stream[:-1].astype(np.int64), stream[1:].astype(np.int64)
+    places = [a[b < NEAR] * width + b[b < NEAR], b[a < NEAR] * width + NEAR + a[a < NEAR], stream * np.int64(width) + 2 * NEAR]
+    return np.bincount(np.concatenate(places), minlength=size * width).reshape(size, width)
+
+
+def classes_of(beside: np.ndarray, starts: np.ndarray, seed: int = 3) -> np.ndarray:
+    """Classes of numbers that have similar ``neighbours``, by k-means on their frequencies.
 
     The first half of the classes begin a word, the others don't.
     """
     size = len(starts)
-    near = min(size, 200)
-    table = np.zeros((size, 2 * near), dtype=np.float32)
-    a, b = stream[:-1], stream[1:]
-    np.add.at(table, (a[b < near], b[b < near]), 1)
-    np.add.at(table, (b[a < near], near + a[a < near]), 1)
-    weight = np.bincount(stream, minlength=size).astype(np.float32) + 1e-3
+    table, weight = beside[:, :-1].astype(np.float32), beside[:, -1].astype(np.float32) + 1e-3
     table = np.sqrt(table / np.maximum(1, table.sum(axis=1, keepdims=True)))
     draw = np.random.default_rng(seed)
     half, classes = CLASSES // 2, np.zeros(size, dtype=np.int64)
@@ -119,6 +125,7 @@ class AttentionModel:
         self.w = {"query": normal(0.3, size, width), "key": normal(0.3, size, width), "value": normal(0.3, size, width),
                   "own": normal(0.3, size, hidden), "near": -0.1 * np.arange(WINDOW, dtype=np.float32),
                   "mix": normal(0.3, width, hidden), "out": normal(0.2, hidden, CLASSES), "bias": np.zeros(CLASSES, np.float32)}
+        self.steps, self.mean, self.square = 0, *({k: np.zeros_like(v) for k, v in self.w.items()} for _ in range(2))
 
     def forward(self, tokens: np.ndarray, text: np.ndarray, first: int) -> tuple:
         """Class probabilities after each position from ``first`` on, for windows ``tokens`` of texts numbered ``text``."""
@@ -149,33 +156,59 @@ class AttentionModel:
         n, m = tokens.shape
         p[np.arange(n)[:, None], np.arange(m), self.classes[following]] -= 1
         p /= n * m
-        g = {"out": np.tensordot(h, p, ([0, 1], [0, 1])), "bias": p.sum(axis=(0, 1))}
+        # Window by window, as in ``class_weights``.
+        g = {"out": (h.transpose(0, 2, 1) @ p).sum(axis=0), "bias": p.sum(axis=(0, 1))}
         dh = (p @ w["out"].T) * (1 - h**2)
-        g["mix"] = np.tensordot(a, dh, ([0, 1], [0, 1]))
+        g["mix"] = (a.transpose(0, 2, 1) @ dh).sum(axis=0)
         da = dh @ w["mix"].T
         ds = da @ v.transpose(0, 2, 1)
         ds = s * (ds - (ds * s).sum(axis=2, keepdims=True))
         back = np.arange(m)[:, None] - np.arange(m)[None, :]
         g["near"] = np.bincount(np.abs(back).ravel(), ds.sum(axis=0).ravel(), WINDOW).astype(np.float32)
         scale = 1 / np.sqrt(q.shape[2])
-        for name, part in (("own", dh), ("value", s.transpose(0, 2, 1) @ da), ("query", ds @ k * scale),
-                           ("key", ds.transpose(0, 2, 1) @ q * scale)):
+        parts = {"own": dh, "value": s.transpose(0, 2, 1) @ da, "query": ds @ k * scale, "key": ds.transpose(0, 2, 1) @ q * scale}
+        order = np.argsort(tokens, axis=None, kind="stable")
+        names, begins = np.unique(tokens.ravel()[order], return_index=True)
+        sums = np.add.reduceat(np.concatenate(list(parts.values()), axis=2).reshape(n * m, -1)[order], begins, axis=0)
+        at = 0
+        for name in parts:
             g[name] = np.zeros_like(w[name])
-            np.add.at(g[name], tokens, part)
+            g[name][names] = sums[:, at:at + w[name].shape[1]]
+            at += w[name].shape[1]
         return g
 
     def fit(self, stream: np.ndarray, steps: int, batch: int = 64, rate: float = 0.01, seed: int = 3) -> None:
+        """Learn from windows drawn from ``stream``."""
         draw = np.random.default_rng(seed)
+        self.learn(stream, ((draw.integers(0, len(stream) - WINDOW, batch), rate * min(1.0, 2 * (1 - step / (steps + 1))))
+                            for step in range(1, steps + 1)))
+        self.prepare()
+
+    def read(self, stream: np.ndarray, batch: int = 128, rate: float = 0.001, seed: int = 3) -> None:
+        """Learn from the whole of ``stream``, each place once."""
+        begins = np.random.default_rng(seed).permutation(np.arange(0, len(stream) - WINDOW, WINDOW))
+        self.learn(stream, ((begins[a:a + batch], rate) for a in range(0, len(begins), batch)))
+
+    def learn(self, stream: np.ndarray, windows: Iterable[tuple[np.ndarray, float]]) -> None:
         text = np.cumsum(stream == 0)
-        mean = {k: np.zeros_like(v) for k, v in self.w.items()}
-        square = {k: np.zeros_like(v) for k, v in self.w.items()}
-        for step in range(1, steps + 1):
-            at = draw.integers(0, len(stream) - WINDOW, batch)[:, None] + np.arange(WINDOW)
-            pace = rate * min(1.0, 2 * (1 - step / (steps + 1)))
+        for begins, pace in windows:
+            at = begins[:, None] + np.arange(WINDOW)
+            self.steps += 1
             for k, g in self.slopes(stream[at], text[at], stream[at + 1]).items():
-                mean[k] = 0.9 * mean[k] + 0.1 * g
-                square[k] = 0.99 * square[k] + 0.01 * g**2
-                self.w[k] -= (pace * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-7)).astype(np.float32)
+                self.mean[k] = 0.9 * self.mean[k] + 0.1 * g
+                self.square[k] = 0.99 * self.square[k] + 0.01 * g**2
+                self.w[k] -= (pace * (self.mean[k] / (1 - 0.9**self.steps)) / (np.sqrt(self.square[k] / (1 - 0.99**self.steps)) + 1e-7)).astype(np.float32)
+
+    def weights(self) -> np.ndarray:
+        return np.concatenate([v.ravel() for v in self.w.values()]).astype(float)
+
+    def take_weights(self, flat: np.ndarray) -> None:
+        ends = np.cumsum([v.size for v in self.w.values()])
+        self.w = {k: part.reshape(v.shape).astype(np.float32) for (k, v), part in zip(self.w.items(), np.split(flat, ends[:-1]))}
+        self.prepare()
+
+    def prepare(self) -> None:
+        """Derive what scoring needs from the weights."""
         self.value_and_one = np.append(self.w["value"], np.ones((len(self.w["value"]), 1), np.float32), axis=1)
         self.scaled_query = self.w["query"] * np.float32(1 / np.sqrt(self.w["query"].shape[1]))
         back = np.arange(CONTEXT, WINDOW)[:, None] - np.arange(WINDOW)
@@ -249,12 +282,10 @@ class AttentionModel:
         return words
 
 
-def fit(texts: list[str], subwords: Subwords, counts: np.ndarray, steps: int = 400) -> tuple[AttentionModel, np.ndarray, np.ndarray]:
-    """A model trained on ``texts``, its numbers for the vocabulary, and log10 frequencies within classes.
+def own_numbers(subwords: Subwords, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The model's numbers for the vocabulary, and which of them begin a word.
 
-    ``counts`` are the subwords' occurrences in all training texts.  The most
-    frequent have a number of their own as context, and the others share one
-    of two.  As a prediction every subword has its own frequency.
+    As context the most frequent subwords have a number of their own, and the others share one of two.
     """
     own = np.argsort(-counts, kind="stable")[:min(OWN_NUMBERS, np.count_nonzero(counts))]
     numbers = np.where(subwords.begins, OWN_NUMBERS + 2, OWN_NUMBERS + 1).astype(np.int32)
@@ -263,15 +294,57 @@ def fit(texts: list[str], subwords: Subwords, counts: np.ndarray, steps: int = 4
     starts = np.zeros(OWN_NUMBERS + 3, dtype=bool)
     starts[[0, -1]] = True
     starts[1:len(own) + 1] = subwords.begins[own]
-    ids, _ = subwords.of_texts(*numbered([t.encode().lower().split() for t in texts]))
-    stream = np.concatenate([[0], numbers[ids], [0] * (WINDOW + 1)]).astype(np.int32)
-    model = AttentionModel(classes_of(stream, starts))
+    return numbers, starts
+
+
+def stream_of(texts: list[list[bytes]], subwords: Subwords, numbers: np.ndarray) -> np.ndarray:
+    """The model's numbers for texts in a row, between ends."""
+    ids, _ = subwords.of_texts(*numbered(texts))
+    return np.concatenate([[0], numbers[ids], [0] * (WINDOW + 1)]).astype(np.int32)
+
+
+def fit(texts: list[str], subwords: Subwords, counts: np.ndarray, steps: int = 400,
+        beside: np.ndarray | None = None) -> tuple[AttentionModel, np.ndarray, np.ndarray]:
+    """A model trained on ``texts``, its numbers for the vocabulary, and log10 frequencies within classes.
+
+    ``counts`` are the subwords' occurrences in all training texts, and
+    ``beside`` their ``neighbours`` there, by default those in ``texts``.  As
+    a prediction every subword has its own frequency.
+    """
+    numbers, starts = own_numbers(subwords, counts)
+    stream = stream_of([t.encode().lower().split() for t in texts], subwords, numbers)
+    model = AttentionModel(classes_of(neighbours(stream) if beside is None else beside, starts))
     model.fit(stream, steps)
     classes = model.classes[numbers]
     within = np.log10((counts + 0.5) / np.bincount(classes, counts + 0.5, CLASSES)[classes])
     return model, numbers, within.astype(np.float32)
 
 
+def over_texts(blocks: DataFrame, begin: Callable[[], object], take: Callable[[object, list[list[bytes]]], None],
+               end: Callable[[object], np.ndarray]) -> np.ndarray:
+    """Sum of the arrays that tasks make of the marked texts of ``blocks``, which each task takes block by block."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state = begin()
+        for batch in batches:
+            for row in batch.to_pandas().itertuples(index=False):
+                _, offsets, data = contents(row)
+                if any(row.marked):
+                    take(state, [data[a:b].lower().split() for a, b, m in zip(offsets, offsets[1:], row.marked) if m])
+        yield pa.RecordBatch.from_arrays([pa.array([end(state)], pa.list_(pa.float64()))], ["part"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            for part in batch.column(0):
+                part = part.values.to_numpy()
+                total = part.copy() if total is None else total + part
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([total], pa.list_(pa.float64()))], ["part"])
+
+    parts = blocks.mapInArrow(run, "part array<double>").repartition(8).mapInArrow(add, "part array<double>")
+    return sum((np.array(r[0]) for r in parts.toLocalIterator()), np.zeros(1))
+
+
 def distinct_words(texts: list[list[bytes]]) -> list[bytes]:
     """Words in the order in which they first occur, after the empty one, which stands for ends."""
     return list(dict.fromkeys(chain([b""], *texts)))
@@ -291,8 +364,8 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     Tokens are words between ASCII white space, A-Z lower-cased, and one end;
     a NULL or empty text has the end alone, very long ones are read whole,
     and repeated rows have equal scores.  ``base_score`` adds one to all
-    counts.  Counts of words and subwords come from all training texts; the
-    weights of attention are fitted to about ``sample_texts`` of them.
+    counts.  Counts and the weights of attention come from all training
+    texts; about ``sample_texts`` of them give the weights to start from.
     ``vocabulary`` is a file of subwords and their ranks, by default
     ``byte_bpe_multi_50k.tiktoken`` in the folder that ``TOKENIZER_DIR`` names.
     """
@@ -326,7 +399,27 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
 
     learned = docs.where(learn & F.col(key).isNotNull())
     sample = drawn(learned, sample_texts, int(pieces[-1]), key).select(text).toLocalIterator()
-    model = spark.sparkContext.broadcast(fit(sorted(r[0] or "" for r in sample), subwords.value, pieces))
+    numbers, _ = own_numbers(subwords.value, pieces)
+    size = (OWN_NUMBERS + 3) * (2 * NEAR + 1)
+
+    def count_neighbours(table: np.ndarray, texts: list[list[bytes]]) -> None:
+        table += neighbours(stream_of(texts, subwords.value, numbers)[:-WINDOW - 1]).ravel()
+
+    beside = over_texts(blocks, lambda: np.zeros(size), count_neighbours, lambda table: table) + np.zeros(size)
+    trained = fit(sorted(r[0] or "" for r in sample), subwords.value, pieces, beside=beside.reshape(OWN_NUMBERS + 3, -1))
+    first = spark.sparkContext.broadcast(trained[0])
+
+    def read(state: list, texts: list[list[bytes]]) -> None:
+        stream = stream_of(texts, subwords.value, numbers)
+        state[0].read(stream)
+        state[1] += len(stream)
+
+    # Tasks count by the length of what they read.
+    read_all = over_texts(blocks, lambda: [deepcopy(first.value), 0], read,
+                          lambda state: np.append(state[0].weights(), 1) * state[1])
+    if read_all[-1]:
+        trained[0].take_weights(read_all[:-1] / read_all[-1])
+    model = spark.sparkContext.broadcast(trained)
 
     def scored(known: pd.DataFrame, block: int, keys: list, offsets: np.ndarray, data: bytes) -> pd.DataFrame:
         attention, numbers, within = model.value

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from layerline.llm import (contamination, language, licenses, mixing, pii, quality, repeats, scoring, simhash,
                            toxicity)
+from layerline.llm.blocks import pack
 from layerline.llm.components import components
 from layerline.llm.store import drawn
 
@@ -435,6 +436,24 @@ def test_text_scores(docs, texts):
         assert got[i]["base_score"] - 0.302 * len(words) < got[i]["score"] < 0
 
 
+def test_attention_learns_from_every_training_text(docs, texts, monkeypatch):
+    # Made-up stream of 1,000 places: each of them is learned once.
+    seen = []
+    model = scoring.AttentionModel(np.zeros(5, np.int64))
+    monkeypatch.setattr(model, "learn", lambda stream, windows: seen.extend(i for begins, _ in windows for i in begins.tolist()))
+    model.read(np.ones(1000 + scoring.WINDOW + 1, np.int32), batch=4)
+    assert len(seen) == len(set(seen)) and set(range(1000)) <= {i + k for i in seen for k in range(scoring.WINDOW)}
+    # Tasks take the texts that are marked, whole, however few the weights start from.
+    blocks = pack(docs, "doc_id", "text", "test-blocks", mark=F.col("doc_id") % 4 != 0, block_bytes=300)
+
+    def count(total, taken):
+        total += [len(taken), sum(map(len, taken))]
+
+    found = scoring.over_texts(blocks, lambda: np.zeros(2), count, lambda total: total)
+    rows = [texts[i] or "" for i in [*range(len(texts)), 3] if i % 4]
+    assert found.tolist() == [len(rows), sum(len(t.encode().split()) for t in rows)]
+
+
 def test_empty_tables(spark, nothing):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     bench = spark.createDataFrame([], "item_id long, text string")
