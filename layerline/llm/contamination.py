@@ -21,7 +21,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import StringType
 
 from layerline.llm.store import saved
 
@@ -32,7 +31,7 @@ BATCH_WORDS = 500_000
 _SPACED = bytes(b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in bytes(range(256)).lower())
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 _FACTOR = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
-_SCAN = "struct<n_words:bigint,n_hit:bigint,runs:array<struct<start:int,end:int>>,items:array<string>>"
+_SCAN = "struct<n_words:bigint,n_hit:bigint,runs:array<struct<start:int,end:int>>,items:array<string>,rest:string>"
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -121,25 +120,38 @@ def merged(runs: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+def without_runs(text: str, runs: Iterable[tuple[int, int]]) -> str:
+    """``text`` without the given runs of words; what stands between words stays."""
+    raw = text.encode()
+    spots = [m.span() for m in _WORD.finditer(raw)]
+    kept, at = [], 0
+    for start, end in runs:
+        kept.append(raw[at:spots[start][0]])
+        at = spots[end - 1][1]
+    return b"".join([*kept, raw[at:]]).decode()
+
+
 def _scanner(shared):
     """Column function ``(text, result so far) -> result`` for one broadcast set."""
     kind = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()),
                       ("runs", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
-                      ("items", pa.list_(pa.string()))])
+                      ("items", pa.list_(pa.string())), ("rest", pa.string())])
 
     @arrow_udf(_SCAN)
     def scanned(texts: pa.Array, before: pa.Array) -> pa.Array:
         out = []
-        for new, old in zip(scan((t.as_py() for t in texts), shared.value), before):
+        for new, old, text in zip(scan((t.as_py() for t in texts), shared.value), before, texts):
             if old.is_valid:
                 old = old.as_py()
                 new["runs"] = merged([*new["runs"], *((r["start"], r["end"]) for r in old["runs"])])
                 new["items"].update(old["items"])
             out.append({"n_words": new["n_words"], "n_hit": sum(b - a for a, b in new["runs"]),
-                        "runs": [{"start": a, "end": b} for a, b in new["runs"]], "items": sorted(new["items"])})
+                        "runs": [{"start": a, "end": b} for a, b in new["runs"]], "items": sorted(new["items"]),
+                        "rest": without_runs(text.as_py(), new["runs"]) if new["runs"] else None})
         return pa.array(out, type=kind)
 
-    return scanned
+    # Otherwise a filter on the result would scan every text again, in Python workers of its own.
+    return scanned.asNondeterministic()
 
 
 def _slices(benchmark: DataFrame, item: str, text: str, slice_words: int) -> Iterator[Windows]:
@@ -158,9 +170,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
     """Every row of ``docs`` as the struct ``row``, with the benchmark passages found in ``hits``.
 
     ``hits`` has ``n_words``, ``n_hit`` (words inside a window that occurs in
-    the benchmark), ``runs`` (hit words, from start to before end) and
-    ``items`` (sorted names of the items with such windows).  NULL and empty
-    texts have no words and no hits.  An item without a name still marks words.
+    the benchmark), ``runs`` (hit words, from start to before end), ``items``
+    (sorted names of the items with such windows) and ``rest`` (the text without
+    the runs, NULL if there are none).  NULL and empty texts have no words and
+    no hits.  An item without a name still marks words.
     """
     found = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
                         F.lit(None).cast(_SCAN).alias("hits"))
@@ -177,30 +190,11 @@ def contaminated(hits: str = "hits", percent: int = 5) -> Column:
     return (F.col(f"{hits}.n_hit") > 0) & (100 * F.col(f"{hits}.n_hit") >= percent * F.col(f"{hits}.n_words"))
 
 
-@arrow_udf(StringType())
-def without_runs(texts: pa.Array, runs: pa.Array) -> pa.Array:
-    """Texts without the given runs of words; what stands between words stays."""
-    out = []
-    for text, cuts in zip(texts, runs):
-        text = text.as_py()
-        if text is not None and len(cuts):
-            raw = text.encode()
-            spots = [m.span() for m in _WORD.finditer(raw)]
-            kept, at = [], 0
-            for run in cuts.as_py():
-                kept.append(raw[at:spots[run["start"]][0]])
-                at = spots[run["end"] - 1][1]
-            text = b"".join([*kept, raw[at:]]).decode()
-        out.append(text)
-    return pa.array(out, type=pa.string())
-
-
 def decontaminate(docs: DataFrame, benchmark: DataFrame, text: str = "text", percent: int = 5, **names) -> DataFrame:
     """``docs`` without contaminated documents, and without the benchmark passages in the others.
 
     Documents without a hit stay as they are.
     """
     kept = find_passages(docs, benchmark, text, **names).where(~contaminated(percent=percent))
-    clean = F.when(F.col("hits.n_hit") > 0, without_runs(F.col(f"row.{text}"), F.col("hits.runs"))).otherwise(
-        F.col(f"row.{text}"))
+    clean = F.coalesce(F.col("hits.rest"), F.col(f"row.{text}"))
     return kept.select(*[clean.alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns])

@@ -300,6 +300,17 @@ def test_benchmark_passages_match_brute_force(spark, docs, texts, slice_words):
     assert texts[24].split("\n")[0] in left[24] and len(left[24]) < len(texts[24]) and left[6] == texts[6]
 
 
+def test_benchmark_passages_are_cut_in_one_scan(spark):
+    words = [f"w{i}" for i in range(60)]
+    docs = spark.createDataFrame([(1, f"{' '.join(words)}, end."), (2, "nothing, of this kind"), (3, None)], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, " ".join(words[10:23])), (2, " ".join(words[30:43]))], "item_id long, text string")
+    left = contamination.decontaminate(docs, bench, percent=90)
+    assert {tuple(r) for r in left.collect()} == {
+        (1, f"{' '.join(words[:10])}  {' '.join(words[23:30])}  {' '.join(words[43:])}, end."), (2, "nothing, of this kind"), (3, None)}
+    # Each scan in the plan has Python workers of its own, which stay in memory for later stages.
+    assert left._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_personal_data_spans(spark):
     # Made-up addresses and numbers.
     text = "write to jo.doe@mail.example.com or +1 (555) 010-9999, card 4111 1111 1111 1111 from 10.0.0.255 not 10.0.0.256"
