@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from layerline.llm import (contamination, language, licenses, mixing, pii, quality, repeats, scoring, simhash,
                            toxicity)
-from layerline.llm.blocks import pack
+from layerline.llm.blocks import contents, pack
 from layerline.llm.components import components
 from layerline.llm.store import drawn
 
@@ -465,6 +465,24 @@ def test_attention_learns_from_every_training_text(docs, texts, monkeypatch):
     assert found.tolist() == [len(rows), sum(len(t.encode().split()) for t in rows)]
 
 
+def test_blocks_keep_numbers_in_place_of_texts(spark, docs, texts):
+    subwords = spark.sparkContext.broadcast(scoring.Subwords(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")))
+    blocks = pack(docs.where("doc_id is not null"), "doc_id", "text", "test-numbers", mark=F.col("doc_id") % 4 != 0, block_bytes=300)
+    stored = scoring.encoded(blocks, subwords, 3).cache()
+    count: Counter = Counter()
+    for row in stored.collect():
+        keys, *rest = contents(row)
+        sizes, places, ids = scoring.decoded(*rest)
+        words = [[*(texts[k] or "").encode().lower().split()] for k in keys]
+        assert sizes.tolist() == [len(w) + 1 for w in words]
+        assert subwords.value.spread(ids, places)[0].tolist() == subwords.value.of_texts(*scoring.numbered(words))[0].tolist()
+        for k, w in zip(keys, words):
+            count.update([*w, b""] if k % 4 else [])
+    facts = stored.select("block", F.inline("words")).groupBy("bucket").applyInPandas(
+        scoring.counted, "block long, bucket int, count binary, total long, distinct long")
+    assert tuple(facts.agg(F.sum("total"), F.sum("distinct")).first()) == (sum(count.values()), len(count))
+
+
 def test_empty_tables(spark, nothing):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     bench = spark.createDataFrame([], "item_id long, text string")
